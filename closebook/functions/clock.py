@@ -1,9 +1,10 @@
 """Dates from epoch seconds, by arithmetic, so that the session's time zone plays no part."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from closebook.rules import TRADING_DAY_START
@@ -45,3 +46,12 @@ def second_from(instant: str) -> Column:
     """The first epoch second at or after a timestamp."""
     micros = f"unix_micros({instant})"
     return F.expr(f"({micros} + pmod(-{micros}, 1000000)) div 1000000")
+
+
+def days_earlier(value: str, days: int, keys: Sequence[str], day: str) -> Column:
+    """The `value` of the same keys exactly `days` days earlier, given one row per keys and `day`.
+
+    Unlike `lag`, it is null if that date is missing instead of taking an older one.
+    """
+    calendar = Window.partitionBy(*keys).orderBy(F.unix_date(day))
+    return F.max(value).over(calendar.rangeBetween(-days, -days))

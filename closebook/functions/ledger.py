@@ -41,6 +41,11 @@ def is_closed() -> Column:
     return F.expr("closing_time > 0")
 
 
+def is_first_version() -> Column:
+    """A row of the change feed that creates its ticket."""
+    return F.expr("version = 1 AND NOT is_deleted")
+
+
 def counts_in_equity() -> Column:
     """An open or closed market trade, or a valued cash row."""
     return (is_trade() & is_open()) | (holds_money() & is_closed())
@@ -78,6 +83,12 @@ def is_transfer() -> Column:
     return (F.col("cmd") == BALANCE) & (cash_kind() == "deposits")
 
 
+def flow_kind() -> Column:
+    """A cash row's kind, with transfers told apart as "deposit" and "withdrawal"."""
+    direction = F.when(F.col("profit") < 0, "withdrawal").otherwise("deposit")
+    return F.when(is_transfer(), direction).otherwise(cash_kind())
+
+
 def is_inactivity_fee() -> Column:
     """A balance row whose comment marks it as an inactivity fee."""
     return (F.col("cmd") == BALANCE) & (cash_kind() == "inactivity_fee")

@@ -12,6 +12,13 @@ def highest_versions(rows: DataFrame, *key: str) -> DataFrame:
     return highest.select(*key, *(f"row.{name}" for name in rows.columns if name not in key))
 
 
+def unseen_rows(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """The revision that puts in one row for each key that is not stored yet."""
+    distinct = arrived.select(*table.schema.names).dropDuplicates(table.key)
+    seen = table.lookup(distinct.select(*table.key))
+    return distinct.join(seen, table.key, "left_anti").withColumn(SIGN, F.lit(1))
+
+
 def newer_versions(table: KeyedTable, arrived: DataFrame) -> DataFrame:
     """The revision that puts in each key's highest `version`, if it is above the stored one.
 

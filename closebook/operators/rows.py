@@ -48,3 +48,21 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence("_start", block_end)))
         .drop(copies, "_start", "_copy")
     )
+
+
+def fill_range(
+    rows: DataFrame, keys: Sequence[str], index: str, first: Column, last: Column
+) -> DataFrame:
+    """One row per key and whole number `index` from `first` to `last`, null where there was none.
+
+    For calendars: `rows` has at most one row per key and index, and a key's rows are few.
+    """
+    values = [name for name in rows.columns if name not in (*keys, index)]
+    entries = F.collect_list(F.struct(F.col(index).cast("int"), F.struct(*values)))
+    return (
+        rows.groupBy(*keys)
+        .agg(F.map_from_entries(entries).alias("_known"))
+        .withColumn(index, F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("_found", F.try_element_at("_known", index))
+        .select(*keys, index, "_found.*")
+    )

@@ -24,7 +24,9 @@ CLOSED_TODAY = "closed_today_pnl"
 ADJUSTMENTS = "balance_transactions_pnl"
 OPEN_NOW = "open_pnl_eur"
 OPEN_LAST_NIGHT = "eod_open_pnl"
+LIVE_PNL = "live_pnl_eur"
 LEDGER_COMPONENTS = (CLOSED_TODAY, ADJUSTMENTS, OPEN_NOW)
+FIGURES = (*LEDGER_COMPONENTS, OPEN_LAST_NIGHT, LIVE_PNL)
 
 
 def _selections(as_of: date, zone: str) -> dict[str, Column]:
@@ -98,7 +100,7 @@ def broker_figures(
     """The four components and `live_pnl_eur` per `keys`, given the result of `ledger_components`."""
     components = stack([from_ledger, _open_last_night(book, as_of)])
     return _in_eur(components, book, keys, convert_adjustments).withColumn(
-        "live_pnl_eur", reduce(operator.sub, map(F.col, (OPEN_LAST_NIGHT, *LEDGER_COMPONENTS)))
+        LIVE_PNL, reduce(operator.sub, map(F.col, (OPEN_LAST_NIGHT, *LEDGER_COMPONENTS)))
     )
 
 

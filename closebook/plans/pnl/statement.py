@@ -68,12 +68,17 @@ def statements(postings: DataFrame, book: Book) -> DataFrame:
     )
 
 
-def standings(book: Book) -> DataFrame:
-    """`login`, `equity` and lifetime `pnl` of every account with a statement, as decimals."""
-    totals = join_real_accounts(bucket_totals(postings_of(book.trades), "deposits"), book)
+def equity_and_pnl(postings: DataFrame) -> DataFrame:
+    """Per login, `equity` and lifetime `pnl`, which is equity less deposits, as decimals."""
+    totals = bucket_totals(postings, "deposits")
     return totals.selectExpr("login", "equity", "equity - deposits AS pnl")
 
 
+def standings(book: Book) -> DataFrame:
+    """`equity` and lifetime `pnl` of every account that has a statement."""
+    return join_real_accounts(equity_and_pnl(postings_of(book.trades)), book).drop(*SEGMENT)
+
+
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Deposits, bonuses, fees, interest, trade results and equity of each real account.
 

@@ -45,6 +45,12 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         raise OSError(f"could not create {location}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, path = _resolve(spark, folder)

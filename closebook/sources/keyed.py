@@ -4,9 +4,7 @@ An update is stored as a revision: the rows it takes out, with `sign` -1, and th
 with `sign` 1. Totals derived from the table follow it by adding up those signed rows.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,18 +45,12 @@ class KeyedTable(VersionedTable):
         self._stripe = stripe
         self._compact_after = compact_after
 
-    def create_if_absent(self, initial: Callable[[], DataFrame] | None = None, number=0) -> None:
-        """Start the table with the rows that `initial` gives, or empty."""
-        if self.version is None:
-            nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
-            self.replace(initial() if initial else nothing.select("row.*"), number)
-
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+    def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
         if self._stripe is None:
-            super().replace(rows, number)
+            super().replace(rows, number, **options)
             return
         striped = self._typed(rows).withColumn(_STRIPE, self._stripe).hint("rebalance", _STRIPE)
-        self._commit(striped, "full", number, [_STRIPE])
+        self._commit(striped, "full", number, [_STRIPE], **options)
 
     def revise(self, signed: DataFrame, number: int | None = None) -> None:
         """Store a revision. A key with no row of sign 1 in it is removed."""

@@ -7,10 +7,11 @@ disturbed. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.sources import files
@@ -46,13 +47,28 @@ class VersionedTable:
         """The number of the last commit; None before the first."""
         return next((commit.number for commit in self._commits()), None)
 
+    def create_if_absent(
+        self, initial: Callable[[], DataFrame] | None = None, number: int = 0
+    ) -> None:
+        """Start the table, as commit `number`, with the rows that `initial` gives or with none."""
+        if self.version is None:
+            nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+            self.replace(initial() if initial else nothing.select("row.*"), number)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._load(self._current()[-1], self.schema).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make `rows` the whole table, as the next commit or the one with this `number`."""
-        self._commit(self._typed(rows), "full", number, self._partition_by)
+    def current_folder(self) -> str:
+        """The plain Parquet folder of the last full commit, for readers other than this class."""
+        return self._current()[-1].location
+
+    def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
+        """Make `rows` the whole table, as the next commit or the one with this `number`.
+
+        `options` go to Spark's Parquet writer.
+        """
+        self._commit(self._typed(rows), "full", number, self._partition_by, **options)
 
     def superseded(self) -> list[str]:
         """The folders that `read` no longer needs, for a retention policy to expire."""
@@ -92,11 +108,17 @@ class VersionedTable:
         return 0 if version is None else version + 1
 
     def _commit(
-        self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        number: int | None,
+        partition_by: Sequence[str] = (),
+        **options,
     ) -> None:
         number = self._next_number() if number is None else number
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .options(**options)
             .partitionBy(*partition_by)
             .parquet(f"{self.location}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
         )

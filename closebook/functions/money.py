@@ -24,7 +24,8 @@ def _whole_units(amount: str) -> str:
 
 def _hundred_millionths(amount: str) -> str:
     fraction = f"({amount} - rint({amount})) * 1e8"
-    last_digit = f"pow(10, floor(log10(abs({amount}))) - 6)"
+    # The factor keeps the logarithm from being rounded up just below a power of ten.
+    last_digit = f"pow(10, floor(log10(0.999D * abs({amount}))) - 6)"
     return (
         f"CAST(IF(abs({amount}) < 1e7, rint({fraction}),"
         f" rint({fraction} / {last_digit}) * {last_digit}) AS BIGINT)"
@@ -38,6 +39,12 @@ def exact(amount: str) -> Column:
     )
 
 
+def nearest(amount: str) -> Column:
+    """The double nearest to that decimal, which clears the error of adding a few amounts."""
+    quick = F.expr(f"rint({amount} * 1e8) / 1e8 + 0")
+    return F.when(F.abs(amount) < 1e7, quick).otherwise(exact(amount).cast("double"))
+
+
 def exact_sum(amount: str, where: Column | None = None) -> Column:
     """The decimal sum of a double column over the rows that meet `where`, skipping nulls."""
     parts = [F.expr(_whole_units(amount)), F.expr(_hundred_millionths(amount))]

@@ -1,4 +1,4 @@
-"""Finding the keys that hold more rows than one task should get.
+"""Finding the keys that hold more rows than one task should get, and cutting them into slices.
 
 The findings only steer how rows are spread over tasks. Results never depend on them.
 """
@@ -9,54 +9,79 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Session setting: a hot key is not cut into slices of fewer rows than this, on average.
 MIN_SLICE_ROWS_SETTING = "spark.closebook.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
-# A shuffle partition's fair share of the rows makes this many slices. A key with more is hot.
+# A shuffle partition's fair share of the rows makes this many slices.
 SLICES_PER_PARTITION = 8
+# A key is hot once it would make this many.
+SLICES_OF_HOT_KEY = 4
 
+SLICE = "_slice"
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number per key; the same number for all rows if there are no key columns."""
+
+def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_key_hash(keys).alias("_key"), *order)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table, with one sampled row for each slice that they should be cut into."""
+    """The hot keys of a table, by hash, and the sampled positions at which to cut them, as JSON."""
 
     keys: Sequence[str]
-    slices: Counter
-    marks: list
+    order: Sequence[str]
+    slices_by_hash: dict[int, int]
+    cuts: list[str]
 
     def contain_row(self) -> Column:
         """Whether a row has one of the keys."""
-        return key_hash(self.keys).isin(*self.slices)
+        return _key_hash(self.keys).isin(*self.slices_by_hash)
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which rises with the order within a hot key and is 0 for other keys.
+
+        It is the number of cuts at or before the row, found by binary search.
+        """
+        position = F.when(self.contain_row(), _position(self.keys, self.order))
+        placed = rows.withColumn("_at", position)
+        as_json = F.lit(f"[{','.join(self.cuts)}]")
+        cuts = F.sort_array(F.from_json(as_json, ArrayType(placed.schema["_at"].dataType)))
+        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            is_passed = F.col("_at") >= F.try_element_at(cuts, passed + stride)
+            return F.when(is_passed, passed + stride).otherwise(passed)
+
+        number = F.when(F.isnull("_at"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+        return placed.withColumn(SLICE, number).drop("_at")
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], mark: Column | None = None
-) -> HotKeys | None:
-    """The keys with more than a shuffle partition's share of `rows`, or None if there are none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+    """The keys that would fill half a shuffle partition or more, or None if there are none.
 
-    It costs a count and a sampling pass over the key columns. The sample's size follows the number
-    of shuffle partitions, never the number of rows. `mark` is noted for every sampled hot row.
+    It costs a count and a sampling pass over the named columns. The sample's size follows the
+    number of shuffle partitions, never the number of rows.
     """
     conf = rows.sparkSession.conf
     min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     total = rows.count()
-    if total < min_slice_rows * SLICES_PER_PARTITION:
+    if total < min_slice_rows * SLICES_OF_HOT_KEY:
         return None
 
     sample_size = int(conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
     sample = (
         rows.sample(min(sample_size / total, 1 / min_slice_rows), seed=0)
-        .select(key_hash(keys), F.lit(None) if mark is None else mark)
+        .select(_key_hash(keys), F.to_json(_position(keys, order)))
         .collect()
     )
     drawn = Counter(key for key, _ in sample)
-    slices = Counter({key: count for key, count in drawn.items() if count >= SLICES_PER_PARTITION})
-    marks = [value for key, value in sample if key in slices]
-    return HotKeys(keys, slices, marks) if slices else None
+    hot = {key: count for key, count in drawn.items() if count >= SLICES_OF_HOT_KEY}
+    cuts = [position for key, position in sample if key in hot]
+    return HotKeys(keys, order, hot, cuts) if hot else None

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from closebook.operators.joins import broadcast_if_small
 from closebook.sources.workspace import materialize_and_measure
 
+# Wider cells mean fewer copies of each row to shuffle, but more candidates to reject.
+CELL_WIDTH_IN_REACHES = 6
 ROWS_PER_BLOCK = 500
+# Crowded cells are found from a sample that holds this many rows of a full block.
+SAMPLED_PER_BLOCK = 10
 
 
 def close_pairs(
@@ -25,7 +29,7 @@ def close_pairs(
     smaller `owner`. A row lives in one cell and visits only the cells that its surroundings
     overlap, so each pair meets once. A crowded cell is split into blocks for different tasks.
     """
-    width = 2 * within + 1
+    width = CELL_WIDTH_IN_REACHES * within + 1
     cells = {name: f"_cell_{name}" for name in near}
     meeting = [*equal, *cells.values()]
     rest = F.struct(*(name for name in rows.columns if name not in equal))
@@ -40,9 +44,10 @@ def close_pairs(
         low, high = (F.floor((F.col(f"a.{name}") + reach) / width) for reach in (-within, within))
         visitors = visitors.withColumn(cell, F.explode(F.sequence(low, high)))
 
-    blocks_needed = F.ceil(F.count("*") / rows_per_block).cast("int")
+    share = min(1.0, SAMPLED_PER_BLOCK / rows_per_block)
+    blocks = F.ceil(F.count("*") / (share * rows_per_block)).cast("int").alias("_blocks")
     crowded, found = materialize_and_measure(
-        residents.groupBy(*meeting).agg(blocks_needed.alias("_blocks")).where("_blocks > 1"),
+        residents.sample(share, seed=0).groupBy(*meeting).agg(blocks).where("_blocks > 1"),
         cells=F.count("*"),
     )
     if found["cells"]:

@@ -10,11 +10,8 @@ from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from closebook.operators.hot_keys import HotKeys, find_hot_keys, key_hash
-
-_SLICE = "_slice"
+from closebook.operators.hot_keys import SLICE, find_hot_keys
 
 
 class Frame(Enum):
@@ -75,17 +72,16 @@ def scan(
     The order should tell the rows of a key apart. `rows` is read up to four times, so materialize
     it first if it took a shuffle to compute.
     """
-    position = F.struct(key_hash(keys).alias("_key"), *order)
-    hot = find_hot_keys(rows, keys, mark=F.to_json(position))
+    hot = find_hot_keys(rows, keys, order)
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     if hot is None:
         return _apply_windows(rows, keys, order, measures)
 
-    sliced = rows.withColumn(_SLICE, _slice_number(rows, position, hot))
-    within = _apply_windows(sliced, [*keys, _SLICE], order, measures)
+    sliced = hot.with_slice(rows)
+    within = _apply_windows(sliced, [*keys, SLICE], order, measures)
     # One row per slice, so no more than the sample that the slices were cut from.
     carried = F.broadcast(_from_other_slices(sliced.where(hot.contain_row()), keys, measures))
-    same_slice = [F.col(key).eqNullSafe(F.col(f"_other.{key}")) for key in (*keys, _SLICE)]
+    same_slice = [F.col(key).eqNullSafe(F.col(f"_other.{key}")) for key in (*keys, SLICE)]
 
     def completed(name: str, measure: Measure) -> Column:
         merge = F.coalesce if measure.frame is Frame.ALL else measure.merge
@@ -94,7 +90,7 @@ def scan(
     return (
         within.join(carried, same_slice, "left")
         .withColumns({name: completed(name, measure) for name, measure in measures.items()})
-        .drop(_SLICE, "_other")
+        .drop(SLICE, "_other")
     )
 
 
@@ -112,28 +108,15 @@ def _apply_windows(
     )
 
 
-def _slice_number(rows: DataFrame, position: Column, hot: HotKeys) -> Column:
-    """How many sampled positions lie at or before a hot row, by binary search; 0 for other rows."""
-    position_type = rows.select(position).schema[0].dataType
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(hot.marks)}]"), ArrayType(position_type)))
-    strides = [2**power for power in reversed(range(len(hot.marks).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
-
-    return F.when(hot.contain_row(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
-
-
 def _from_other_slices(
     sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """For each slice, in the struct `_other`, the measures over the slices that its frames reach."""
-    totals = sliced.groupBy(*keys, _SLICE).agg(
+    totals = sliced.groupBy(*keys, SLICE).agg(
         *(measure.aggregate(name).alias(name) for name, measure in measures.items())
     )
     across = {
         name: replace(measure, frame=Frame.BEFORE) if measure.frame is Frame.THROUGH else measure
         for name, measure in measures.items()
     }
-    return _apply_windows(totals, keys, [_SLICE], across).select(F.struct("*").alias("_other"))
+    return _apply_windows(totals, keys, [SLICE], across).select(F.struct("*").alias("_other"))

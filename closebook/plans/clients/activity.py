@@ -17,7 +17,7 @@ from closebook.functions.ledger import (
     lacks_amount,
     net_amount,
 )
-from closebook.functions.money import as_doubles, exact, exact_sum, or_zero, to_eur
+from closebook.functions.money import as_doubles, exact_sum, nearest, or_zero, to_eur
 from closebook.operators.rows import fill_range
 from closebook.operators.scan import Frame, row_count, scan, sum_of
 from closebook.plans.enrich import join_live_rates, join_real_accounts
@@ -49,7 +49,7 @@ def account_trading_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 def _wins_and_losses(closed: DataFrame) -> DataFrame:
     results = closed.withColumn("net", net_amount()).select(
-        "login", "closing_time", "ticket", exact("net").cast("double").alias("net")
+        "login", "closing_time", "ticket", nearest("net").alias("net")
     )
     is_win, is_loss = F.col("net") > 0, F.col("net") < 0
     # The losses of one streak have the same number of other trades before them.

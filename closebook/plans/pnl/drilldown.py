@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.ledger import is_closed, is_open, ledger_pnl
-from closebook.functions.money import exact, to_eur
+from closebook.functions.money import nearest, to_eur
 from closebook.operators.rows import first_label
 from closebook.plans.enrich import flag_listed, join_live_rates, join_real_accounts_by_row
 from closebook.rules import SEGMENT
@@ -16,7 +16,7 @@ def enriched_ledger(spark: SparkSession, source: Source) -> DataFrame:
     book = Book.of(spark, source)
     rows = book.trades.select("ticket", "login", "symbol", "closing_time", ledger_pnl().alias("pnl"))
     joined = join_live_rates(flag_listed(join_real_accounts_by_row(rows, book), book), book)
-    return joined.withColumn("ledger_pnl", exact("pnl").cast("double")).select(
+    return joined.withColumn("ledger_pnl", nearest("pnl")).select(
         "ticket",
         "login",
         *SEGMENT,

@@ -65,34 +65,31 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         *revisions, full = self._current()
-        base = self._load(full, self.schema).select(*self.schema.names)
         if not revisions:
-            return base
+            return super().read()
         revised = self._load_revisions(revisions)
         touched = revised.select(*self.key).distinct()
+        near, far = self._split_by_stripe(full, touched)
         same_key = [
-            base[name].eqNullSafe(touched[name])
+            near[name].eqNullSafe(touched[name])
             if self.schema[name].nullable
-            else base[name] == touched[name]
+            else near[name] == touched[name]
             for name in self.key
         ]
-        return base.join(touched, same_key, "left_anti").unionByName(self._newest(revised))
+        return far.union(near.join(touched, same_key, "left_anti")).union(self._newest(revised))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of `wanted` in its columns, which never change."""
         *revisions, full = self._current()
-        revised = self._load_revisions(revisions) if revisions else None
-        base = self._load(full, self.schema)
-        if self._has_several_stripes(full):
-            # A whole key that has been revised needs no look at the full commit.
-            is_whole_key = revised is not None and set(self.key) <= set(wanted.columns)
-            unseen = wanted.join(revised, self.key, "left_anti") if is_whole_key else wanted
-            needed = unseen.agg(F.collect_set(self._stripe)).first()[0]
-            base = base.where(F.col(_STRIPE).isin(needed))
-        base = base.select(*self.schema.names)
-        if revised is None:
-            return base.join(wanted, wanted.columns, "left_semi").select(*self.schema.names)
-        stored = base.selectExpr("*", f"1 AS {SIGN}", f"{full.number} AS {_NUMBER}").union(revised)
+        if not revisions:
+            near, _ = self._split_by_stripe(full, wanted)
+            return near.join(wanted, wanted.columns, "left_semi").select(*self.schema.names)
+        revised = self._load_revisions(revisions)
+        # A whole key that has been revised needs no look at the full commit.
+        is_whole_key = set(self.key) <= set(wanted.columns)
+        unrevised = wanted.join(revised, self.key, "left_anti") if is_whole_key else wanted
+        near, _ = self._split_by_stripe(full, unrevised)
+        stored = near.selectExpr("*", f"1 AS {SIGN}", f"-1 AS {_NUMBER}").union(revised)
         return self._newest(stored.join(wanted, wanted.columns, "left_semi"))
 
     def revisions_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
@@ -101,9 +98,14 @@ class KeyedTable(VersionedTable):
         for commit in reversed([commit for commit in later if not commit.is_full]):
             yield commit.number, self._load_revisions([commit]).drop(_NUMBER)
 
-    def _has_several_stripes(self, full: Commit) -> bool:
-        names = files.list_names(self.spark, full.location) if self._stripe is not None else []
-        return sum(name.startswith(f"{_STRIPE}=") for name in names) > 1
+    def _split_by_stripe(self, full: Commit, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of a full commit that share a stripe with a row of `wanted`, and the others."""
+        folders = files.list_names(self.spark, full.location) if self._stripe is not None else []
+        is_near = F.lit(True)
+        if sum(name.startswith(f"{_STRIPE}=") for name in folders) > 1:
+            is_near = F.col(_STRIPE).isin(wanted.agg(F.collect_set(self._stripe)).first()[0])
+        rows, names = self._load(full, self.schema), self.schema.names
+        return rows.where(is_near).select(*names), rows.where(~is_near).select(*names)
 
     def _load_revisions(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add(SIGN, IntegerType()).add(_NUMBER, IntegerType())

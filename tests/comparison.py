@@ -47,13 +47,17 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert not wrong, f"{len(wrong)} rows differ, such as {wrong[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
-    """The result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows."""
     assert _columns(actual) == _columns(expected)
     assert_rows(actual, expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

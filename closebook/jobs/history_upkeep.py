@@ -30,7 +30,8 @@ def dropped_table(spark: SparkSession, store: str) -> VersionedTable:
 def periods_table(spark: SparkSession, store: str) -> VersionedTable:
     """Statements with the range of dates over which they did not change."""
     bounds = [StructField(name, DateType()) for name in ("valid_from", "valid_to")]
-    return VersionedTable(spark, f"{store}/account_history_periods", StructType(bounds + _STATEMENT))
+    schema = StructType(bounds + _STATEMENT)
+    return VersionedTable(spark, f"{store}/account_history_periods", schema)
 
 
 def account_history_repair(
@@ -55,8 +56,10 @@ def account_history_repair(
     kept = repaired.read()
 
     contested = kept.where("rows_dropped > 0").select(*_NIGHT_KEY, content.alias("kept"))
+    # Exact copies differ only in the part of the input that they are in.
+    spread_by = [*history.columns, F.spark_partition_id()]
     surplus = (
-        skew_join(history, contested, _NIGHT_KEY, spread_by=history.columns)
+        skew_join(history, contested, _NIGHT_KEY, spread_by)
         .groupBy(*history.columns, (content == F.col("kept")).alias("is_kept"))
         .count()
         .selectExpr(*history.columns, "count - IF(is_kept, 1, 0) AS copies")

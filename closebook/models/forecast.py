@@ -59,7 +59,7 @@ def symbol_activity_forecast(
 
 
 def _per_symbol(daily: DataFrame) -> DataFrame:
-    """The counts that a forecast needs, for each symbol that has a past. Day 0 is the first ahead."""
+    """The counts that a forecast needs, for each symbol with a past. Day 0 is the first ahead."""
     day, count = F.col("day"), F.col("count")
 
     def trades(when: Column) -> Column:

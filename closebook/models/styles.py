@@ -15,7 +15,7 @@ from closebook.sources.workspace import materialize_and_measure
 MIN_TRADES = 5
 FEATURES = ("log_hold", "log_volume")
 SEEDS = (1, 2, 3)
-ACCOUNTS_PER_TASK = 500_000
+ACCOUNTS_PER_TASK = 50_000
 
 
 def trader_style_clusters(spark: SparkSession, source: Source, styles: int = 4) -> DataFrame:
@@ -54,9 +54,10 @@ def _standardised(name: str, mean: float, deviation: float) -> Column:
 def _fit_centres(points: DataFrame, count: int, styles: int) -> list[list[float]]:
     """The centres of the best of several k-means fits, in ascending order."""
     # The random start depends on how rows are laid out, so the layout is made from the data alone.
-    laid_out = points.repartition(math.ceil(count / ACCOUNTS_PER_TASK), "login")
+    tasks = math.ceil(count / ACCOUNTS_PER_TASK)
+    laid_out = points.repartition(tasks, "login").sortWithinPartitions("login")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    vectors = assembler.transform(laid_out.sortWithinPartitions("login")).select("features").persist()
+    vectors = assembler.transform(laid_out).select("features").persist()
     try:
         fits = [KMeans(k=styles, seed=seed, maxIter=50, tol=0.003).fit(vectors) for seed in SEEDS]
     finally:

@@ -57,7 +57,8 @@ def _records(trades: DataFrame, cutoff: date) -> DataFrame:
     def total(name: str, when: Column) -> Column:
         return F.sum(F.when(when, F.col(name)))
 
-    count, wins, net, gains = (total(name, ahead < 0) for name in ("trades", "wins", "net", "gains"))
+    past = ahead < 0
+    count, wins, net, gains = (total(name, past) for name in ("trades", "wins", "net", "gains"))
     trust = count / (count + HALF_TRUST_TRADES)
     gains_and_losses = (2 * or_zero(gains) - net).cast("double")
     return (

@@ -63,7 +63,9 @@ class HotKeys:
         return placed.withColumn(SLICE, number).drop("_at")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+) -> HotKeys | None:
     """The keys that would fill half a shuffle partition or more, or None if there are none.
 
     It costs a count and a sampling pass over the named columns. The sample's size follows the

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.hot_keys import find_hot_keys
@@ -28,7 +28,7 @@ def skew_join(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -39,8 +39,8 @@ def skew_join(
     dimension rows of those keys are copied. Finding the keys reads the facts; if these are costly
     to compute, name a stored table with the same keys in `sample_from`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join can be inner or left, not {how}")
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"a salted join cannot be of type {how}")
     fits = estimated_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
     hot = None if fits else find_hot_keys(facts if sample_from is None else sample_from, on)
     if hot is None:

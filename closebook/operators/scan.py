@@ -111,7 +111,7 @@ def _apply_windows(
 def _from_other_slices(
     sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """For each slice, in the struct `_other`, the measures over the slices that its frames reach."""
+    """Per slice, in the struct `_other`, the measures over the slices that its frames reach."""
     totals = sliced.groupBy(*keys, SLICE).agg(
         *(measure.aggregate(name).alias(name) for name, measure in measures.items())
     )

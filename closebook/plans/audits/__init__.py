@@ -7,7 +7,7 @@ from closebook.plans.audits.cash import (
     double_cash_postings,
     inactivity_fee_audit,
 )
-from closebook.plans.audits.feed import change_feed_audit
+from closebook.plans.audits.feed import change_feed_audit, ledger_feed_reconciliation
 from closebook.plans.audits.histories import (
     history_calendar_check,
     history_reconciliation,
@@ -17,6 +17,7 @@ from closebook.plans.audits.ledger import (
     audit_sample,
     late_booking_restatements,
     ledger_exclusions,
+    overnight_gap_pnl,
     snapshot_constraint_check,
 )
 
@@ -32,6 +33,8 @@ __all__ = [
     "inactivity_fee_audit",
     "late_booking_restatements",
     "ledger_exclusions",
+    "ledger_feed_reconciliation",
+    "overnight_gap_pnl",
     "period_dropouts",
     "repeated_key_check",
     "snapshot_constraint_check",

@@ -5,7 +5,8 @@ WITH checked AS (
                if(count(m.login) > 0 AND count(m.currency) = 0, 'no_currency', NULL),
                if(count(m.currency) > 1, 'multiplied', NULL),
                if(bool_or(m.currency <> a.currency), 'other_currency', NULL),
-               if(bool_or(m.currency IS NOT NULL AND (r.fx_to_eur > 0) IS NOT TRUE), 'no_rate', NULL)
+               if(bool_or(m.currency IS NOT NULL AND (r.fx_to_eur > 0) IS NOT TRUE),
+                  'no_rate', NULL)
            ]) AS problem
     FROM ${real_accounts} AS a
     LEFT JOIN account_mappings m ON m.login = a.login

@@ -15,7 +15,7 @@ from closebook.sources.book import Book, Source
 
 
 def account_mapping_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Real accounts whose EUR figures are missing, multiplied or converted from another currency."""
+    """Real accounts whose EUR figures are missing, multiplied or from the wrong currency."""
     book = Book.of(spark, source)
     mappings = (
         join_live_rates(book.account_mappings, book)
@@ -35,7 +35,8 @@ def account_mapping_audit(spark: SparkSession, source: Source) -> DataFrame:
         "other_currency": F.expr("first_currency != currency OR last_currency != currency"),
         "no_rate": F.expr("with_rate < with_currency"),
     }
-    return labelled(real_accounts(book).join(mappings, "login", "left"), "problem", problems).select(
+    accounts = real_accounts(book).join(mappings, "login", "left")
+    return labelled(accounts, "problem", problems).select(
         "login",
         "problem",
         F.col("currency").alias("group_currency"),

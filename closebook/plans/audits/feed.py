@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.clock import second_from, utc_date
+from closebook.operators.merge import highest_versions
+from closebook.operators.rows import first_label
 from closebook.operators.scan import Frame, max_of, min_of, scan
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
@@ -36,3 +38,32 @@ def change_feed_audit(spark: SparkSession, source: Source, late_after: int = 300
         F.count_if(F.expr("first_successor_at < arrived_at")).alias("overtaken_changes"),
         F.count_if(F.expr("previous_version < version - 1")).alias("changes_after_gap"),
     )
+
+
+def ledger_feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The tickets in the change feed whose latest version there is not what the ledger holds.
+
+    A merge settles "not_in_ledger", "not_deleted" and "ledger_behind". It does not settle
+    "feed_behind", where the feed lost a version, or "conflict", where one version has two contents.
+    """
+    book = Book.of(spark, source)
+    content = F.struct(*book.trades.columns)
+    feed = highest_versions(book.trade_changes, "ticket").select(
+        "ticket", F.col("version").alias("feed_version"), "is_deleted", content.alias("in_feed")
+    )
+    ledger = book.trades.select(
+        "ticket", F.col("version").alias("ledger_version"), content.alias("in_ledger")
+    )
+    findings = {
+        "not_in_ledger": "ledger_version IS NULL AND NOT is_deleted",
+        "not_deleted": "ledger_version < feed_version AND is_deleted",
+        "ledger_behind": "ledger_version < feed_version",
+        "feed_behind": "ledger_version > feed_version",
+        "conflict": "ledger_version = feed_version AND (is_deleted OR in_feed != in_ledger)",
+    }
+    finding = first_label({name: F.expr(condition) for name, condition in findings.items()})
+    return (
+        feed.join(ledger, "ticket", "left")
+        .select("ticket", finding.alias("finding"), "ledger_version", "feed_version")
+        .where(F.isnotnull("finding"))
+    )

@@ -48,7 +48,7 @@ def repeated_key_check(spark: SparkSession, source: Source) -> DataFrame:
 def history_calendar_check(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Every night of each history up to last night, showing where a job did not run or ran twice."""
+    """Each history's nights up to last night, showing where a job did not run or ran twice."""
     book = Book.of(spark, source)
 
     def stored_nights(name: str) -> DataFrame:
@@ -67,7 +67,8 @@ def history_calendar_check(
         )
 
     # Each stored night also stands for the missing ones that follow it.
-    next_stored = F.lead("stored_date").over(Window.partitionBy("history_name").orderBy("stored_date"))
+    calendar = Window.partitionBy("history_name").orderBy("stored_date")
+    next_stored = F.lead("stored_date").over(calendar)
     gap_end = F.coalesce(F.date_sub(next_stored, 1), F.lit(as_of - timedelta(days=1)))
     is_missing = F.col(DATE) != F.col("stored_date")
     counts = ("row_count", "key_count", "repeated_keys")

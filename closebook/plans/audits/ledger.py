@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import DAY, utc_date, utc_month
+from closebook.functions.accounts import is_test_group
+from closebook.functions.clock import DAY, trading_clock, utc_date, utc_month
 from closebook.functions.ledger import (
     booked_amount,
     counts_in_equity,
@@ -12,7 +13,6 @@ from closebook.functions.ledger import (
     is_trade,
     lacks_amount,
 )
-from closebook.functions.accounts import is_test_group
 from closebook.functions.money import as_doubles, exact_sum, or_zero
 from closebook.operators.rows import first_label, labelled, top_per_group
 from closebook.plans.enrich import (
@@ -20,8 +20,9 @@ from closebook.plans.enrich import (
     join_any_account,
     join_live_rates,
     join_real_accounts,
+    results_per_account,
 )
-from closebook.rules import SEGMENT_SNAPSHOT_TIME
+from closebook.rules import SEGMENT_SNAPSHOT_TIME, TRADING_DAY_START
 from closebook.sources.book import Book, Source
 
 
@@ -124,6 +125,29 @@ def late_booking_restatements(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def overnight_gap_pnl(spark: SparkSession, source: Source) -> DataFrame:
+    """What clients realised, in EUR, between the segment snapshot and the start of a trading day.
+
+    The live figure of that day compares with the snapshot but counts these trades neither as open
+    nor as closed today, so it overstates the broker's P&L since the snapshot by this much.
+    """
+    book = Book.of(spark, source)
+    since_snapshot = F.pmod(F.col("closing_time") - SEGMENT_SNAPSHOT_TIME, DAY)
+    in_gap = since_snapshot.between(1, DAY - SEGMENT_SNAPSHOT_TIME + TRADING_DAY_START)
+    overnight = book.trades.where(is_trade() & is_closed() & in_gap).withColumn(
+        "trading_day", utc_date(trading_clock("closing_time") + DAY)
+    )
+    return (
+        results_per_account(overnight, book, "trading_day")
+        .groupBy("trading_day")
+        .agg(
+            F.sum("trade_count").alias("trade_count"),
+            F.count("*").alias("account_count"),
+            or_zero(F.sum("pnl_eur")).alias("pnl_eur"),
+        )
+    )
+
+
 def audit_sample(spark: SparkSession, source: Source, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of closed ledger rows: `size` per month and kind of row.
 

@@ -12,7 +12,7 @@ from closebook.plans.clients.balances import (
     account_period_history,
     account_running_balance,
 )
-from closebook.plans.clients.links import linked_accounts, mirrored_trade_pairs
+from closebook.plans.clients.links import client_pnl, linked_accounts, mirrored_trade_pairs
 
 __all__ = [
     "account_drawdown",
@@ -22,6 +22,7 @@ __all__ = [
     "agent_chains",
     "agent_downline_pnl",
     "approx_busiest_accounts",
+    "client_pnl",
     "deposit_cohorts",
     "dormant_accounts",
     "linked_accounts",

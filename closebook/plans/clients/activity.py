@@ -133,9 +133,10 @@ def deposit_cohorts(
     first_deposit = F.min(F.when(F.col("deposited"), F.col("month"))).over(
         Window.partitionBy("login")
     )
-    members = account_months.withColumn("cohort_month", first_deposit).where("month >= cohort_month")
+    members = account_months.withColumn("cohort_month", first_deposit)
     cohort_months = (
         join_live_rates(join_real_accounts(members, book), book)
+        .where("month >= cohort_month")
         .withColumn("month_number", F.months_between("month", "cohort_month").cast("int"))
         .groupBy("cohort_month", "month_number")
         .agg(

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.ledger import is_closed, is_trade
+from closebook.functions.money import to_eur
 from closebook.operators.components import connected_components
 from closebook.operators.joins import skew_join
 from closebook.operators.proximity import close_pairs
+from closebook.plans.enrich import join_live_rates, join_real_accounts
+from closebook.plans.pnl.statement import equity_and_pnl, postings_of
 from closebook.rules import BUY, SELL
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
@@ -18,10 +21,8 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     Each login is linked only to the smallest login of each of its profiles, which connects the
     same logins as linking all of a profile's pairs would.
     """
-    memberships = (
-        Book.of(spark, source)
-        .account_mappings.select("login", F.nullif("player_id", F.lit("")).alias("profile"))
-    )
+    profile = F.nullif("player_id", F.lit("")).alias("profile")
+    memberships = Book.of(spark, source).account_mappings.select("login", profile)
     anchors = memberships.dropna().groupBy("profile").agg(F.min("login").alias("anchor"))
     anchored = materialize(
         skew_join(
@@ -45,6 +46,27 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def client_pnl(spark: SparkSession, source: Source) -> DataFrame:
+    """Equity and lifetime P&L in EUR per person, over all of that person's real accounts.
+
+    Someone who wins on one login what they lose on another shows here as even. Accounts whose
+    currency has no rate are counted as unpriced and add nothing.
+    """
+    book = Book.of(spark, source)
+    accounts = join_real_accounts(equity_and_pnl(postings_of(book.trades)), book)
+    return (
+        join_live_rates(accounts, book)
+        .join(linked_accounts(spark, book), "login", "left")
+        .groupBy(F.coalesce("client_login", "login").alias("client_login"))
+        .agg(
+            F.count("*").alias("account_count"),
+            F.count_if(F.isnull("fx_to_eur")).alias("unpriced_count"),
+            F.sum(to_eur("equity")).alias("equity_eur"),
+            F.sum(to_eur("pnl")).alias("pnl_eur"),
+        )
+    )
+
+
 def mirrored_trade_pairs(
     spark: SparkSession, source: Source, seconds: int = 5, min_matches: int = 3
 ) -> DataFrame:

@@ -5,6 +5,8 @@ therefore sum per account before joining where that shrinks the ledger, and use
 it would not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,11 @@ def join_real_accounts(totals: DataFrame, book: Book) -> DataFrame:
     return _with_segment(totals.join(_non_test_users(book), "login"), book)
 
 
-def join_real_accounts_by_row(rows: DataFrame, book: Book) -> DataFrame:
-    """Keep the ledger rows of real accounts and add their segment. Hot logins are salted."""
-    owned = skew_join(rows, _non_test_users(book), ["login"], spread_by=["ticket"])
-    return _with_segment(owned, book)
+def join_real_accounts_by_row(
+    rows: DataFrame, book: Book, identity: Sequence[Column | str] = ("ticket",)
+) -> DataFrame:
+    """Keep the rows of real accounts and add their segment. Hot logins are salted by `identity`."""
+    return _with_segment(skew_join(rows, _non_test_users(book), ["login"], identity), book)
 
 
 def join_any_account(totals: DataFrame, book: Book) -> DataFrame:

@@ -1,6 +1,7 @@
 """Management reporting: P&L and cash flows by period and segment."""
 
 from closebook.plans.finance.concentration import pnl_concentration
+from closebook.plans.finance.currencies import daily_fx_rates, equity_revaluation
 from closebook.plans.finance.movements import monthly_cash_flows, segment_daily_change
 from closebook.plans.finance.realised import (
     intraday_pnl_curve,
@@ -9,6 +10,8 @@ from closebook.plans.finance.realised import (
 )
 
 __all__ = [
+    "daily_fx_rates",
+    "equity_revaluation",
     "intraday_pnl_curve",
     "monthly_cash_flows",
     "pnl_concentration",

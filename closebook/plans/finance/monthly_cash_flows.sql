@@ -1,13 +1,12 @@
 WITH monthly AS (
     SELECT closing_month, regulator, currency,
-           CASE WHEN kind <> 'deposits' THEN kind WHEN profit < 0 THEN 'withdrawal' ELSE 'deposit' END
-               AS flow_kind,
+           if(kind = 'deposits', if(profit < 0, 'withdrawal', 'deposit'), kind) AS flow_kind,
            count(*) AS row_count, count(DISTINCT login) AS account_count, sum(amount) AS total
     FROM ${real_ledger}
     WHERE cmd IN (6, 7) AND closing_time > 0 AND profit IS NOT NULL
     GROUP BY ALL
 )
 SELECT * EXCLUDE (total), total::DOUBLE AS amount,
-       (sum(total) OVER (PARTITION BY regulator, currency, flow_kind ORDER BY closing_month))::DOUBLE
-           AS amount_to_date
+       (sum(total) OVER so_far)::DOUBLE AS amount_to_date
 FROM monthly
+WINDOW so_far AS (PARTITION BY regulator, currency, flow_kind ORDER BY closing_month)

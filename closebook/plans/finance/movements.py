@@ -32,12 +32,14 @@ def segment_daily_change(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_cash_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """Deposits, withdrawals, bonuses and each kind of adjustment per month, regulator and currency."""
+    """Deposits, withdrawals, bonuses and adjustments by kind, per month, regulator and currency."""
     book = Book.of(spark, source)
     per_login = (
         book.trades.where(is_cash() & is_closed() & F.isnotnull("profit"))
         .groupBy(
-            "login", utc_month("closing_time").alias("closing_month"), flow_kind().alias("flow_kind")
+            "login",
+            utc_month("closing_time").alias("closing_month"),
+            flow_kind().alias("flow_kind"),
         )
         .agg(F.count("*").alias("row_count"), exact_sum("profit").alias("amount"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.clock import DAY, second_from, slot, trading_clock, utc_month
 from closebook.functions.ledger import is_closed, is_trade, lacks_amount
 from closebook.functions.money import or_zero, to_eur
+from closebook.functions.quotes import is_usable_quote, quote
 from closebook.operators.asof import asof_join
 from closebook.operators.rows import fill_range
 from closebook.plans.enrich import (
@@ -83,10 +84,8 @@ def realised_pnl_at_closing_rates(spark: SparkSession, source: Source) -> DataFr
     book = Book.of(spark, source)
     closed = book.trades.where(is_trade() & is_closed() & ~lacks_amount())
     per_second = materialize(net_per_currency(closed, book, "closing_time"))
-    quotes = book.rate_ticks.where("fx_to_eur > 0 AND currency IS NOT NULL").withColumn(
-        "closing_time", second_from("quoted_at")
-    )
-    priced = asof_join(per_second, quotes, ["currency"], "closing_time", ["quoted_at", "tick_id"])
+    rates = materialize(_rates_by_second(book))
+    priced = asof_join(per_second, rates, ["currency"], "closing_time")
     has_rate = F.isnotnull("latest")
     monthly = priced.groupBy(utc_month("closing_time").alias("closing_month"), "currency").agg(
         F.sum("trade_count").alias("trade_count"),
@@ -102,3 +101,12 @@ def realised_pnl_at_closing_rates(spark: SparkSession, source: Source) -> DataFr
         "pnl_at_closing",
         to_eur("priced_net").alias("pnl_at_live"),
     )
+
+
+def _rates_by_second(book: Book) -> DataFrame:
+    """The rate that holds from each `closing_time` at which a currency has a new usable quote."""
+    return (
+        book.rate_ticks.where(is_usable_quote())
+        .groupBy("currency", second_from("quoted_at").alias("closing_time"))
+        .agg(F.max(quote())["fx_to_eur"].alias("fx_to_eur"))
+    )

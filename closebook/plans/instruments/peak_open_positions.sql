@@ -13,8 +13,10 @@ WITH spans AS (
     WINDOW so_far AS (PARTITION BY symbol ORDER BY moment)
 )
 SELECT symbol,
-       max(held)::BIGINT AS peak_trades, first(moment ORDER BY held DESC, moment) AS peak_trades_time,
-       max(size)::BIGINT AS peak_volume, first(moment ORDER BY size DESC, moment) AS peak_volume_time
+       max(held)::BIGINT AS peak_trades,
+       first(moment ORDER BY held DESC, moment) AS peak_trades_time,
+       max(size)::BIGINT AS peak_volume,
+       first(moment ORDER BY size DESC, moment) AS peak_volume_time
 FROM levels
 WHERE held > 0
 GROUP BY symbol

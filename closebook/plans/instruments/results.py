@@ -24,7 +24,8 @@ def symbol_period_pnl(
         for period, days in PERIOD_DAYS.items()
     }
     closing_time = F.col("closing_time")
-    recent = only_listed(book.trades.where(is_trade() & (closing_time > min(starts.values()))), book)
+    is_recent = closing_time > min(starts.values())
+    recent = only_listed(book.trades.where(is_trade() & is_recent), book)
     periods = {period: closing_time > start for period, start in starts.items()}
     keys = ["symbol", "effective_period"]
     return (

@@ -86,7 +86,7 @@ def peak_open_positions(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("time > 0")
         .groupBy("symbol", "time")
-        .agg(F.sum("step").alias("trades"), F.sum(F.col("step") * or_zero("volume")).alias("volume"))
+        .agg(F.sum("step").alias("trades"), F.expr("sum(step * nvl(volume, 0)) AS volume"))
     )
     levels = scan(
         steps, ["symbol"], ["time"], trades=sum_of(F.col("trades")), volume=sum_of(F.col("volume"))

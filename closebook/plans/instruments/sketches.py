@@ -32,7 +32,8 @@ def approx_active_traders(spark: SparkSession, source: Source) -> DataFrame:
     )
     calendar = Window.partitionBy("symbol").orderBy(F.unix_date("opening_date"))
     sketches = {1: F.col("traders")} | {
-        days: F.hll_union_agg("traders").over(calendar.rangeBetween(1 - days, 0)) for days in (7, 30)
+        days: F.hll_union_agg("traders").over(calendar.rangeBetween(1 - days, 0))
+        for days in (7, 30)
     }
     return daily.select(
         "symbol",

@@ -4,7 +4,8 @@ WITH days AS (
     WHERE cmd IN (0, 1) AND closing_time > 0 AND symbol IS NOT NULL AND net_eur IS NOT NULL
     GROUP BY symbol, ceil((closing_time - 7200) / 86400)
 ), tails AS (
-    SELECT symbol, count(*) AS day_count, list(result ORDER BY result)[1:(count(*) + 19) // 20] AS bad
+    SELECT symbol, count(*) AS day_count,
+           list(result ORDER BY result)[1:(count(*) + 19) // 20] AS bad
     FROM days
     GROUP BY symbol
 )

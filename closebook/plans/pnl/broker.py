@@ -97,7 +97,7 @@ def broker_figures(
     keys: Sequence[str] = (),
     convert_adjustments: bool = False,
 ) -> DataFrame:
-    """The four components and `live_pnl_eur` per `keys`, given the result of `ledger_components`."""
+    """The five figures per `keys`, given the result of `ledger_components`."""
     components = stack([from_ledger, _open_last_night(book, as_of)])
     return _in_eur(components, book, keys, convert_adjustments).withColumn(
         LIVE_PNL, reduce(operator.sub, map(F.col, (OPEN_LAST_NIGHT, *LEDGER_COMPONENTS)))

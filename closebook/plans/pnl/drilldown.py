@@ -14,7 +14,9 @@ from closebook.sources.book import Book, Source
 def enriched_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger row of a real account with its segment, state and P&L, to drill into a report."""
     book = Book.of(spark, source)
-    rows = book.trades.select("ticket", "login", "symbol", "closing_time", ledger_pnl().alias("pnl"))
+    rows = book.trades.select(
+        "ticket", "login", "symbol", "closing_time", ledger_pnl().alias("pnl")
+    )
     joined = join_live_rates(flag_listed(join_real_accounts_by_row(rows, book), book), book)
     return joined.withColumn("ledger_pnl", nearest("pnl")).select(
         "ticket",

@@ -33,7 +33,8 @@ def top_winning_clients(
 
 def _largest_changes(rows: DataFrame, count: int) -> DataFrame:
     order = [F.abs("pnl_change").desc(), "login"]
-    ranked = top_per_group(rows, ["effective_period"], order, count, "place")
+    leaders = rows.orderBy(*order).limit(count)
+    ranked = top_per_group(leaders, ["effective_period"], order, count, "place")
     return ranked.select("place", "login", "pnl_change", "equity_eur")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +20,22 @@ class Book:
     `load` maps a table's name to a DataFrame, so any Spark source can feed the reports.
     """
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        locations: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self._load = load
+        self._locations = locations or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Book:
         """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(f"{os.fspath(folder)}/{name}.parquet"))
+        locations = {name: f"{os.fspath(folder)}/{name}.parquet" for name in INPUTS}
+        return cls(spark, lambda name: spark.read.parquet(locations[name]), locations)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Book:
@@ -44,11 +51,19 @@ class Book:
         """This book with some tables replaced, such as the rates of another provider."""
         if unknown := tables.keys() - INPUTS.keys():
             raise KeyError(f"not input tables: {sorted(unknown)}")
-        return Book(self.spark, lambda name: tables[name] if name in tables else self._load(name))
+        return Book(
+            self.spark,
+            lambda name: tables[name] if name in tables else self._load(name),
+            {name: place for name, place in self._locations.items() if name not in tables},
+        )
 
     def reopened(self) -> Book:
         """This book as it is stored now, with the files written since it was opened."""
-        return Book(self.spark, self._load)
+        return Book(self.spark, self._load, self._locations)
+
+    def location(self, name: str) -> str | None:
+        """Where a table lies as Parquet; None if it comes from elsewhere."""
+        return self._locations.get(name)
 
     def table(self, name: str) -> DataFrame:
         """One input table, with exactly its declared columns."""

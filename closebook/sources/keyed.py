@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from closebook.operators.joins import skew_join
 from closebook.sources import files
 from closebook.sources.versioned import Commit, VersionedTable
 
@@ -28,7 +29,7 @@ def stripes_of(column: str, width: int) -> Column:
 class KeyedTable(VersionedTable):
     """A full commit and the revisions since, which are folded in after `compact_after` of them.
 
-    With a `stripe`, full commits are partitioned by it, and lookups open only the stripes they need.
+    With a `stripe`, full commits are partitioned by it, and lookups open only those they need.
     """
 
     def __init__(
@@ -81,16 +82,22 @@ class KeyedTable(VersionedTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of `wanted` in its columns, which never change."""
         *revisions, full = self._current()
+        is_whole_key = set(self.key) <= set(wanted.columns)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            if is_whole_key:
+                return rows.join(wanted, wanted.columns, "left_semi")
+            return skew_join(rows, wanted, wanted.columns, spread_by=self.key, how="left_semi")
+
         if not revisions:
             near, _ = self._split_by_stripe(full, wanted)
-            return near.join(wanted, wanted.columns, "left_semi").select(*self.schema.names)
+            return matching(near).select(*self.schema.names)
         revised = self._load_revisions(revisions)
-        # A whole key that has been revised needs no look at the full commit.
-        is_whole_key = set(self.key) <= set(wanted.columns)
+        # A key that has been revised needs no look at the full commit.
         unrevised = wanted.join(revised, self.key, "left_anti") if is_whole_key else wanted
         near, _ = self._split_by_stripe(full, unrevised)
         stored = near.selectExpr("*", f"1 AS {SIGN}", f"-1 AS {_NUMBER}").union(revised)
-        return self._newest(stored.join(wanted, wanted.columns, "left_semi"))
+        return self._newest(matching(stored))
 
     def revisions_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
         """The number and signed rows of each revision that came after `number`, oldest first."""

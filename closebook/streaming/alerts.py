@@ -11,7 +11,7 @@ from closebook.operators.scan import Frame, max_of, scan
 from closebook.plans.enrich import join_live_rates, join_real_accounts_by_row
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import KeyedTable, stripes_of
-from closebook.streaming.feed import Feed, StreamJob
+from closebook.streaming.feed import Feed, StreamJob, delivery_identity
 
 LOSS_LIMIT_EUR = -100
 
@@ -41,8 +41,9 @@ class LossAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
+        owned = join_real_accounts_by_row(batch, self.book, delivery_identity())
         valued = (
-            join_live_rates(join_real_accounts_by_row(batch, self.book), self.book)
+            join_live_rates(owned, self.book)
             .withColumn("pnl_eur", to_eur("net"))
             .where(F.isnotnull("pnl_eur"))
             .withColumn("pnl_eur", cents("pnl_eur").cast("double"))

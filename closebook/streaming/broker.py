@@ -63,5 +63,5 @@ def stream_live_broker_pnl(
     store: str | None = None,
     feed: Feed | None = None,
 ) -> DataFrame:
-    """Keep the broker's P&L of the day current as ledger changes arrive; return the last figures."""
+    """Keep the broker's P&L of the day current as ledger changes arrive."""
     return LiveBrokerPnl(Book.of(spark, source), as_of, store).run(feed)

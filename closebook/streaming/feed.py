@@ -4,7 +4,8 @@ import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.sources import files
@@ -29,6 +30,11 @@ class Feed:
     interval: str | None = None
 
 
+def delivery_identity() -> list[Column | str]:
+    """What tells deliveries apart. Repeats differ only in where they lie in the input."""
+    return ["ticket", "version", F.spark_partition_id()]
+
+
 class StreamJob(ABC):
     """A job that applies each batch of a feed to tables in its store.
 
@@ -70,7 +76,7 @@ class StreamJob(ABC):
         )
 
     def run(self, feed: Feed | None = None) -> DataFrame:
-        """Follow a feed until it ends and return the result; by default, the book's recorded one."""
+        """Follow a feed, by default the book's recorded one, to its end and return the result."""
         feed = feed or self._replay()
         schema = INPUTS[self.feed_table]
         if any(name[0] not in "._" for name in files.list_names(self.spark, feed.location)):
@@ -85,10 +91,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _replay(self) -> Feed:
-        """The recorded feed, laid out once in enough files to arrive in several batches."""
-        copy = VersionedTable(self.spark, f"{self.folder}/replay", INPUTS[self.feed_table])
-        if copy.version is None:
-            recorded = self.book.table(self.feed_table)
-            copy.replace(recorded, maxRecordsPerFile=math.ceil(recorded.count() / REPLAY_BATCHES))
-        file_count = len(copy.read().inputFiles())
-        return Feed(copy.current_folder(), max(1, file_count // REPLAY_BATCHES))
+        """The recorded feed in several batches. If it has too few files, a copy is split once."""
+        recorded, location = self.book.table(self.feed_table), self.book.location(self.feed_table)
+        if location is None or len(recorded.inputFiles()) < REPLAY_BATCHES:
+            copy = VersionedTable(self.spark, f"{self.folder}/replay", recorded.schema)
+            if copy.version is None:
+                rows_per_file = math.ceil(recorded.count() / REPLAY_BATCHES)
+                copy.replace(recorded, maxRecordsPerFile=rows_per_file)
+            recorded, location = copy.read(), copy.current_folder()
+        return Feed(location, math.ceil(len(recorded.inputFiles()) / REPLAY_BATCHES))

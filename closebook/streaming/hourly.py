@@ -16,7 +16,7 @@ from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
 from closebook.sources.workspace import materialize
-from closebook.streaming.feed import Feed, StreamJob
+from closebook.streaming.feed import Feed, StreamJob, delivery_identity
 
 # Fine enough to count as unrounded, and a decimal, so that taking an amount back leaves no trace.
 _EUR = "DECIMAL(32,14)"
@@ -62,7 +62,7 @@ class HourlyRealisedPnl(StreamJob):
                     F.expr(f"CAST(sum(IF({SIGN} > 0, pnl_eur, -pnl_eur)) AS {_EUR}) AS pnl_eur"),
                 )
             )
-            self.hours.revise(added_amounts(self.hours, moves), number)
+            self.hours.revise(added_amounts(self.hours, moves).where("trade_count > 0"), number)
 
     def _contributions(self, changes: DataFrame) -> DataFrame:
         """Every change with its hour and amount, both null if it counts nowhere."""
@@ -74,7 +74,7 @@ class HourlyRealisedPnl(StreamJob):
         )
         hour_start = F.timestamp_seconds(slot("closing_time", HOUR) * HOUR)
         return (
-            skew_join(changes, self.rates, ["login"], spread_by=["ticket", "version"], how="left")
+            skew_join(changes, self.rates, ["login"], delivery_identity(), how="left")
             .withColumn("net", F.when(counts, net_amount()))
             .select(
                 "ticket",
@@ -86,7 +86,7 @@ class HourlyRealisedPnl(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return as_doubles(self.hours.read().where("trade_count > 0"))
+        return as_doubles(self.hours.read())
 
 
 def stream_hourly_realised_pnl(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.quotes import is_usable_quote, quote
 from closebook.sources.book import Book, Source
 from closebook.sources.versioned import VersionedTable
 from closebook.streaming.feed import Feed, StreamJob
@@ -11,7 +12,7 @@ _SCHEMA = "currency STRING, tick_id BIGINT, quoted_at TIMESTAMP, fx_to_eur DOUBL
 
 
 class LiveRates(StreamJob):
-    """A streaming aggregate whose state is one quote per currency, stored whole after each batch."""
+    """A streaming aggregate whose state is one quote per currency, stored after each batch."""
 
     feed_table = "rate_ticks"
     output_mode = "complete"
@@ -22,9 +23,9 @@ class LiveRates(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
-            feed.where("currency IS NOT NULL AND fx_to_eur > 0")
+            feed.where(is_usable_quote())
             .groupBy("currency")
-            .agg(F.max(F.struct("quoted_at", "tick_id", "fx_to_eur")).alias("latest"))
+            .agg(F.max(quote()).alias("latest"))
             .select("currency", "latest.*")
         )
 

@@ -6,7 +6,8 @@ WITH openings AS (
     SELECT *, record_time - lag(record_time) OVER (PARTITION BY login ORDER BY record_time) AS pause
     FROM openings
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY login ORDER BY record_time) AS number
+    SELECT *,
+           count(*) FILTER (pause > 1800) OVER (PARTITION BY login ORDER BY record_time) AS number
     FROM paused
 )
 SELECT login, min(record_time) AS first_time, max(record_time) AS last_time,

@@ -72,7 +72,9 @@ def _timeline(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
         "profit",
         f"stack(2, record_time + 1, 1L, record_time + {DAY + 1}, -1L) AS (time, step)",
     )
-    moments = withdrawals.selectExpr("ticket", "login", "profit", "record_time AS time", "0L AS step")
+    moments = withdrawals.selectExpr(
+        "ticket", "login", "profit", "record_time AS time", "0L AS step"
+    )
     return spans.unionByName(moments).withColumn("is_withdrawal", F.col("step") == 0)
 
 

@@ -23,10 +23,12 @@ GROUPS = [
 ]
 RATES = [("EUR", 1.0), ("USD", 1.25), ("ZAR", None), ("GBP", 0.8), ("UNUSED", 0.0)]
 SYMBOLS = ["AAA", "AAA", "AAA", "BBB", "aaa", "AAA ", "", None, "AN.UNLISTED.LONG.ONE"]
-AMOUNTS = [None, 0.0, 0.1, -0.1, 0.2, -0.3, 0.495, 1.005, -100.0, -124.994, -125.0, 250.0, 1e6 + 0.01]
+AMOUNTS = [None, 0.0, 0.1, -0.1, 0.2, -0.3, 0.495, 1.005]
+AMOUNTS += [-100.0, -124.994, -125.0, 250.0, 1000000.01]
 CHARGES = [0.0] * 8 + [None, -0.1, 0.1, -0.2]
-COMMENTS = [None, None, "", "wire", "wire", "wire", "IAC", "zodiac", "iac fee #1", "INT01", "INT01 "]
-COMMENTS += ["int002", "Balance From Bonus", "balance fixed", "fee #7", "\tÚČET  12\r\n٣ %_ "]
+COMMENTS = [None, None, "", "wire", "wire", "wire", "IAC", "zodiac", "iac fee #1"]
+COMMENTS += ["INT01", "INT01 ", "int002", "Balance From Bonus", "balance fixed", "fee #7"]
+COMMENTS += ["\tÚČET  12\r\n٣ %_ "]
 DAYS_BACK = [0, 0, 0, 0, 1, 1, 2, 6, 7, 14, 29, 30, 90, 91, 200, -3]
 SECONDS = [0, 1, 7199, 7200, 7200, 7201, 7205, 7206, 7260, 7321, 9000, 10801, 73800, 73801, 76200]
 
@@ -44,10 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "trades": [_ledger_row(draw, ticket, pick([1, 2, 3])) for ticket in range(2500)]
         + [_copied_trade(draw, ticket) for ticket in range(3000, 3150)],
         "trade_changes": _with_repeats(draw, _changes(draw)),
-        "users": [
-            (login, _group_of(draw, login), pick([0, None, -1, 99, 1, login, login - 1, pick(LOGINS)]))
-            for login in LOGINS[:-2]
-        ],
+        "users": [_user(draw, login) for login in LOGINS[:-2]],
         "account_groups": GROUPS,
         "live_rates": RATES,
         "instruments": [("AAA", "a"), ("AAA", "a"), ("BBB", "b"), ("BBB", None), (None, "c")] * 2,
@@ -72,9 +71,10 @@ def _login(draw: random.Random) -> int:
     return 1 if draw.random() < 1 / 3 else draw.choice(LOGINS)
 
 
-def _group_of(draw: random.Random, login: int) -> str | None:
+def _user(draw: random.Random, login: int) -> tuple:
     names = ["SI-usd", "CY-eur"] * 3 + [name for name, _ in GROUPS] + [None, "CY-unknown"]
-    return "SI-usd" if login == 1 else draw.choice(names)
+    group = "SI-usd" if login == 1 else draw.choice(names)
+    return login, group, draw.choice([0, None, -1, 99, 1, login, login - 1, draw.choice(LOGINS)])
 
 
 def _time(draw: random.Random, days_back: list[int] = DAYS_BACK) -> int:

@@ -51,7 +51,8 @@ def cash(ticket: int, profit: float | None, comment: str | None = None, **column
 
 def change(row: dict, version: int, **columns) -> dict:
     """A ledger row as a version in the change feed."""
-    return row | {"version": version, "is_deleted": False, "arrived_at": instant(MIDNIGHT)} | columns
+    delivery = {"version": version, "is_deleted": False, "arrived_at": instant(MIDNIGHT)}
+    return row | delivery | columns
 
 
 def statement(night: date, login: int, equity: float | None, deposits=0.0, **columns) -> dict:

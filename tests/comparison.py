@@ -28,7 +28,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with instants as epoch seconds."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [
-        [value.timestamp() if isinstance(value, datetime) else value for value in column.to_pylist()]
+        [cell.timestamp() if isinstance(cell, datetime) else cell for cell in column.to_pylist()]
         for column in table.columns
     ]
     return list(zip(*columns, strict=True))

@@ -75,7 +75,8 @@ def test_a_tie_for_the_last_place_goes_to_the_smaller_login(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "report", [pnl.live_broker_pnl, pnl.account_pnl_live, pnl.enriched_ledger, jobs.nightly_symbol_pnl]
+    "report",
+    [pnl.live_broker_pnl, pnl.account_pnl_live, pnl.enriched_ledger, jobs.nightly_symbol_pnl],
 )
 def test_a_zero_rate_is_an_error_even_outside_ansi_mode(strained, tmp_path, report):
     book = write_book(tmp_path, trades=[trade(1, 5.0)], live_rates=[("EUR", 0.0)])

@@ -16,10 +16,11 @@ SLOW_OR_UNBOUNDED_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "
 
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory) -> dict[str, str]:
+    no_rows = dict.fromkeys(ONE_EURO_ACCOUNT, [])
     return {
         "generated": str(data_dir / "sf0.001"),
         "awkward": write_awkward_book(tmp_path_factory.mktemp("awkward")),
-        "empty": write_book(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ONE_EURO_ACCOUNT, [])),
+        "empty": write_book(tmp_path_factory.mktemp("empty"), **no_rows),
     }
 
 
@@ -35,7 +36,8 @@ def runs(request, spark, strained, folders):
         result = REPORTS[name](session, folders[book])
         return result.toArrow(), physical_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         started: dict[tuple[str, str], Future] = {
             (case["name"], case["book"]): pool.submit(run, **case) for case in cases

@@ -110,7 +110,8 @@ def test_identical_traders_share_a_style(spark, tmp_path):
 
 def test_the_forecast_beats_the_plain_average_from_the_past_alone(spark, generated):
     forecast = models.symbol_activity_forecast(spark, generated)
-    blind = models.symbol_activity_forecast(spark, only(generated, f"opening_time < {FORECAST_START}"))
+    past = only(generated, f"opening_time < {FORECAST_START}")
+    blind = models.symbol_activity_forecast(spark, past)
 
     own, plain = forecast.selectExpr(
         "sum(abs(forecast_trades - actual_trades))", "sum(abs(baseline_trades - actual_trades))"

@@ -36,7 +36,7 @@ class Deliveries:
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_a_job_that_crashes_after_every_write_still_gets_it_right(spark, tmp_path, monkeypatch, name):
+def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, name):
     tables = awkward_tables(seed=2)
     job = Deliveries(spark, tmp_path, getattr(streaming, name), **tables)
     feed_table = "rate_ticks" if name == "stream_live_rates" else "trade_changes"
@@ -74,8 +74,9 @@ def test_broker_figures_follow_a_trade_through_its_life_and_into_the_next_day(sp
 
     assert job.deliver(change(trade(1, 30.0), 3)) == [(30.0, 0.0, 0.0, 0.0, -30.0)]
     assert job.deliver(change(opened, 2), change(opened, 4, is_deleted=True)) == [(0.0,) * 5]
-    tomorrow = [change(trade(1, 7.0), 5), change(trade(2, 5.0, closing_time=DAY_START + DAY + 1), 1)]
-    assert job.deliver(*tomorrow, as_of=days_ago(-1)) == [(5.0, 0.0, 0.0, 0.0, -5.0)]
+    revived = change(trade(1, 7.0), 5)
+    next_day = change(trade(2, 5.0, closing_time=DAY_START + DAY + 1), 1)
+    assert job.deliver(revived, next_day, as_of=days_ago(-1)) == [(5.0, 0.0, 0.0, 0.0, -5.0)]
 
 
 def test_a_replay_publishes_after_each_of_several_batches(spark, data_dir, tmp_path):
@@ -84,6 +85,18 @@ def test_a_replay_publishes_after_each_of_several_batches(spark, data_dir, tmp_p
     assert job.figures.version + 1 >= REPLAY_BATCHES
 
 
+def test_a_recorded_feed_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    book = write_book(tmp_path / "book")
+    for version in range(1, 6):
+        row = change(trade(1, float(version)), version)
+        add_file(tmp_path / "book" / "trade_changes.parquet", "trade_changes", [row])
+
+    figures = streaming.stream_live_broker_pnl(spark, book, store=str(tmp_path))
+
+    assert_rows(figures.select("closed_today_pnl"), [(5.0,)])
+    assert not list(tmp_path.rglob("replay"))
+
+
 def test_an_account_at_break_even_loses_its_rows_and_regains_them(spark, tmp_path):
     job = Deliveries(spark, tmp_path, streaming.stream_live_account_pnl, trades=[trade(1, 5.0)])
     assert job.deliver(change(trade(1, 0.1), 2)) == []
@@ -99,7 +112,8 @@ def test_a_corrected_trade_moves_to_its_new_hour(spark, tmp_path):
 
 def test_a_late_opening_joins_two_sessions(spark, tmp_path):
     job = Deliveries(spark, tmp_path, streaming.stream_trading_sessions)
-    first, bridge, second, apart = (change(trade(t, record_time=t), 1) for t in (0, 1800, 3600, 5401))
+    times = (0, 1800, 3600, 5401)
+    first, bridge, second, apart = (change(trade(time, record_time=time), 1) for time in times)
     assert len(job.deliver(first, second, apart)) == 3
     assert job.deliver(bridge, first) == [(1, 0, 3600, 3, 300), (1, 5401, 5401, 1, 100)]
 
@@ -110,7 +124,9 @@ def test_a_late_valuation_withdraws_an_alert(spark, tmp_path):
     job.deliver(change(trade(1, -99.995, closing_time=0), 2))
 
     ((_, notifications),) = LossAlerts(job.book, job.store).alerts.revisions_after(1)
-    assert_rows(notifications.select("version", "pnl_eur", "sign"), [(3, -150.0, -1), (2, -100.0, 1)])
+    assert_rows(
+        notifications.select("version", "pnl_eur", "sign"), [(3, -150.0, -1), (2, -100.0, 1)]
+    )
 
 
 def test_late_deposits_flag_a_withdrawal_up_to_exactly_a_day_later(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Cleaner and smaller forms of the account history. The history itself is left as it is."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -12,7 +12,7 @@ from closebook.sources.schemas import ACCOUNT_HISTORY
 from closebook.sources.versioned import VersionedTable
 from closebook.sources.workspace import store_or_scratch
 
-_NIGHT_KEY = [DATE, "login"]
+_NIGHT_KEY = ["login", DATE]
 _STATEMENT = [field for field in ACCOUNT_HISTORY if field.name != DATE]
 
 
@@ -65,7 +65,7 @@ def account_history_repair(
         .selectExpr(*history.columns, "count - IF(is_kept, 1, 0) AS copies")
     )
     dropped_table(spark, store).replace(repeat_rows(surplus, "copies"))
-    return kept.select(*_NIGHT_KEY, "equity", "deposits", "rows_dropped")
+    return kept.select(DATE, "login", "equity", "deposits", "rows_dropped")
 
 
 def account_history_periods(
@@ -75,14 +75,19 @@ def account_history_periods(
 
     Expanding the ranges gives back the distinct rows of the history.
     """
-    statement = [field.name for field in _STATEMENT]
-    nights = Book.of(spark, source).account_history.distinct()
-    # Along consecutive dates the date and its row number rise together.
-    run = F.date_sub(DATE, F.row_number().over(Window.partitionBy(*statement).orderBy(DATE)))
-    table = periods_table(spark, store_or_scratch(spark, store))
-    table.replace(
-        nights.withColumn("run", run)
-        .groupBy(*statement, "run")
-        .agg(F.min(DATE).alias("valid_from"), F.max(DATE).alias("valid_to"))
+    history = Book.of(spark, source).account_history
+    # The login leads because Spark sorts the groups, and a number sorts much faster than text.
+    statement = ["login", *(name for name in history.columns if name not in _NIGHT_KEY)]
+    # A statement has at most one entry here for each night of the history.
+    nights = history.groupBy(*statement).agg(F.sort_array(F.collect_set(DATE)).alias("nights"))
+
+    def without_neighbour(days_away: int) -> Column:
+        shifted = F.transform("nights", lambda night: F.date_sub(night, days_away))
+        return F.array_except("nights", shifted)
+
+    ranges = F.arrays_zip(
+        without_neighbour(-1).alias("valid_from"), without_neighbour(1).alias("valid_to")
     )
+    table = periods_table(spark, store_or_scratch(spark, store))
+    table.replace(nights.select(F.inline(ranges), *statement))
     return table.read()

@@ -1,5 +1,7 @@
 """Keeping a stored ledger, and equity per account, in step with the change feed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
@@ -15,6 +17,9 @@ from closebook.sources.workspace import store_or_scratch
 # Tickets rise with time and changes mostly concern recent ones, so a merge opens few stripes.
 TICKETS_PER_STRIPE = 2**26
 
+# Ledger columns that neither live report reads.
+DEALING_DETAILS = ("symbol", "volume", "opening_time")
+
 _EQUITY_SCHEMA = (
     f"login BIGINT NOT NULL, equity {MONEY}, open_trades BIGINT, ledger_rows BIGINT,"
     f" starting_equity {MONEY}"
@@ -24,11 +29,13 @@ _EQUITY_SCHEMA = (
 class StoredLedger:
     """The highest known version of every ticket, starting from a book's ledger.
 
-    A deleted ticket is kept as a tombstone, so that an older change cannot bring it back.
+    A deleted ticket is kept as a tombstone, so that an older change cannot bring it back. The
+    columns named in `without` are not stored.
     """
 
-    def __init__(self, book: Book, store: str):
-        schema = StructType(list(TRADES)).add("is_deleted", BooleanType(), nullable=False)
+    def __init__(self, book: Book, store: str, without: Collection[str] = ()):
+        kept = [field for field in TRADES if field.name not in without]
+        schema = StructType(kept).add("is_deleted", BooleanType(), nullable=False)
         stripe = stripes_of("ticket", TICKETS_PER_STRIPE)
         self.table = KeyedTable(book.spark, f"{store}/ledger", schema, ["ticket"], stripe)
         self.table.create_if_absent(lambda: book.trades.withColumn("is_deleted", F.lit(False)))

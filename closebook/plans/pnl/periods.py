@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.accounts import lifetime_pnl
-from closebook.functions.money import as_doubles, cents, is_material, zero_rate_error
+from closebook.functions.money import as_doubles, cents, exact, is_material, zero_rate_error
 from closebook.plans.enrich import join_live_rates
 from closebook.plans.pnl.statement import standings
 from closebook.rules import DEFAULT_REPORT_DATE, LIVE_PERIOD, PERIOD_DAYS
@@ -100,6 +100,14 @@ def account_periods(book: Book, as_of: date, periods: Periods = PERIOD_DAYS) ->
     return period_rows(with_comparisons(standings(book), book, as_of, periods))
 
 
+def periods_of_statements(statements: DataFrame, book: Book, as_of: date) -> DataFrame:
+    """The same report from statements kept elsewhere: `equity` and `deposits` per `login`."""
+    accounts = statements.select(
+        "login", exact("equity").alias("equity"), lifetime_pnl().alias("pnl")
+    )
+    return period_rows(with_comparisons(accounts, book, as_of))
+
+
 def _one_period(book: Book, as_of: date, period: str) -> DataFrame:
     rows = account_periods(book, as_of, {period: PERIOD_DAYS[period]})
     return rows.where(F.col("effective_period") == period)

@@ -19,7 +19,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joined inside the JVM, since fetching entries one by one takes several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def read_text(spark: SparkSession, location: str) -> str:

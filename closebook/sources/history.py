@@ -16,7 +16,7 @@ DATE = "effective_date"
 
 
 class History:
-    """The table `<store>/<spec.name>`, in the usual `effective_date=...` folders."""
+    """The table `<store>/<spec.name>`, in `effective_date=...` folders, sorted by its key."""
 
     def __init__(self, spark: SparkSession, store: str, spec: TableSpec):
         self.spark = spark
@@ -88,6 +88,7 @@ class History:
         # splits a large date over many tasks and keeps a small one in a single file.
         (
             rows.hint("rebalance", DATE)
+            .sortWithinPartitions(*self.spec.key)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE)

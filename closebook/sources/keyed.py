@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from closebook.operators.joins import skew_join
 from closebook.sources import files
+from closebook.sources.layout import clustered_by
 from closebook.sources.versioned import Commit, VersionedTable
 
 SIGN = "sign"
@@ -50,8 +51,8 @@ class KeyedTable(VersionedTable):
         if self._stripe is None:
             super().replace(rows, number, **options)
             return
-        striped = self._typed(rows).withColumn(_STRIPE, self._stripe).hint("rebalance", _STRIPE)
-        self._commit(striped, "full", number, [_STRIPE], **options)
+        striped = self._typed(rows).withColumn(_STRIPE, self._stripe)
+        self._commit(clustered_by(striped, _STRIPE), "full", number, [_STRIPE], **options)
 
     def revise(self, signed: DataFrame, number: int | None = None) -> None:
         """Store a revision. A key with no row of sign 1 in it is removed."""

@@ -51,9 +51,13 @@ class VersionedTable:
         self, initial: Callable[[], DataFrame] | None = None, number: int = 0
     ) -> None:
         """Start the table, as commit `number`, with the rows that `initial` gives or with none."""
-        if self.version is None:
+        if self.version is not None:
+            return
+        if initial:
+            self.replace(initial(), number)
+        else:
             nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
-            self.replace(initial() if initial else nothing.select("row.*"), number)
+            self._commit(nothing.select("row.*"), "full", number)
 
     def read(self) -> DataFrame:
         """The current rows."""

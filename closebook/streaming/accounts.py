@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.money import MONEY
-from closebook.jobs.upsert import StoredLedger
+from closebook.jobs.upsert import DEALING_DETAILS, StoredLedger
 from closebook.operators.merge import added_amounts
 from closebook.plans.enrich import real_accounts
 from closebook.plans.pnl.periods import PERIOD_ROWS_SCHEMA, period_rows, with_comparisons
@@ -32,7 +32,7 @@ class LiveAccountPnl(StreamJob):
     def __init__(self, book: Book, as_of: date, store: str | None = None):
         super().__init__(book, store, "stream_live_account_pnl")
         self.as_of = as_of
-        self.ledger = StoredLedger(book, self.folder)
+        self.ledger = StoredLedger(book, self.folder, without=DEALING_DETAILS)
         day = f"{self.folder}/{as_of}"
         self.standings = KeyedTable(self.spark, f"{day}/standings", _STANDINGS_SCHEMA, ["login"])
         self.live = KeyedTable(

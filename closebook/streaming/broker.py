@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.money import MONEY
-from closebook.jobs.upsert import StoredLedger
+from closebook.jobs.upsert import DEALING_DETAILS, StoredLedger
 from closebook.plans.pnl.broker import FIGURES, LEDGER_COMPONENTS, broker_figures, ledger_components
 from closebook.rules import DEFAULT_REPORT_DATE, SEGMENT
 from closebook.sources.book import Book, Source
@@ -30,12 +30,12 @@ class LiveBrokerPnl(StreamJob):
     def __init__(self, book: Book, as_of: date, store: str | None = None):
         super().__init__(book, store, "stream_live_broker_pnl")
         self.as_of = as_of
-        self.ledger = StoredLedger(book, self.folder)
+        self.ledger = StoredLedger(book, self.folder, without=DEALING_DETAILS)
         self.totals = VersionedTable(self.spark, f"{self.folder}/{as_of}/totals", _TOTALS_SCHEMA)
         self.figures = VersionedTable(self.spark, f"{self.folder}/{as_of}/figures", _FIGURES_SCHEMA)
-        if self.totals.version is None:
-            starting = ledger_components(self.ledger.read(), book, as_of)
-            self.totals.replace(starting, self.ledger.table.version)
+        self.totals.create_if_absent(
+            lambda: ledger_components(self.ledger.read(), book, as_of), self.ledger.table.version
+        )
 
     def apply(self, batch: DataFrame) -> None:
         self.ledger.merge(batch)

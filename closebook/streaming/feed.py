@@ -4,11 +4,11 @@ import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.sources import files
 from closebook.sources.book import Book
 from closebook.sources.schemas import INPUTS, conform
 from closebook.sources.versioned import VersionedTable
@@ -29,6 +29,16 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The feed as a stream with an input table's schema, which files already there must fit."""
+        try:
+            conform(spark.read.parquet(self.location), INPUTS[table], table)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        reader = spark.readStream.schema(INPUTS[table])
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.location)
+
 
 def delivery_identity() -> list[Column | str]:
     """What tells deliveries apart. Repeats differ only in where they lie in the input."""
@@ -78,12 +88,7 @@ class StreamJob(ABC):
     def run(self, feed: Feed | None = None) -> DataFrame:
         """Follow a feed, by default the book's recorded one, to its end and return the result."""
         feed = feed or self._replay()
-        schema = INPUTS[self.feed_table]
-        if any(name[0] not in "._" for name in files.list_names(self.spark, feed.location)):
-            conform(self.spark.read.parquet(feed.location), schema, self.feed_table)
-        reader = self.spark.readStream.schema(schema)
-        stream = reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(feed.location)
-        query = self.start(stream, feed.interval)
+        query = self.start(feed.read(self.spark, self.feed_table), feed.interval)
         try:
             query.awaitTermination()
         finally:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook import Book, jobs
 from closebook.plans import audits, pnl
+from closebook.plans.pnl.periods import periods_of_statements
 from closebook.rules import SEGMENT
 from closebook.sources.views import read_view
-from tests.books import TODAY, add_file, cash, days_ago, statement, trade, write_book
+from tests.books import TODAY, add_file, cash, days_ago, frame, statement, trade, write_book
 from tests.comparison import assert_rows
 
 
@@ -61,6 +62,17 @@ def test_repeated_mappings_and_statements_count_again(spark, tmp_path):
     )
 
 
+def test_periods_can_be_computed_from_statements_kept_elsewhere(spark, tmp_path):
+    book = Book.of(spark, write_book(tmp_path, account_history=[statement(days_ago(7), 1, 10.0)]))
+    statements = frame(
+        spark, [(1, 130.0, 100.0), (2, 1.1, 1.0)], "login BIGINT, equity DOUBLE, deposits DOUBLE"
+    )
+    assert_rows(
+        periods_of_statements(statements, book, TODAY),
+        [(1, 30.0, 130.0, "LIVE"), (1, 20.0, 130.0, "WEEKLY")],
+    )
+
+
 def test_a_tie_for_the_last_place_goes_to_the_smaller_login(spark, tmp_path):
     logins = range(12, 0, -1)
     book = write_book(

@@ -13,6 +13,7 @@ from closebook.operators.merge import added_amounts, difference, newer_versions,
 from closebook.sources.constraints import ConstraintError
 from closebook.sources.history import History
 from closebook.sources.keyed import KeyedTable, stripes_of
+from closebook.sources.layout import clustered_by
 from closebook.sources.schemas import SchemaError
 from closebook.sources.versioned import VersionedTable
 from closebook.sources.workspace import materialize, shared_folder
@@ -52,6 +53,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_rows_are_shuffled_for_a_partitioned_write_only_if_they_are_scattered(spark):
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("id div 50 AS run", "id % 16 AS dealt")
+    assert "Exchange" not in physical_plan(clustered_by(rows, "run"))
+    assert "Exchange" in physical_plan(clustered_by(rows, "dealt"))
+
+
 class TestHistory:
     STORED = ((YESTERDAY, "EUR", 1.0), (TODAY, "EUR", 2.0))
 

@@ -7,14 +7,25 @@ from pyspark.errors import StreamingQueryException
 
 from closebook import Book, streaming
 from closebook.definitions import definition
-from closebook.sources.schemas import SchemaError
+from closebook.sources.schemas import TRADE_CHANGES, SchemaError
 from closebook.sources.versioned import VersionedTable
 from closebook.streaming.alerts import LossAlerts
 from closebook.streaming.archive import ChangeArchive
 from closebook.streaming.broker import LiveBrokerPnl
 from closebook.streaming.feed import REPLAY_BATCHES, Feed
 from tests.awkward_book import awkward_tables
-from tests.books import DAY, DAY_START, TODAY, add_file, cash, change, days_ago, trade, write_book
+from tests.books import (
+    DAY,
+    DAY_START,
+    TODAY,
+    add_file,
+    cash,
+    change,
+    days_ago,
+    frame,
+    trade,
+    write_book,
+)
 from tests.comparison import assert_rows, rows_of, run_sql
 
 
@@ -146,6 +157,21 @@ def test_the_archive_holds_each_change_unchanged(spark, tmp_path):
     assert_rows(archive.read().drop("record_date"), book.trade_changes.distinct())
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = LiveBrokerPnl(Book.of(spark, write_book(tmp_path, trades=[trade(1, 5.0)])), TODAY)
+    query = job.start(Feed(str(inbox)).read(spark, "trade_changes"), interval="100 milliseconds")
+    try:
+        assert_rows(job.result().select("live_pnl_eur"), [(-5.0,)])
+        arriving = frame(spark, [change(trade(2, 2.0), 1)], TRADE_CHANGES)
+        arriving.write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+        assert_rows(job.result().select("live_pnl_eur"), [(-7.0,)])
+    finally:
+        query.stop()
+
+
 def test_a_feed_of_another_schema_is_refused(spark, tmp_path):
     job = Deliveries(spark, tmp_path, streaming.stream_change_archive)
     add_file(job.inbox, "trades", [trade(1)])

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from closebook.catalog import REPORTS
+from closebook.jobs.histories import with_stored_histories
 from closebook.session import get_session
+from closebook.sources.book import Book
 from closebook.streaming.feed import Feed
 
 
@@ -19,6 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("source", help="folder that holds the input tables")
+        command.add_argument("--histories", help="store whose nightly histories to read instead")
         command.add_argument("--output", help="new folder for the result; without it, print some")
         command.add_argument("--format", default="parquet", help="Spark format of the output")
         for parameter in list(inspect.signature(report).parameters.values())[2:]:
@@ -56,7 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         feed = Feed(options["feed"], options.pop("files_per_batch"), options.pop("interval"))
         options["feed"] = feed if feed.location else None
 
-    result = report(get_session(), **options)
+    book = Book.from_folder(get_session(), options.pop("source"))
+    if histories := options.pop("histories"):
+        book = with_stored_histories(book, histories)
+    result = report(book.spark, book, **options)
     if output:
         result.write.format(output_format).option("header", True).save(output)
     else:

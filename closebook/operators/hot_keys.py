@@ -19,6 +19,7 @@ DEFAULT_MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 8
 # A key is hot once it would make this many.
 SLICES_OF_HOT_KEY = 4
+MAX_SLICES = 100_000
 
 SLICE = "_slice"
 
@@ -50,9 +51,10 @@ class HotKeys:
         It is the number of cuts at or before the row, found by binary search.
         """
         position = F.when(self.contain_row(), _position(self.keys, self.order))
-        placed = rows.withColumn("_at", position)
+        position_type = rows.select(position).schema[0].dataType.toNullable()
+        placed = rows.withColumn("_at", position.cast(position_type))
         as_json = F.lit(f"[{','.join(self.cuts)}]")
-        cuts = F.sort_array(F.from_json(as_json, ArrayType(placed.schema["_at"].dataType)))
+        cuts = F.sort_array(F.from_json(as_json, ArrayType(position_type)))
         strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:
@@ -77,7 +79,8 @@ def find_hot_keys(
     if total < min_slice_rows * SLICES_OF_HOT_KEY:
         return None
 
-    sample_size = int(conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
     sample = (
         rows.sample(min(sample_size / total, 1 / min_slice_rows), seed=0)
         .select(_key_hash(keys), F.to_json(_position(keys, order)))

@@ -46,10 +46,9 @@ def symbol_top_clients(spark: SparkSession, source: Source, count: int = 10) ->
     results = (
         results_per_account(trades, book, "symbol")
         .select("symbol", "login", cents("pnl_eur").cast("double").alias("pnl_eur"))
-        .where("pnl_eur != 0")
         .withColumn("side", F.when(F.col("pnl_eur") > 0, "winner").otherwise("loser"))
     )
-    order = [F.abs("pnl_eur").desc(), "login"]
-    return top_per_group(results, ["symbol", "side"], order, count, "place").select(
-        "symbol", "side", "place", "login", "pnl_eur"
-    )
+    order = [F.abs("pnl_eur").desc_nulls_last(), "login"]
+    ranked = top_per_group(results, ["symbol", "side"], order, count, "place")
+    # Zero and empty results come last among the losers, so dropping them leaves no gap.
+    return ranked.where("pnl_eur != 0").select("symbol", "side", "place", "login", "pnl_eur")

@@ -3,11 +3,10 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import skew_join
-from closebook.operators.rows import top_per_group
 from closebook.operators.scan import Frame, scan, sum_of
 from closebook.plans.pnl.periods import account_periods, account_pnl_daily
 from closebook.rules import DEFAULT_REPORT_DATE
@@ -19,23 +18,22 @@ def top_losing_clients(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, count: int = 10
 ) -> DataFrame:
     """The accounts that lost most in EUR since last night's statement."""
-    losers = account_pnl_daily(spark, source, as_of).where("pnl_change < 0")
-    return _largest_changes(losers, count)
+    return _leaders(account_pnl_daily(spark, source, as_of), -F.col("pnl_change"), count)
 
 
 def top_winning_clients(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, count: int = 10
 ) -> DataFrame:
     """The accounts that gained most in EUR since last night's statement."""
-    winners = account_pnl_daily(spark, source, as_of).where("pnl_change > 0")
-    return _largest_changes(winners, count)
+    return _leaders(account_pnl_daily(spark, source, as_of), F.col("pnl_change"), count)
 
 
-def _largest_changes(rows: DataFrame, count: int) -> DataFrame:
-    order = [F.abs("pnl_change").desc(), "login"]
-    leaders = rows.orderBy(*order).limit(count)
-    ranked = top_per_group(leaders, ["effective_period"], order, count, "place")
-    return ranked.select("place", "login", "pnl_change", "equity_eur")
+def _leaders(rows: DataFrame, amount: Column, count: int) -> DataFrame:
+    """The `count` rows with the greatest positive `amount`, numbered; ties go by login."""
+    order = [amount.desc_nulls_last(), "login"]
+    place = F.row_number().over(Window.partitionBy("effective_period").orderBy(*order))
+    leaders = rows.orderBy(*order).limit(count).where(amount > 0)
+    return leaders.select(place.alias("place"), "login", "pnl_change", "equity_eur")
 
 
 def account_pnl_ranking(

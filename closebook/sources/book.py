@@ -47,15 +47,18 @@ class Book:
         """The book itself, or the one stored in the folder that `source` names."""
         return source if isinstance(source, Book) else cls.from_folder(spark, source)
 
-    def with_tables(self, **tables: DataFrame) -> Book:
-        """This book with some tables replaced, such as the rates of another provider."""
+    def with_tables(self, **tables: DataFrame | Callable[[], DataFrame]) -> Book:
+        """This book with some tables replaced, each by a DataFrame or a function that opens one."""
         if unknown := tables.keys() - INPUTS.keys():
             raise KeyError(f"not input tables: {sorted(unknown)}")
-        return Book(
-            self.spark,
-            lambda name: tables[name] if name in tables else self._load(name),
-            {name: place for name, place in self._locations.items() if name not in tables},
-        )
+
+        def load(name: str) -> DataFrame:
+            if name not in tables:
+                return self._load(name)
+            return tables[name]() if callable(tables[name]) else tables[name]
+
+        locations = {name: at for name, at in self._locations.items() if name not in tables}
+        return Book(self.spark, load, locations)
 
     def reopened(self) -> Book:
         """This book as it is stored now, with the files written since it was opened."""

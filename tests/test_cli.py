@@ -28,6 +28,17 @@ def test_a_nightly_job_stores_the_given_date(spark, tmp_path, capsys):
     assert "2024-01-29" in capsys.readouterr().out
 
 
+def test_the_live_figure_compares_with_the_night_that_was_stored(spark, tmp_path):
+    evening = write_book(tmp_path / "evening", trades=[trade(1, 5.0, closing_time=0)])
+    morning = write_book(tmp_path / "morning", trades=[trade(1, 8.0, closing_time=0)])
+    store, output = tmp_path / "store", tmp_path / "output"
+    main(["nightly_segment_pnl", evening, "--as-of=2024-01-29", f"--store={store}"])
+    options = ["--as-of=2024-01-30", f"--histories={store}", f"--output={output}"]
+    main(["live_broker_pnl", morning, *options])
+
+    assert_rows(spark.read.parquet(str(output)), [(0.0, 0.0, 8.0, 5.0, -3.0)])
+
+
 def test_a_stream_takes_what_has_arrived_and_writes_its_result(spark, tmp_path):
     book, inbox, output = write_book(tmp_path / "book"), tmp_path / "inbox", tmp_path / "output"
     add_file(inbox, "trade_changes", [change(trade(1, 5.0), 1)] * 2)

@@ -12,12 +12,13 @@ from closebook.jobs.history_upkeep import dropped_table, repaired_table
 from closebook.jobs.live_accounts import live_account_table
 from closebook.jobs.load import LoadedLedger
 from closebook.jobs.upsert import StoredLedger
+from closebook.plans import pnl
 from closebook.sources.constraints import ConstraintError
 from closebook.sources.history import History
 from closebook.sources.schemas import ACCOUNT_HISTORY, TRADE_CHANGES
 from tests.awkward_book import awkward_tables, write_awkward_book
 from tests.books import TODAY, change, days_ago, frame, statement, trade, write_book
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_rows, physical_plan, rows_of, run_sql
 
 LONG_SYMBOL = "A" * 17
 
@@ -70,6 +71,17 @@ def test_the_close_survives_a_refused_history_and_a_rerun_completes_it(spark, tm
     )
 
 
+def test_the_next_day_reads_only_the_stored_nights_that_it_compares_with(spark, tmp_path, store):
+    evening = write_book(tmp_path / "evening", trades=[trade(1, 5.0)])
+    jobs.nightly_account_pnl(spark, evening, days_ago(1), store)
+    morning = Book.of(spark, write_book(tmp_path / "morning", trades=[trade(1, 8.0)]))
+
+    daily = pnl.account_pnl_daily(spark, histories.with_stored_histories(morning, store))
+
+    assert_rows(daily, [(1, 3.0, 8.0, "DAILY")])
+    assert "PartitionFilters: [isnotnull(effective_date" in physical_plan(daily)
+
+
 def test_a_failed_refresh_leaves_the_live_table(spark, tmp_path, store):
     jobs.live_account_pnl(spark, write_book(tmp_path / "good", trades=[trade(1, 5.0)]), store=store)
     broken = write_book(tmp_path / "bad", trades=[trade(1, 9.0)], live_rates=[("EUR", 0.0)])

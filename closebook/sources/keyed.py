@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from closebook.operators.joins import skew_join
+from closebook.operators.joins import estimated_bytes, skew_join
 from closebook.sources import files
 from closebook.sources.layout import clustered_by
-from closebook.sources.versioned import Commit, VersionedTable
+from closebook.sources.versioned import Commit, Kind, VersionedTable
 
 SIGN = "sign"
 _NUMBER = "commit_number"
@@ -28,8 +28,10 @@ def stripes_of(column: str, width: int) -> Column:
 
 
 class KeyedTable(VersionedTable):
-    """A full commit and the revisions since, which are folded in after `compact_after` of them.
+    """A full commit and the revisions since.
 
+    After `fold_after` revisions they are folded into one digest or, once they have grown to half
+    its size, into a new full commit. So a large table is rewritten only after as large a change.
     With a `stripe`, full commits are partitioned by it, and lookups open only those they need.
     """
 
@@ -40,25 +42,31 @@ class KeyedTable(VersionedTable):
         schema: StructType | str,
         key: Sequence[str],
         stripe: Column | None = None,
-        compact_after: int = 100,
+        fold_after: int = 100,
     ):
         super().__init__(spark, location, schema)
         self.key = list(key)
         self._stripe = stripe
-        self._compact_after = compact_after
+        self._fold_after = fold_after
 
     def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
         if self._stripe is None:
             super().replace(rows, number, **options)
             return
         striped = self._typed(rows).withColumn(_STRIPE, self._stripe)
-        self._commit(clustered_by(striped, _STRIPE), "full", number, [_STRIPE], **options)
+        self._commit(clustered_by(striped, _STRIPE), Kind.FULL, number, [_STRIPE], **options)
 
     def revise(self, signed: DataFrame, number: int | None = None) -> None:
         """Store a revision. A key with no row of sign 1 in it is removed."""
         number = self._next_number() if number is None else number
-        self._commit(self._typed(signed, SIGN, f"{number} AS {_NUMBER}"), "revision", number)
-        if len(self._current()) > self._compact_after:
+        self._commit(self._typed(signed, SIGN, f"{number} AS {_NUMBER}"), Kind.REVISION, number)
+        *revisions, full = self._current()
+        if len(revisions) < self._fold_after:
+            return
+        revised = self._load_revisions(revisions)
+        if 2 * estimated_bytes(revised) < estimated_bytes(self._load(full, self.schema)):
+            self._commit(self._last_mentions(revised), Kind.DIGEST, number)
+        else:
             self.compact()
 
     def compact(self) -> None:
@@ -103,7 +111,7 @@ class KeyedTable(VersionedTable):
     def revisions_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
         """The number and signed rows of each revision that came after `number`, oldest first."""
         later = takewhile(lambda commit: commit.number > number, self._commits())
-        for commit in reversed([commit for commit in later if not commit.is_full]):
+        for commit in reversed([commit for commit in later if commit.kind is Kind.REVISION]):
             yield commit.number, self._load_revisions([commit]).drop(_NUMBER)
 
     def _split_by_stripe(self, full: Commit, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,13 +127,11 @@ class KeyedTable(VersionedTable):
         schema = StructType(list(self.schema)).add(SIGN, IntegerType()).add(_NUMBER, IntegerType())
         return self.spark.read.schema(schema).parquet(*(commit.location for commit in commits))
 
-    def _newest(self, signed: DataFrame) -> DataFrame:
-        """What the latest commit that mentions each key leaves of it."""
+    def _last_mentions(self, signed: DataFrame) -> DataFrame:
+        """Per key, its row in the latest commit that has one; the row put in, if it has two."""
         recency = F.expr(f"4L * {_NUMBER} + {SIGN}")
-        return (
-            signed.groupBy(*self.key)
-            .agg(F.max_by(F.struct(*self.schema.names, SIGN), recency).alias("row"))
-            .select("row.*")
-            .where(F.col(SIGN) > 0)
-            .drop(SIGN)
-        )
+        last = F.max_by(F.struct(*self.schema.names, SIGN, _NUMBER), recency)
+        return signed.groupBy(*self.key).agg(last.alias("row")).select("row.*")
+
+    def _newest(self, signed: DataFrame) -> DataFrame:
+        return self._last_mentions(signed).where(F.col(SIGN) > 0).drop(SIGN, _NUMBER)

@@ -8,6 +8,7 @@ disturbed. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from enum import IntEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,22 @@ from pyspark.sql.types import StructType
 
 from closebook.sources import files
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|revision)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(revision|digest|full)-[0-9a-f]+")
+
+
+class Kind(IntEnum):
+    """What a commit holds: one update, all since the last full commit, or the whole table."""
+
+    REVISION = 1
+    DIGEST = 2
+    FULL = 3
 
 
 class Commit(NamedTuple):
-    """One write: the whole table, or a revision of some of its rows."""
+    """One write. Of two with the same number, the greater kind stands in for the other."""
 
     number: int
-    is_full: bool
+    kind: Kind
     location: str
 
 
@@ -57,7 +66,7 @@ class VersionedTable:
             self.replace(initial(), number)
         else:
             nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
-            self._commit(nothing.select("row.*"), "full", number)
+            self._commit(nothing.select("row.*"), Kind.FULL, number)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -72,7 +81,7 @@ class VersionedTable:
 
         `options` go to Spark's Parquet writer.
         """
-        self._commit(self._typed(rows), "full", number, self._partition_by, **options)
+        self._commit(self._typed(rows), Kind.FULL, number, self._partition_by, **options)
 
     def superseded(self) -> list[str]:
         """The folders that `read` no longer needs, for a retention policy to expire."""
@@ -83,7 +92,7 @@ class VersionedTable:
         """The finished commits, newest first."""
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.location))
         attempts = [
-            Commit(int(match[1]), match[2] == "full", f"{self.location}/{match[0]}")
+            Commit(int(match[1]), Kind[match[2].upper()], f"{self.location}/{match[0]}")
             for match in matches
             if match
         ]
@@ -92,12 +101,13 @@ class VersionedTable:
                 yield commit
 
     def _current(self) -> list[Commit]:
-        """The commits that make up the table: any revisions, newest first, then a full one."""
+        """The commits that make up the table, newest first: revisions, a digest, a full one."""
         commits = []
         for commit in self._commits():
-            commits.append(commit)
-            if commit.is_full:
-                return commits
+            if commit.kind is Kind.FULL:
+                return [*commits, commit]
+            if not commits or commits[-1].kind is Kind.REVISION:
+                commits.append(commit)
         raise FileNotFoundError(f"nothing has been stored in {self.location}")
 
     def _load(self, commit: Commit, schema: StructType) -> DataFrame:
@@ -114,15 +124,16 @@ class VersionedTable:
     def _commit(
         self,
         rows: DataFrame,
-        kind: str,
+        kind: Kind,
         number: int | None,
         partition_by: Sequence[str] = (),
         **options,
     ) -> None:
         number = self._next_number() if number is None else number
+        folder = f"{number:08d}-{kind.name.lower()}-{uuid.uuid4().hex[:8]}"
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .options(**options)
             .partitionBy(*partition_by)
-            .parquet(f"{self.location}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+            .parquet(f"{self.location}/{folder}")
         )

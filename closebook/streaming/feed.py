@@ -54,7 +54,6 @@ class StreamJob(ABC):
     """
 
     feed_table = "trade_changes"
-    output_mode = "append"
 
     def __init__(self, book: Book, store: str | None, name: str):
         self.book = book
@@ -79,7 +78,6 @@ class StreamJob(ABC):
         return (
             self.prepare(conform(feed, INPUTS[self.feed_table], self.feed_table))
             .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

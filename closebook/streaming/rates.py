@@ -12,28 +12,31 @@ _SCHEMA = "currency STRING, tick_id BIGINT, quoted_at TIMESTAMP, fx_to_eur DOUBL
 
 
 class LiveRates(StreamJob):
-    """A streaming aggregate whose state is one quote per currency, stored after each batch."""
+    """Takes each currency's latest quote from the stored table and the batch together.
+
+    A streaming aggregate would commit a state file for every shuffle partition in every batch, for
+    the sake of a handful of currencies.
+    """
 
     feed_table = "rate_ticks"
-    output_mode = "complete"
 
     def __init__(self, book: Book, store: str | None = None):
         super().__init__(book, store, "stream_live_rates")
         self.rates = VersionedTable(self.spark, f"{self.folder}/live_rates", _SCHEMA)
+        self.rates.create_if_absent()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
-            feed.where(is_usable_quote())
+        return feed.where(is_usable_quote())
+
+    def apply(self, batch: DataFrame) -> None:
+        self.rates.replace(
+            batch.unionByName(self.rates.read())
             .groupBy("currency")
             .agg(F.max(quote()).alias("latest"))
             .select("currency", "latest.*")
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        self.rates.replace(batch)
-
     def result(self) -> DataFrame:
-        self.rates.create_if_absent()
         return self.rates.read()
 
 

@@ -149,7 +149,7 @@ class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:
         stripe = stripes_of("id", 10)
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], stripe, compact_after=3)
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], stripe, fold_after=3)
         table.create_if_absent(lambda: self.rows(table, (1, 5), (11, 5), (21, 5)))
         return table
 
@@ -180,6 +180,18 @@ class TestKeyedTable:
         assert Path(table.current_folder()).name.startswith("00000003-full")
         assert [number for number, _ in table.revisions_after(1)] == [2, 3]
 
+    def test_small_revisions_of_a_large_table_are_folded_without_rewriting_it(self, table):
+        table.replace(table.spark.range(50_000).selectExpr("id * 40960 AS id", "id AS version"))
+        large = table.current_folder()
+        table.revise(difference(self.rows(table, (0, 0)), self.rows(table)))
+        for version in range(1, 6):
+            table.revise(newer_versions(table, self.rows(table, (1, version))))
+
+        assert_rows(table.read().where("id < 50000"), [(1, 5), (40960, 1)])
+        assert table.current_folder() == large
+        assert len({Path(file).parent.name for file in table.read().inputFiles()}) == 3
+        assert len(list(table.revisions_after(1))) == 6
+
     def test_null_is_a_key_like_any_other(self, spark, tmp_path):
         schema = "day INT NOT NULL, name STRING, total BIGINT"
         table = KeyedTable(spark, str(tmp_path), schema, ["day", "name"])

@@ -32,7 +32,7 @@ class KeyedTable(VersionedTable):
 
     After `fold_after` revisions they are folded into one digest or, once they have grown to half
     its size, into a new full commit. So a large table is rewritten only after as large a change.
-    With a `stripe`, full commits are partitioned by it, and lookups open only those they need.
+    A large full commit is partitioned by `stripe`, and lookups open only the stripes they need.
     """
 
     def __init__(
@@ -42,19 +42,24 @@ class KeyedTable(VersionedTable):
         schema: StructType | str,
         key: Sequence[str],
         stripe: Column | None = None,
+        min_stripe_rows: int = 100_000,
         fold_after: int = 100,
     ):
         super().__init__(spark, location, schema)
         self.key = list(key)
         self._stripe = stripe
+        self._min_stripe_rows = min_stripe_rows
         self._fold_after = fold_after
 
     def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
-        if self._stripe is None:
+        striped = None
+        if self._stripe is not None:
+            labelled = self._typed(rows).withColumn(_STRIPE, self._stripe)
+            striped = clustered_by(labelled, _STRIPE, self._min_stripe_rows)
+        if striped is None:
             super().replace(rows, number, **options)
-            return
-        striped = self._typed(rows).withColumn(_STRIPE, self._stripe)
-        self._commit(clustered_by(striped, _STRIPE), Kind.FULL, number, [_STRIPE], **options)
+        else:
+            self._commit(striped, Kind.FULL, number, [_STRIPE], **options)
 
     def revise(self, signed: DataFrame, number: int | None = None) -> None:
         """Store a revision. A key with no row of sign 1 in it is removed."""
@@ -118,7 +123,7 @@ class KeyedTable(VersionedTable):
         """The rows of a full commit that share a stripe with a row of `wanted`, and the others."""
         folders = files.list_names(self.spark, full.location) if self._stripe is not None else []
         is_near = F.lit(True)
-        if sum(name.startswith(f"{_STRIPE}=") for name in folders) > 1:
+        if any(name.startswith(f"{_STRIPE}=") for name in folders):
             is_near = F.col(_STRIPE).isin(wanted.agg(F.collect_set(self._stripe)).first()[0])
         rows, names = self._load(full, self.schema), self.schema.names
         return rows.where(is_near).select(*names), rows.where(~is_near).select(*names)

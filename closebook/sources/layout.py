@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 MAX_FILES_PER_TASK = 4
 
 
-def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+def clustered_by(rows: DataFrame, column: str, min_rows: int) -> DataFrame | None:
     """The rows, arranged so that writing them partitioned by `column` gives few, large files.
 
-    A table that was written in time order usually is arranged so already. Finding that out reads
+    None if partitioning would not pay: for a single value, or fewer than `min_rows` per value.
+    A table that was written in time order usually is arranged well already. Finding that out reads
     the one column, which is far cheaper than shuffling them all.
     """
-    pieces = rows.select(F.spark_partition_id().alias("task"), column).distinct()
-    files_per_task = pieces.groupBy("task").count().agg(F.avg("count")).first()[0] or 0
-    return rows if files_per_task <= MAX_FILES_PER_TASK else rows.hint("rebalance", column)
+    pieces = rows.select(F.spark_partition_id().alias("task"), column).groupBy("task", column)
+    total, values, files, tasks = (
+        pieces.count()
+        .agg(F.sum("count"), F.count_distinct(column), F.count("*"), F.count_distinct("task"))
+        .first()
+    )
+    if values < 2 or total < values * min_rows:
+        return None
+    return rows if files <= tasks * MAX_FILES_PER_TASK else rows.hint("rebalance", column)

@@ -55,8 +55,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_rows_are_shuffled_for_a_partitioned_write_only_if_they_are_scattered(spark):
     rows = spark.range(0, 800, numPartitions=8).selectExpr("id div 50 AS run", "id % 16 AS dealt")
-    assert "Exchange" not in physical_plan(clustered_by(rows, "run"))
-    assert "Exchange" in physical_plan(clustered_by(rows, "dealt"))
+    assert "Exchange" not in physical_plan(clustered_by(rows, "run", min_rows=50))
+    assert "Exchange" in physical_plan(clustered_by(rows, "dealt", min_rows=50))
+    assert clustered_by(rows, "run", min_rows=51) is None
 
 
 class TestHistory:
@@ -148,8 +149,8 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:
-        stripe = stripes_of("id", 10)
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], stripe, fold_after=3)
+        options = {"stripe": stripes_of("id", 10), "min_stripe_rows": 1, "fold_after": 3}
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], **options)
         table.create_if_absent(lambda: self.rows(table, (1, 5), (11, 5), (21, 5)))
         return table
 

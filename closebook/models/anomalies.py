@@ -10,7 +10,7 @@ from closebook.plans.enrich import join_live_rates, join_real_accounts
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
 
-# The amounts that are judged, and the kinds of cash flow that make up each.
+# The amounts that are scored, and the kinds of cash flow that make up each.
 AMOUNTS = {
     "deposits_eur": ("deposit",),
     "withdrawals_eur": ("withdrawal",),

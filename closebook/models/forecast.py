@@ -33,11 +33,10 @@ def symbol_activity_forecast(
     """
     start = epoch_of(first_date)
     day = slot(F.col("opening_time") - start, DAY)
-    weeks_ago = F.ceil(-day / WEEK).cast("int")
     symbols = materialize(
         Book.of(spark, source)
         .trades.where(is_trade() & F.isnotnull("symbol") & (F.col("opening_time") > 0))
-        .groupBy("symbol", day.alias("day"), weeks_ago.alias("weeks_ago"))
+        .groupBy("symbol", day.alias("day"))
         .count()
         .transform(_per_symbol)
     )
@@ -65,16 +64,16 @@ def _per_symbol(daily: DataFrame) -> DataFrame:
     def trades(when: Column) -> Column:
         return or_zero(F.sum(F.when(when, count)))
 
-    weight = F.when(day < 0, F.try_element_at(F.lit(list(WEEK_WEIGHTS)), "weeks_ago"))
+    weeks_ago = F.ceil(-day / WEEK).cast("int")
+    weight = F.when(day < 0, F.try_element_at(F.lit(list(WEEK_WEIGHTS)), weeks_ago))
+    by_weekday = [trades((day < 0) & (F.pmod(day, WEEK) == n)) for n in range(WEEK)]
     return (
         daily.groupBy("symbol")
         .agg(
             trades(day < 0).alias("past_trades"),
             (trades(day.between(-BASELINE_DAYS, -1)) / BASELINE_DAYS).alias("baseline_trades"),
             (or_zero(F.sum(weight * count)) / sum(WEEK_WEIGHTS)).alias("weekly_level"),
-            F.array(*(trades((day < 0) & (F.pmod(day, WEEK) == n)) for n in range(WEEK))).alias(
-                "by_weekday"
-            ),
+            F.array(*by_weekday).alias("by_weekday"),
             F.array(*(trades(day == n) for n in range(HORIZON_DAYS))).alias("actuals"),
         )
         .where("past_trades > 0")

@@ -31,7 +31,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `place`.
 
-    Spark recognises this shape and cuts every group down before the shuffle as well.
+    For a `count` of up to 1000, Spark also cuts every group down before the shuffle.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= count)

@@ -2,7 +2,7 @@ WITH changes AS (
     SELECT ticket, version, record_time, arrived_at, is_deleted, count(*) AS copies
     FROM trade_changes
     GROUP BY ALL
-), judged AS (
+), compared AS (
     SELECT c.*,
            bool_or(o.version > c.version AND o.arrived_at < c.arrived_at) AS is_overtaken,
            bool_or(o.version < c.version) AND NOT bool_or(o.version = c.version - 1) AS follows_gap
@@ -17,5 +17,5 @@ SELECT make_timestamp(record_time * 1000000)::DATE AS record_date,
        count(*) FILTER (epoch_us(arrived_at) > (record_time + 300) * 1000000) AS late_changes,
        count(*) FILTER (is_overtaken) AS overtaken_changes,
        count(*) FILTER (follows_gap) AS changes_after_gap
-FROM judged
+FROM compared
 GROUP BY ALL

@@ -22,7 +22,7 @@ _SCHEMA = (
 
 
 class LossAlerts(StreamJob):
-    """Keeps every valuation, and judges a ticket anew whenever one of its valuations arrives.
+    """Keeps every valuation, and rechecks a ticket whenever one of its valuations arrives.
 
     The revisions of `alerts` are the notifications: sign 1 raises an alert and -1 withdraws one.
     """

@@ -14,7 +14,7 @@ from closebook.streaming.feed import Feed, StreamJob
 
 
 class QuickWithdrawals(StreamJob):
-    """Keeps all transfers by day, and judges anew the account's days that a new one can affect."""
+    """Keeps all transfers by day, and rechecks the account's days that a new one can affect."""
 
     def __init__(self, book: Book, store: str | None = None):
         super().__init__(book, store, "stream_quick_withdrawals")

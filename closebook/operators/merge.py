@@ -1,5 +1,7 @@
 """Working out the revision that new rows make to a keyed table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,23 @@ def highest_versions(rows: DataFrame, *key: str) -> DataFrame:
 
 def unseen_rows(table: KeyedTable, arrived: DataFrame) -> DataFrame:
     """The revision that puts in one row for each key that is not stored yet."""
-    distinct = arrived.select(*table.schema.names).dropDuplicates(table.key)
+    distinct = arrived.dropDuplicates(table.key)
     seen = table.lookup(distinct.select(*table.key))
     return distinct.join(seen, table.key, "left_anti").withColumn(SIGN, F.lit(1))
 
 
-def newer_versions(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+def newer_versions(
+    table: KeyedTable,
+    arrived: DataFrame,
+    to_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The revision that puts in each key's highest `version`, if it is above the stored one.
 
     Repeated, outdated and reordered rows revise nothing, so applying them again is harmless.
+    `to_stored` turns the highest versions, one for one, into rows of the table.
     """
     row = F.struct(*table.schema.names)
-    new = highest_versions(arrived, *table.key).select(*table.key, row.alias("new"))
+    new = to_stored(highest_versions(arrived, *table.key)).select(*table.key, row.alias("new"))
     old = table.lookup(arrived.select(*table.key).distinct()).select(*table.key, row.alias("old"))
     pairs = new.join(old, table.key, "left").where("old IS NULL OR new.version > old.version")
     return _exchange(pairs, F.col("old"), F.col("new"))

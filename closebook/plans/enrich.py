@@ -28,10 +28,14 @@ def join_real_accounts(totals: DataFrame, book: Book) -> DataFrame:
 
 
 def join_real_accounts_by_row(
-    rows: DataFrame, book: Book, identity: Sequence[Column | str] = ("ticket",)
+    rows: DataFrame,
+    book: Book,
+    identity: Sequence[str] = ("ticket",),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the rows of real accounts and add their segment. Hot logins are salted by `identity`."""
-    return _with_segment(skew_join(rows, _non_test_users(book), ["login"], identity), book)
+    owned = skew_join(rows, _non_test_users(book), ["login"], identity, sample_from=sample_from)
+    return _with_segment(owned, book)
 
 
 def join_any_account(totals: DataFrame, book: Book) -> DataFrame:

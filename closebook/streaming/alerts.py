@@ -11,7 +11,7 @@ from closebook.operators.scan import Frame, max_of, scan
 from closebook.plans.enrich import join_live_rates, join_real_accounts_by_row
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import KeyedTable, stripes_of
-from closebook.streaming.feed import Feed, StreamJob, delivery_identity
+from closebook.streaming.feed import Feed, StreamJob
 
 LOSS_LIMIT_EUR = -100
 
@@ -41,14 +41,14 @@ class LossAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        owned = join_real_accounts_by_row(batch, self.book, delivery_identity())
-        valued = (
+        unseen = unseen_rows(self.valuations, batch)
+        owned = join_real_accounts_by_row(unseen, self.book, self.valuations.key, sample_from=batch)
+        self.valuations.revise(
             join_live_rates(owned, self.book)
+            .dropna(subset=["net", "fx_to_eur"])
             .withColumn("pnl_eur", to_eur("net"))
-            .where(F.isnotnull("pnl_eur"))
-            .withColumn("pnl_eur", cents("pnl_eur").cast("double"))
+            .withColumn("pnl_eur", cents("pnl_eur"))
         )
-        self.valuations.revise(unseen_rows(self.valuations, valued))
         for number, arrived in self.valuations.revisions_after(self.alerts.version):
             tickets = arrived.select("ticket").distinct()
             valuations = self.valuations.lookup(tickets).persist()

@@ -16,7 +16,7 @@ from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
 from closebook.sources.workspace import materialize
-from closebook.streaming.feed import Feed, StreamJob, delivery_identity
+from closebook.streaming.feed import Feed, StreamJob
 
 # Fine enough to count as unrounded, and a decimal, so that taking an amount back leaves no trace.
 _EUR = "DECIMAL(32,14)"
@@ -51,8 +51,22 @@ class HourlyRealisedPnl(StreamJob):
         self.tickets.create_if_absent()
         self.hours.create_if_absent()
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        is_recent = F.col("closing_time") >= epoch_of(self.since)
+        hour_start = F.timestamp_seconds(slot("closing_time", HOUR) * HOUR)
+        return feed.select(
+            "ticket",
+            "version",
+            "login",
+            F.when(~F.col("is_deleted") & is_trade() & is_recent, hour_start).alias("hour_start"),
+            "symbol",
+            net_amount().alias("net"),
+        )
+
     def apply(self, batch: DataFrame) -> None:
-        self.tickets.revise(newer_versions(self.tickets, self._contributions(batch)))
+        self.tickets.revise(
+            newer_versions(self.tickets, batch, lambda latest: self._contributions(latest, batch))
+        )
         for number, moved in self.tickets.revisions_after(self.hours.version):
             moves = (
                 moved.where(F.isnotnull("hour_start"))
@@ -64,25 +78,12 @@ class HourlyRealisedPnl(StreamJob):
             )
             self.hours.revise(added_amounts(self.hours, moves).where("trade_count > 0"), number)
 
-    def _contributions(self, changes: DataFrame) -> DataFrame:
-        """Every change with its hour and amount, both null if it counts nowhere."""
-        counts = (
-            F.col("is_real")
-            & ~F.col("is_deleted")
-            & is_trade()
-            & (F.col("closing_time") >= epoch_of(self.since))
-        )
-        hour_start = F.timestamp_seconds(slot("closing_time", HOUR) * HOUR)
+    def _contributions(self, latest: DataFrame, batch: DataFrame) -> DataFrame:
+        """Each ticket's hour and amount in EUR, both null if it counts nowhere."""
         return (
-            skew_join(changes, self.rates, ["login"], delivery_identity(), how="left")
-            .withColumn("net", F.when(counts, net_amount()))
-            .select(
-                "ticket",
-                "version",
-                F.when(counts, hour_start).alias("hour_start"),
-                "symbol",
-                to_eur("net").cast(_EUR).alias("pnl_eur"),
-            )
+            skew_join(latest, self.rates, ["login"], ["ticket"], "left", sample_from=batch)
+            .withColumn("hour_start", F.when(F.col("is_real"), F.col("hour_start")))
+            .withColumn("pnl_eur", F.when(F.isnotnull("hour_start"), to_eur("net")).cast(_EUR))
         )
 
     def result(self) -> DataFrame:

@@ -1,14 +1,13 @@
 """Realised trading P&L over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import DAY, second_from, slot, trading_clock, utc_month
+from closebook.functions.clock import DAY, second_from, slot, trading_clock, utc_date, utc_month
 from closebook.functions.ledger import is_closed, is_trade, lacks_amount
-from closebook.functions.money import or_zero, to_eur
+from closebook.functions.money import MONEY, or_zero, to_eur
 from closebook.functions.quotes import is_usable_quote, quote
-from closebook.operators.asof import asof_join
-from closebook.operators.rows import fill_range
+from closebook.operators.rows import fill_range, stack
 from closebook.plans.enrich import (
     join_live_rates,
     net_per_currency,
@@ -17,7 +16,6 @@ from closebook.plans.enrich import (
 )
 from closebook.rules import SEGMENT, TRADING_DAY_START
 from closebook.sources.book import Book, Source
-from closebook.sources.workspace import materialize
 
 STEP_SECONDS = 15 * 60
 STEPS_PER_DAY = DAY // STEP_SECONDS
@@ -80,18 +78,27 @@ def realised_pnl_at_closing_rates(spark: SparkSession, source: Source) -> DataFr
 
     The difference is how far today's rates distort the past. Trades closed before their currency's
     first quote are unpriced and in neither figure.
+
+    Trades and quotes are reduced to seconds and matched within each day. What closed before the
+    day's first quote is then priced in one sum, at the last quote of an earlier day.
     """
     book = Book.of(spark, source)
-    closed = book.trades.where(is_trade() & is_closed() & ~lacks_amount())
-    per_second = materialize(net_per_currency(closed, book, "closing_time"))
-    rates = materialize(_rates_by_second(book))
-    priced = asof_join(per_second, rates, ["currency"], "closing_time")
-    has_rate = F.isnotnull("latest")
-    monthly = priced.groupBy(utc_month("closing_time").alias("closing_month"), "currency").agg(
-        F.sum("trade_count").alias("trade_count"),
-        or_zero(F.sum(F.when(~has_rate, F.col("trade_count")))).alias("unpriced_count"),
-        F.sum(to_eur("net", "latest.fx_to_eur")).alias("pnl_at_closing"),
-        F.sum(F.when(has_rate, F.col("net"))).alias("priced_net"),
+    days = Window.partitionBy("currency").orderBy("day")
+    opening_rate = F.last("last_rate", ignorenulls=True).over(
+        days.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    has_opening_rate = F.isnotnull("opening_rate")
+    monthly = (
+        _priced_within_days(book)
+        .withColumn("opening_rate", opening_rate)
+        .groupBy(F.trunc("day", "month").alias("closing_month"), "currency")
+        .agg(
+            F.sum("trade_count").alias("trade_count"),
+            or_zero(F.sum(F.when(~has_opening_rate, F.col("early_count")))).alias("unpriced_count"),
+            _sum_of_both("later_eur", to_eur("early_net", "opening_rate")).alias("pnl_at_closing"),
+            _sum_of_both("later_net", F.when(has_opening_rate, F.col("early_net"))).alias("net"),
+        )
+        .where("trade_count > 0")
     )
     return join_live_rates(monthly, book).select(
         "closing_month",
@@ -99,7 +106,34 @@ def realised_pnl_at_closing_rates(spark: SparkSession, source: Source) -> DataFr
         "trade_count",
         "unpriced_count",
         "pnl_at_closing",
-        to_eur("priced_net").alias("pnl_at_live"),
+        to_eur("net").alias("pnl_at_live"),
+    )
+
+
+def _sum_of_both(first: str, second: Column) -> Column:
+    return F.sum(F.coalesce(F.col(first) + second, first, second))
+
+
+def _priced_within_days(book: Book) -> DataFrame:
+    """Per currency and day: its last rate, and its trades before and from its first quote."""
+    closed = book.trades.where(is_trade() & is_closed() & ~lacks_amount())
+    seconds = stack([net_per_currency(closed, book, "closing_time"), _rates_by_second(book)])
+    # A quote has no trade count, so it sorts ahead of the trades of its second.
+    in_order = Window.partitionBy("day", "currency").orderBy("closing_time", "trade_count")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_early = F.isnull("rate")
+    return (
+        seconds.withColumn("day", utc_date("closing_time"))
+        .withColumn("rate", F.last("fx_to_eur", ignorenulls=True).over(so_far))
+        .groupBy("day", "currency")
+        .agg(
+            F.max_by("rate", "closing_time").alias("last_rate"),
+            F.sum("trade_count").alias("trade_count"),
+            F.sum(F.when(is_early, F.col("trade_count"))).alias("early_count"),
+            F.sum(F.when(is_early, F.col("net"))).cast(MONEY).alias("early_net"),
+            F.sum(F.when(~is_early, F.col("net"))).cast(MONEY).alias("later_net"),
+            F.sum(to_eur("net", "rate")).alias("later_eur"),
+        )
     )
 
 

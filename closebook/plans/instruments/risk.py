@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from closebook.functions.clock import DAY, slot, trading_clock
 from closebook.functions.ledger import is_closed, is_open, is_trade
 from closebook.functions.money import or_zero
-from closebook.operators.scan import scan, sum_of
 from closebook.plans.enrich import results_per_account, results_per_currency
 from closebook.rules import BUY, SELL
 from closebook.sources.book import Book, Source
-from closebook.sources.workspace import materialize
 
 # At 95% confidence, one day in this many is a bad day.
 DAYS_PER_BAD_DAY = 20
 
+_LEVELS = ("trades", "volume")
+
 
 def symbol_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Clients' open volume and floating P&L per symbol, and who holds the largest net position."""
@@ -72,7 +72,9 @@ def symbol_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
 def peak_open_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The most trades and the most volume ever open at once in each symbol, and when first.
 
-    A trade is open from its opening second up to, but not in, its closing second.
+    A trade is open from its opening second up to, but not in, its closing second. Peaks are found
+    within each day and then lifted by what was open when the day began, so no window holds more
+    than the seconds of a day or the days of the ledger.
     """
     trades = Book.of(spark, source).trades.where(
         is_trade()
@@ -80,23 +82,55 @@ def peak_open_positions(spark: SparkSession, source: Source) -> DataFrame:
         & (F.col("opening_time") > 0)
         & (is_open() | (F.col("closing_time") > F.col("opening_time")))
     )
-    steps = materialize(
+    earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = _daily_peaks(trades).withColumns(
+        {f"opening_{level}": or_zero(F.sum(level).over(earlier)) for level in _LEVELS}
+    )
+    # Seconds in which nothing is open do not count. They are the day's lowest, if that is zero.
+    is_never_flat = F.col("opening_trades") + F.col("fewest") > 0
+
+    def peak(level: str) -> list[Column]:
+        of_day = F.when(is_never_flat, F.col(f"peak_{level}")).otherwise(F.col(f"busy_{level}"))
+        best = _first_highest(F.col(f"opening_{level}") + of_day["level"], of_day["time"])
+        return [best["level"].alias(f"peak_{level}"), best["time"].alias(f"peak_{level}_time")]
+
+    return days.groupBy("symbol").agg(*peak("trades"), *peak("volume"))
+
+
+def _daily_peaks(trades: DataFrame) -> DataFrame:
+    """Per symbol and day, counting from its start: each level's net change and first peak.
+
+    The `busy_` peak leaves out the seconds with the day's fewest open trades.
+    """
+    steps = (
         trades.selectExpr(
             "symbol", "volume", "stack(2, opening_time, 1L, closing_time, -1L) AS (time, step)"
         )
         .where("time > 0")
         .groupBy("symbol", "time")
         .agg(F.sum("step").alias("trades"), F.expr("sum(step * nvl(volume, 0)) AS volume"))
+        .withColumn("day", slot("time", DAY))
     )
-    levels = scan(
-        steps, ["symbol"], ["time"], trades=sum_of(F.col("trades")), volume=sum_of(F.col("volume"))
-    )
+    day = Window.partitionBy("day", "symbol").orderBy("time")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    levels = steps.withColumns({f"open_{level}": F.sum(level).over(so_far) for level in _LEVELS})
 
-    def peak(level: str) -> list[Column]:
-        first_highest = F.min(F.struct((-F.col(level)).alias("depth"), "time"))
+    def summaries(level: str) -> list[Column]:
+        held, time = F.col(f"open_{level}"), F.col("time")
         return [
-            (-first_highest["depth"]).alias(f"peak_{level}"),
-            first_highest["time"].alias(f"peak_{level}_time"),
+            F.sum(level).alias(level),
+            _first_highest(held, time).alias(f"peak_{level}"),
+            _first_highest(F.when(F.col("is_busy"), held), time).alias(f"busy_{level}"),
         ]
 
-    return levels.where("trades > 0").groupBy("symbol").agg(*peak("trades"), *peak("volume"))
+    return (
+        levels.withColumn("is_busy", F.col("open_trades") > F.min("open_trades").over(whole))
+        .groupBy("day", "symbol")
+        .agg(F.min("open_trades").alias("fewest"), *summaries("trades"), *summaries("volume"))
+    )
+
+
+def _first_highest(level: Column, time: Column) -> Column:
+    """The aggregate (`level`, `time`) of the earliest row with the highest non-null level."""
+    return F.max(F.struct(level.alias("level"), (-time).alias("earliness"), time.alias("time")))

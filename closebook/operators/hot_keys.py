@@ -71,10 +71,12 @@ def find_hot_keys(
     """The keys that would fill half a shuffle partition or more, or None if there are none.
 
     It costs a count and a sampling pass over the named columns. The sample's size follows the
-    number of shuffle partitions, never the number of rows.
+    number of shuffle partitions, never the number of rows. Without `keys` the whole table is one
+    key, which is cut at any size.
     """
     conf = rows.sparkSession.conf
-    min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    configured = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_slice_rows = configured if keys else 1
     total = rows.count()
     if total < min_slice_rows * SLICES_OF_HOT_KEY:
         return None

@@ -85,6 +85,10 @@ def test_a_hot_key_is_cut_into_small_consecutive_slices(spark):
     assert all(earlier[2] < later[1] for earlier, later in itertools.pairwise(spans))
 
 
+def test_a_table_without_keys_is_cut_even_when_small(spark):
+    assert len(find_hot_keys(spark.range(500), [], ["id"]).cuts) > 8
+
+
 def test_evenly_spread_keys_are_not_hot(strained):
     assert find_hot_keys(strained.range(5000), ["id"]) is None
 

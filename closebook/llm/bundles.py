@@ -21,6 +21,7 @@ from closebook.llm.corpus import doc_id, store_and_measure, whole_text
 from closebook.llm.texts import Texts, chunks, record_batch
 
 PARCELS = "target LONG, sender LONG, contents BINARY"
+BUNDLE_BYTES = 4 * 2**20
 SHARD_RECORDS = 2**21
 
 

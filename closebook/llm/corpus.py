@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from closebook.sources.workspace import materialize, materialize_and_measure
 
 # Intermediate tables can be as large as the corpus. They are compressed well, and the shuffle files
-# behind one are released as soon as it is written.
+# behind one are released as soon as it is written. Python tasks get their texts in small batches.
 _STORE_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

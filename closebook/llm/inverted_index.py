@@ -24,7 +24,7 @@ from closebook.llm.phrases import Phrases, terms_of
 from closebook.llm.texts import Texts, chunks, record_batch
 from closebook.operators.rows import stack
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 QUERY_BLOCK_BYTES = 4 * 2**20
 
 # A segment has a row for each term, with its `positions` among the segment's words, and one row

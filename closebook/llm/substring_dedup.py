@@ -33,6 +33,7 @@ from closebook.llm.arrays import (
     window_hashes,
 )
 from closebook.llm.bundles import (
+    BUNDLE_BYTES,
     PARCELS,
     Bundle,
     Bundles,
@@ -43,7 +44,7 @@ from closebook.llm.bundles import (
 )
 from closebook.llm.corpus import salted_join, store
 from closebook.llm.minimizers import anchored_runs, is_named, repeated_anchors
-from closebook.llm.texts import CHUNK_BYTES, Texts, record_batch
+from closebook.llm.texts import Texts, record_batch
 
 # One row per path and document. `starts` count the bundle's words, as does the document's `origin`.
 _PATHS = (
@@ -57,7 +58,7 @@ _BYTES_PER_WORD = 4
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, bundle_bytes: int = CHUNK_BYTES
+    docs: DataFrame, window: int = 13, bundle_bytes: int = BUNDLE_BYTES
 ) -> DataFrame:
     """Drop each word in a run of `window` words that a document with a smaller id has too.
 
@@ -74,7 +75,7 @@ def remove_repeated_passages(
 
 
 def find_repeated_passages(
-    docs: DataFrame, window: int = 13, bundle_bytes: int = CHUNK_BYTES
+    docs: DataFrame, window: int = 13, bundle_bytes: int = BUNDLE_BYTES
 ) -> DataFrame:
     """The spans that `remove_repeated_passages` drops, one row for each pass over a path.
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import GOLDEN, covered, has_equal_neighbour, merge_intervals, starts_run
 from closebook.llm.bundles import (
+    BUNDLE_BYTES,
     PARCELS,
     Bundle,
     Bundles,
@@ -39,7 +40,7 @@ from closebook.llm.bundles import (
 from closebook.llm.corpus import store, store_and_measure
 from closebook.llm.minimizers import anchored_runs, is_named, repeated_anchors
 from closebook.llm.string_sort import sort_with_prefixes
-from closebook.llm.texts import CHUNK_BYTES, Texts, record_batch
+from closebook.llm.texts import Texts, record_batch
 
 # The windows of a suffix start from `min_lead` to `max_lead` bytes before its `anchor`. Its
 # `context` is their bytes, padded with zeros so that the anchor is always in the same column. In
@@ -69,7 +70,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 200,
     bucket_suffixes: int = 100_000,
-    bundle_bytes: int = CHUNK_BYTES,
+    bundle_bytes: int = BUNDLE_BYTES,
 ) -> DataFrame:
     """Cut out each byte that lies in a string of `length` bytes which also starts anywhere else.
 

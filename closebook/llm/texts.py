@@ -14,7 +14,7 @@ from closebook.llm.arrays import bounded_slices, offsets_of, ranges
 from closebook.llm.corpus import doc_id, whole_text
 
 # A task works on this much text at a time, or on one document if that is longer.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 
 class Texts:
@@ -117,6 +117,8 @@ def chunks(
     for batch in batches:
         for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part], Texts.of(batch["text"][part])
+            # Workers outlive their tasks, and Arrow would keep the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from closebook.catalog import REPORTS
 from closebook.jobs.histories import with_stored_histories
@@ -38,10 +38,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--interval", help='keep polling the feed, such as "1 minute"')
     elif parameter.name == "as_of":
-        today = datetime.now(UTC).date()
-        command.add_argument(flag, type=date.fromisoformat, default=today, help="default: today")
-    elif parameter.annotation is date:
-        command.add_argument(flag, type=date.fromisoformat, required=True)
+        command.add_argument(flag, type=date.fromisoformat, help="default: today")
+    elif parameter.annotation == date | None:
+        command.add_argument(flag, type=date.fromisoformat, help="default: counted from today")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:

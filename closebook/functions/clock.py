@@ -1,5 +1,6 @@
 """Dates from epoch seconds, by arithmetic, so that the session's time zone plays no part."""
 
+import os
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
@@ -12,6 +13,16 @@ from closebook.rules import TRADING_DAY_START
 HOUR = 3600
 DAY = 24 * HOUR
 
+# A scheduler that reruns a past day may name that day, as YYYY-MM-DD, in this environment variable.
+TODAY_VARIABLE = "CLOSEBOOK_TODAY"
+
+
+def today(zone: str = "UTC") -> date:
+    """The date that reports are run for when the caller names none: the current one in `zone`."""
+    if fixed := os.environ.get(TODAY_VARIABLE):
+        return date.fromisoformat(fixed)
+    return datetime.now(ZoneInfo(zone)).date()
+
 
 def epoch_of(day: date, seconds: int = 0, zone: str = "UTC") -> int:
     """The epoch second at which clocks in `zone` show `seconds` past midnight on `day`.

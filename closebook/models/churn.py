@@ -1,13 +1,13 @@
 """Which active accounts will stop trading."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import DAY, epoch_of, slot
+from closebook.functions.clock import DAY, epoch_of, slot, today
 from closebook.functions.ledger import is_trade
-from closebook.models.classifier import DEFAULT_CUTOFF, HORIZON_DAYS, fit_probability, vantages
+from closebook.models.classifier import HORIZON_DAYS, fit_probability, vantages
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
 
@@ -15,13 +15,14 @@ FEATURES = ("idle_days", "tenure_days", "trades_14d", "trades_60d", "days_14d",
 
 
 def account_churn_model(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, cutoff: date | None = None
 ) -> DataFrame:
     """Score the accounts that traded in the 60 days before `cutoff` on not trading in the next 60.
 
     The model learns the same question from earlier dates, whose answers were known by the cutoff.
     `churned` is what then happened, and plays no part in the score.
     """
+    cutoff = cutoff or today() - timedelta(days=HORIZON_DAYS)
     accounts = materialize(_activity(Book.of(spark, source).trades, cutoff))
     score = fit_probability(accounts.where("vantage < 0"), FEATURES, "churned")
     return accounts.where("vantage = 0").select("login", "churned", score.alias("churn_score"))

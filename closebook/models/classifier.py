@@ -1,18 +1,13 @@
 """Learning from the past what an account will do in the 60 days after a cutoff."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.rules import DEFAULT_REPORT_DATE
-
 HORIZON_DAYS = 60
-# The latest cutoff whose outcomes are all known on the report date.
-DEFAULT_CUTOFF = DEFAULT_REPORT_DATE - timedelta(days=HORIZON_DAYS)
 # Days from the cutoff at which training examples are taken. Their horizons all end by the cutoff.
 TRAINING_VANTAGES = (-60, -90, -120)
 

@@ -5,10 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import DAY, epoch_of, slot
+from closebook.functions.clock import DAY, epoch_of, slot, today
 from closebook.functions.ledger import is_trade
 from closebook.functions.money import or_zero
-from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
 
@@ -24,13 +23,14 @@ MARKET_RHYTHM_TRADES = 200
 def symbol_activity_forecast(
     spark: SparkSession,
     source: Source,
-    first_date: date = DEFAULT_REPORT_DATE - timedelta(days=HORIZON_DAYS),
+    first_date: date | None = None,
 ) -> DataFrame:
     """Each symbol's trades on the 14 days from `first_date`: forecast, plain average and actual.
 
     The forecast is the symbol's recent trades per week, times the weekday's share of a week. It
     uses nothing from `first_date` on.
     """
+    first_date = first_date or today() - timedelta(days=HORIZON_DAYS)
     start = epoch_of(first_date)
     day = slot(F.col("opening_time") - start, DAY)
     symbols = materialize(

@@ -1,14 +1,14 @@
 """Which clients will go on to win against the broker."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import DAY, epoch_of, slot
+from closebook.functions.clock import DAY, epoch_of, slot, today
 from closebook.functions.ledger import is_closed, is_trade, lacks_amount, net_amount
 from closebook.functions.money import exact_sum, or_zero
-from closebook.models.classifier import DEFAULT_CUTOFF, HORIZON_DAYS, fit_probability, vantages
+from closebook.models.classifier import HORIZON_DAYS, fit_probability, vantages
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
 
@@ -22,13 +22,14 @@ FEATURES = ("win_edge", "money_edge", "pace", "win_edge_at_pace")
 
 
 def winning_client_model(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, cutoff: date | None = None
 ) -> DataFrame:
     """Score the accounts with 10 trades closed before `cutoff` on making money in the next 60 days.
 
     The model learns the same question from earlier dates, whose answers were known by the cutoff.
     `won` is what then happened, null without trades, and plays no part in the score.
     """
+    cutoff = cutoff or today() - timedelta(days=HORIZON_DAYS)
     accounts = materialize(_records(Book.of(spark, source).trades, cutoff))
     score = fit_probability(accounts.where("vantage < 0 AND won IS NOT NULL"), FEATURES, "won")
     return accounts.where("vantage = 0").select(

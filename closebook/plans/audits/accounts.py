@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.clock import today
 from closebook.functions.money import is_material, or_zero
 from closebook.operators.rows import labelled
 from closebook.plans.enrich import join_live_rates, real_accounts
 from closebook.plans.pnl.periods import baselines
 from closebook.plans.pnl.statement import standings
-from closebook.rules import DEFAULT_REPORT_DATE, PERIOD_DAYS
+from closebook.rules import PERIOD_DAYS
 from closebook.sources.book import Book, Source
 
 
@@ -44,10 +45,9 @@ def account_mapping_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def period_dropouts(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def period_dropouts(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Accounts left out of a period because they have a current or a past figure, but not both."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
     accounts = standings(book).join(baselines(book, as_of), "login", "full")
     is_live = is_material("pnl").eqNullSafe(True)

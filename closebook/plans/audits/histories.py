@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.clock import today
 from closebook.functions.money import as_doubles, exact_sum, or_zero
 from closebook.operators.rows import stack
-from closebook.rules import DEFAULT_REPORT_DATE, SEGMENT
+from closebook.rules import SEGMENT
 from closebook.sources.book import Book, Source
 from closebook.sources.history import DATE
 
@@ -46,9 +47,10 @@ def repeated_key_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def history_calendar_check(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Each history's nights up to last night, showing where a job did not run or ran twice."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
 
     def stored_nights(name: str) -> DataFrame:

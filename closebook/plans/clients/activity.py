@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import utc_date, utc_month
+from closebook.functions.clock import today, utc_date, utc_month
 from closebook.functions.ledger import (
     booked_amount,
     counts_in_equity,
@@ -21,7 +21,7 @@ from closebook.functions.money import as_doubles, exact_sum, nearest, or_zero, t
 from closebook.operators.rows import fill_range
 from closebook.operators.scan import Frame, row_count, scan, sum_of
 from closebook.plans.enrich import join_live_rates, join_real_accounts
-from closebook.rules import DEFAULT_REPORT_DATE, DORMANCY_DAYS, MATERIALITY
+from closebook.rules import DORMANCY_DAYS, MATERIALITY
 from closebook.sources.book import Book, Source
 
 # Accounts with 0.5% of a month's rows must be found and those below 0.4% left out. The sketch is
@@ -89,10 +89,11 @@ def _median_hold(closed: DataFrame) -> DataFrame:
 def dormant_accounts(
     spark: SparkSession,
     source: Source,
-    as_of: date = DEFAULT_REPORT_DATE,
+    as_of: date | None = None,
     dormancy_days: int = DORMANCY_DAYS,
 ) -> DataFrame:
     """Funded real accounts with no open trade and none closed lately: due an inactivity fee."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
     closing_time = F.when(is_closed(), F.col("closing_time"))
     idle_since = as_of - timedelta(days=dormancy_days)
@@ -114,10 +115,9 @@ def dormant_accounts(
     )
 
 
-def deposit_cohorts(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def deposit_cohorts(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Active accounts and realised P&L in EUR, by month of first deposit and months since."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
     is_deposit = is_transfer() & (F.col("profit") > 0)
     account_months = (

@@ -5,19 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import epoch_of
+from closebook.functions.clock import epoch_of, today
 from closebook.functions.ledger import counts_in_equity, is_trade
 from closebook.functions.money import cents, or_zero
 from closebook.operators.rows import labelled, top_per_group
 from closebook.plans.enrich import only_listed, results_per_account
-from closebook.rules import DEFAULT_REPORT_DATE, PERIOD_DAYS, TRADING_DAY_START
+from closebook.rules import PERIOD_DAYS, TRADING_DAY_START
 from closebook.sources.book import Book, Source
 
 
-def symbol_period_pnl(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def symbol_period_pnl(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Clients' realised P&L in EUR per listed symbol over the last 1, 7, 15 and 30 trading days."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
     starts = {
         period: epoch_of(as_of - timedelta(days=days - 1), TRADING_DAY_START)

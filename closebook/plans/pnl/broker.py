@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import epoch_of
+from closebook.functions.clock import epoch_of, today
 from closebook.functions.ledger import booked_amount, is_cash, is_live_adjustment, is_open, is_trade
 from closebook.functions.money import exact_sum, or_zero, to_eur
 from closebook.operators.rows import stack
 from closebook.plans.enrich import join_live_rates, join_real_accounts
-from closebook.rules import DEFAULT_REPORT_DATE, SEGMENT, TRADING_DAY_START
+from closebook.rules import SEGMENT, TRADING_DAY_START
 from closebook.sources.book import Book, Source
 
 CLOSED_TODAY = "closed_today_pnl"
@@ -107,7 +107,7 @@ def broker_figures(
 def live_broker_pnl(
     spark: SparkSession,
     source: Source,
-    as_of: date = DEFAULT_REPORT_DATE,
+    as_of: date | None = None,
     zone: str = "UTC",
     convert_adjustments: bool = False,
 ) -> DataFrame:
@@ -116,15 +116,17 @@ def live_broker_pnl(
     By the desk's convention today's adjustments are added as booked, whatever their currency,
     unless `convert_adjustments` is set. `zone` is the time zone in which the trading day starts.
     """
+    as_of = as_of or today(zone)
     book = Book.of(spark, source)
     from_ledger = ledger_components(book.trades, book, as_of, zone)
     return broker_figures(from_ledger, book, as_of, convert_adjustments=convert_adjustments)
 
 
 def live_pnl_by_segment(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, zone: str = "UTC"
+    spark: SparkSession, source: Source, as_of: date | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """The broker's P&L so far today per segment, with the adjustments converted to EUR too."""
+    as_of = as_of or today(zone)
     book = Book.of(spark, source)
     from_ledger = ledger_components(book.trades, book, as_of, zone)
     return broker_figures(from_ledger, book, as_of, SEGMENT, convert_adjustments=True)
@@ -136,35 +138,37 @@ def _only(book: Book, as_of: date, zone: str, *names: str) -> DataFrame:
 
 
 def closed_today_pnl(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, zone: str = "UTC"
+    spark: SparkSession, source: Source, as_of: date | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """What clients realised, in EUR, on trades closed since the trading day began."""
+    as_of = as_of or today(zone)
     return _only(Book.of(spark, source), as_of, zone, CLOSED_TODAY)
 
 
 def balance_transactions_today(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, zone: str = "UTC"
+    spark: SparkSession, source: Source, as_of: date | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """The fees, interest and balance fixes booked to clients today, unconverted."""
+    as_of = as_of or today(zone)
     return _only(Book.of(spark, source), as_of, zone, ADJUSTMENTS)
 
 
 def closed_pnl_since_eod(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, zone: str = "UTC"
+    spark: SparkSession, source: Source, as_of: date | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """All that clients realised today: closed trades and adjustments together."""
+    as_of = as_of or today(zone)
     both = _only(Book.of(spark, source), as_of, zone, CLOSED_TODAY, ADJUSTMENTS)
     return both.select((F.col(CLOSED_TODAY) + F.col(ADJUSTMENTS)).alias("closed_pnl"))
 
 
 def open_pnl_eur(spark: SparkSession, source: Source) -> DataFrame:
     """The floating result of clients' open trades in EUR, 0 if there are none."""
-    return _only(Book.of(spark, source), DEFAULT_REPORT_DATE, "UTC", OPEN_NOW)
+    return _only(Book.of(spark, source), today(), "UTC", OPEN_NOW)
 
 
-def eod_open_pnl(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def eod_open_pnl(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The open P&L stored last night, in EUR at today's rates."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
     return _in_eur(_open_last_night(book, as_of), book)

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.accounts import lifetime_pnl
+from closebook.functions.clock import today
 from closebook.functions.money import as_doubles, cents, exact, is_material, zero_rate_error
 from closebook.plans.enrich import join_live_rates
 from closebook.plans.pnl.statement import standings
-from closebook.rules import DEFAULT_REPORT_DATE, LIVE_PERIOD, PERIOD_DAYS
+from closebook.rules import LIVE_PERIOD, PERIOD_DAYS
 from closebook.sources.book import Book, Source
 
 Periods = Mapping[str, int]
@@ -115,41 +116,42 @@ def _one_period(book: Book, as_of: date, period: str) -> DataFrame:
 
 def account_pnl_live(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime P&L and equity in EUR of each account that is not at break-even."""
-    return account_periods(Book.of(spark, source), DEFAULT_REPORT_DATE, periods={})
+    return account_periods(Book.of(spark, source), today(), periods={})
 
 
-def account_pnl_daily(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def account_pnl_daily(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Each account's change of P&L in EUR since last night's statement."""
+    as_of = as_of or today()
     return _one_period(Book.of(spark, source), as_of, "DAILY")
 
 
-def account_pnl_weekly(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def account_pnl_weekly(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Each account's change of P&L in EUR since the statement of 7 days ago."""
+    as_of = as_of or today()
     return _one_period(Book.of(spark, source), as_of, "WEEKLY")
 
 
 def account_pnl_biweekly(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Each account's change of P&L in EUR since the statement of 15 days ago."""
+    as_of = as_of or today()
     return _one_period(Book.of(spark, source), as_of, "BIWEEKLY")
 
 
 def account_pnl_monthly(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Each account's change of P&L in EUR since the statement of 30 days ago."""
+    as_of = as_of or today()
     return _one_period(Book.of(spark, source), as_of, "MONTHLY")
 
 
 def account_pnl_baseline(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, days: int = 1
+    spark: SparkSession, source: Source, as_of: date | None = None, days: int = 1
 ) -> DataFrame:
     """Each account's lifetime P&L as stored exactly `days` days ago, in EUR at today's rate."""
+    as_of = as_of or today()
     book = Book.of(spark, source)
     stored = baselines(book, as_of, {"THEN": days}).selectExpr("login", "baselines[0].pnl AS pnl")
     converted = _converted(stored.join(_conversions(book), "login", "left"), "pnl")

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.functions.clock import today
 from closebook.functions.money import as_doubles
 from closebook.operators.rows import stack
 from closebook.plans.pnl import snapshots
 from closebook.plans.pnl.broker import live_broker_pnl
 from closebook.plans.pnl.periods import account_periods
 from closebook.plans.pnl.statement import STATEMENT_VIEW, postings_of, statements
-from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 
 # The published views, each with the column whose sum is its control figure.
@@ -41,10 +41,9 @@ def publish_reports(book: Book, as_of: date) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def reports_by_name(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
+def reports_by_name(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Publish the main reports as SQL views and list each one's row count and control total."""
+    as_of = as_of or today()
     publish_reports(Book.of(spark, source), as_of)
     return stack(
         spark.sql(

@@ -6,25 +6,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.clock import today
 from closebook.operators.joins import skew_join
 from closebook.operators.scan import Frame, scan, sum_of
 from closebook.plans.pnl.periods import account_periods, account_pnl_daily
-from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 from closebook.sources.workspace import materialize
 
 
 def top_losing_clients(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, count: int = 10
+    spark: SparkSession, source: Source, as_of: date | None = None, count: int = 10
 ) -> DataFrame:
     """The accounts that lost most in EUR since last night's statement."""
+    as_of = as_of or today()
     return _leaders(account_pnl_daily(spark, source, as_of), -F.col("pnl_change"), count)
 
 
 def top_winning_clients(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE, count: int = 10
+    spark: SparkSession, source: Source, as_of: date | None = None, count: int = 10
 ) -> DataFrame:
     """The accounts that gained most in EUR since last night's statement."""
+    as_of = as_of or today()
     return _leaders(account_pnl_daily(spark, source, as_of), F.col("pnl_change"), count)
 
 
@@ -37,13 +39,14 @@ def _leaders(rows: DataFrame, amount: Column, count: int) -> DataFrame:
 
 
 def account_pnl_ranking(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Every account's place in each period, from biggest loser to biggest winner.
 
     Equal changes share a place, and accounts that cannot be converted share the last. Idle
     accounts all tie at zero, so places are worked out per distinct change and joined back.
     """
+    as_of = as_of or today()
     tie = ["effective_period", "sort_key"]
     rows = materialize(
         account_periods(Book.of(spark, source), as_of).select(

@@ -1,11 +1,7 @@
 """The broker's bookkeeping conventions, shared by all reports."""
 
-from datetime import date
 from decimal import Decimal
 
-# The date a report is run for when the caller names none.
-DEFAULT_REPORT_DATE = date(2024, 1, 30)
-
 # Values of the ledger's `cmd` column. Codes 2 to 5 are pending orders, which hold no money.
 BUY = 0
 SELL = 1

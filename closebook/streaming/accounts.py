@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.clock import today
 from closebook.functions.money import MONEY
 from closebook.jobs.upsert import DEALING_DETAILS, StoredLedger
 from closebook.operators.merge import added_amounts
 from closebook.plans.enrich import real_accounts
 from closebook.plans.pnl.periods import PERIOD_ROWS_SCHEMA, period_rows, with_comparisons
 from closebook.plans.pnl.statement import equity_and_pnl, postings_of
-from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN, KeyedTable
 from closebook.streaming.feed import Feed, StreamJob
@@ -63,9 +63,10 @@ class LiveAccountPnl(StreamJob):
 def stream_live_account_pnl(
     spark: SparkSession,
     source: Source,
-    as_of: date = DEFAULT_REPORT_DATE,
+    as_of: date | None = None,
     store: str | None = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Keep every account's live P&L and period changes current as ledger changes arrive."""
+    as_of = as_of or today()
     return LiveAccountPnl(Book.of(spark, source), as_of, store).run(feed)

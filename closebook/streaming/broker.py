@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.clock import today
 from closebook.functions.money import MONEY
 from closebook.jobs.upsert import DEALING_DETAILS, StoredLedger
 from closebook.plans.pnl.broker import FIGURES, LEDGER_COMPONENTS, broker_figures, ledger_components
-from closebook.rules import DEFAULT_REPORT_DATE, SEGMENT
+from closebook.rules import SEGMENT
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN
 from closebook.sources.versioned import VersionedTable
@@ -59,9 +60,10 @@ class LiveBrokerPnl(StreamJob):
 def stream_live_broker_pnl(
     spark: SparkSession,
     source: Source,
-    as_of: date = DEFAULT_REPORT_DATE,
+    as_of: date | None = None,
     store: str | None = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Keep the broker's P&L of the day current as ledger changes arrive."""
+    as_of = as_of or today()
     return LiveBrokerPnl(Book.of(spark, source), as_of, store).run(feed)

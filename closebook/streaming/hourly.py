@@ -5,14 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import HOUR, epoch_of, slot
+from closebook.functions.clock import HOUR, epoch_of, slot, today
 from closebook.functions.ledger import is_trade, net_amount
 from closebook.functions.money import as_doubles, to_eur
 from closebook.jobs.upsert import TICKETS_PER_STRIPE
 from closebook.operators.joins import skew_join
 from closebook.operators.merge import added_amounts, newer_versions
 from closebook.plans.enrich import join_live_rates, real_accounts
-from closebook.rules import DEFAULT_REPORT_DATE
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
 from closebook.sources.workspace import materialize
@@ -93,7 +92,7 @@ class HourlyRealisedPnl(StreamJob):
 def stream_hourly_realised_pnl(
     spark: SparkSession,
     source: Source,
-    since: date = DEFAULT_REPORT_DATE - timedelta(days=7),
+    since: date | None = None,
     store: str | None = None,
     feed: Feed | None = None,
 ) -> DataFrame:
@@ -101,4 +100,5 @@ def stream_hourly_realised_pnl(
 
     Hours before the feed began would be incomplete, so `since` should not be earlier.
     """
+    since = since or today() - timedelta(days=7)
     return HourlyRealisedPnl(Book.of(spark, source), since, store).run(feed)

@@ -7,11 +7,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from closebook import get_session
+from closebook.functions.clock import TODAY_VARIABLE
 from closebook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
+from tests.books import TODAY
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_day():
+    """All books in the tests were taken on the same day."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, str(TODAY))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return get_session(
@@ -43,4 +53,6 @@ def strained(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated books sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the generated books", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -6,7 +6,14 @@ from decimal import ROUND_HALF_UP, Decimal
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from closebook.functions.clock import epoch_of, second_from, utc_date, utc_month
+from closebook.functions.clock import (
+    TODAY_VARIABLE,
+    epoch_of,
+    second_from,
+    today,
+    utc_date,
+    utc_month,
+)
 from closebook.functions.money import cents, exact, exact_sum, nearest
 from tests.books import MIDNIGHT, frame, instant
 from tests.comparison import rows_of
@@ -60,3 +67,10 @@ def test_a_time_of_day_follows_summer_time():
     winter, summer = date(2024, 1, 30), date(2024, 7, 30)
     assert epoch_of(winter, 7200, "Asia/Nicosia") == epoch_of(winter)
     assert epoch_of(summer, 7200, "Asia/Nicosia") == epoch_of(summer) - 3600
+
+
+def test_today_follows_the_clock_of_its_zone_unless_it_is_fixed(monkeypatch):
+    assert str(today("Asia/Tokyo")) == "2024-01-30"
+    monkeypatch.delenv(TODAY_VARIABLE)
+    assert today("Etc/GMT+12") < today("Etc/GMT-14")
+    assert today().year > 2024

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from closebook import Book, models
 from closebook.definitions import definition
 from closebook.functions.clock import epoch_of
-from closebook.models.classifier import DEFAULT_CUTOFF
+from closebook.models.classifier import HORIZON_DAYS
 from tests.awkward_book import write_awkward_book
 from tests.books import DAY, MIDNIGHT, cash, days_ago, trade, write_book
 from tests.comparison import assert_rows, run_sql
 
-CUTOFF = epoch_of(DEFAULT_CUTOFF)
+CUTOFF = epoch_of(days_ago(HORIZON_DAYS))
 HORIZON = 60 * DAY
 FORECAST_START = MIDNIGHT - 14 * DAY
 

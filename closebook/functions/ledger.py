@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions.money import MONEY
 from closebook.rules import (
     ADJUSTMENT_MARKERS,
     BALANCE,
@@ -15,6 +16,12 @@ from closebook.rules import (
     TRADE_CMDS,
 )
 
+# Doubles add up to well within a hundred-millionth, unless large parts cancel.
+NET_AMOUNT = (
+    "IF(abs(profit) + abs(commission) + abs(storage) < 1e6, profit + commission + storage,"
+    f" (profit::{MONEY} + commission::{MONEY} + storage::{MONEY})::DOUBLE)"
+)
+
 
 def is_trade() -> Column:
     """A market buy or sell."""
@@ -53,7 +60,7 @@ def counts_in_equity() -> Column:
 
 def net_amount() -> Column:
     """A trade's result after charges, from the client's side; null if any part is missing."""
-    return F.expr("profit + commission + storage")
+    return F.expr(NET_AMOUNT)
 
 
 def booked_amount() -> Column:

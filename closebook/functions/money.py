@@ -15,6 +15,8 @@ from pyspark.sql.types import DecimalType
 from closebook.rules import MATERIALITY
 
 MONEY = "decimal(28,8)"
+# For converted amounts: fine enough to count as unrounded, and taking one back leaves no trace.
+CONVERTED = "decimal(32,14)"
 _UNIT = "0.00000001BD"
 
 

@@ -64,10 +64,13 @@ def _double_reach(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     ahead = state.select(
         F.col("node").alias("jump"), F.struct("jump", "top", "depth", "least").alias("ahead")
     )
+    # Weights keep their types, or a decimal would lose places with every pass.
+    types = dict(state.dtypes)
+    sums = (F.sum(name).cast(types[name]).alias(name) for name in weights)
     behind = (
         state.where(F.isnotnull("jump"))
         .groupBy(F.col("jump").alias("node"))
-        .agg(F.struct(F.lit(True), *(F.sum(name).alias(name) for name in weights)).alias("behind"))
+        .agg(F.struct(F.lit(True), *sums).alias("behind"))
     )
     return (
         skew_join(state, ahead, ["jump"], spread_by=["node"], how="left")
@@ -81,7 +84,7 @@ def _double_reach(state: DataFrame, weights: Sequence[str]) -> DataFrame:
             "ahead.least AS least_ahead",
             "ahead.least < least AS lowered",
             "behind IS NOT NULL AS reached",
-            *(f"{name} + coalesce(behind.{name}, 0) AS {name}" for name in weights),
+            *(f"({name} + nvl(behind.{name}, 0))::{types[name]} AS {name}" for name in weights),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.ledger import is_closed, is_trade
+from closebook.functions.money import CONVERTED
 from closebook.operators.hierarchy import climb
 from closebook.operators.joins import skew_join
 from closebook.operators.rows import first_label
@@ -37,7 +38,7 @@ def agent_downline_pnl(spark: SparkSession, source: Source) -> DataFrame:
     users = materialize(
         _links(book)
         .join(results.selectExpr("login AS node", "pnl_eur"), "node", "left")
-        .selectExpr("node", "parent", "1L AS accounts", "coalesce(pnl_eur, 0D) AS pnl_eur")
+        .selectExpr("node", "parent", "1L AS accounts", f"nvl(pnl_eur, 0)::{CONVERTED} AS pnl_eur")
     )
     weights = ["accounts", "pnl_eur"]
 
@@ -58,6 +59,6 @@ def agent_downline_pnl(spark: SparkSession, source: Source) -> DataFrame:
         "node AS agent_login",
         "direct_accounts",
         "tree_accounts - accounts AS downline_accounts",
-        "direct_pnl_eur",
-        "tree_pnl_eur - pnl_eur AS downline_pnl_eur",
+        "direct_pnl_eur::DOUBLE AS direct_pnl_eur",
+        f"(tree_pnl_eur::{CONVERTED} - pnl_eur)::DOUBLE AS downline_pnl_eur",
     )

@@ -32,13 +32,14 @@ def equity_revaluation(spark: SparkSession, source: Source) -> DataFrame:
 
     The period reports convert both ends at today's rate, which hides this effect: the change in
     the EUR value of the previous night's equity. It is null after a missed night. Of a statement
-    stored twice, the greater equity counts.
+    stored twice, the greater equity counts, in its own currency.
     """
     book = Book.of(spark, source)
     equity = (
         book.account_history.where(F.isnotnull("currency"))
-        .groupBy(DATE, "currency", "login")
-        .agg(F.max("equity").alias("equity"))
+        .groupBy(DATE, "login")
+        .agg(F.max(F.struct("equity", "currency")).alias("greater"))
+        .select(DATE, "greater.*")
         .groupBy(DATE, "currency")
         .agg(exact_sum("equity").alias("equity"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.clock import HOUR, epoch_of, slot, today
 from closebook.functions.ledger import is_trade, net_amount
-from closebook.functions.money import as_doubles, to_eur
+from closebook.functions.money import CONVERTED, as_doubles, to_eur
 from closebook.jobs.upsert import TICKETS_PER_STRIPE
 from closebook.operators.joins import skew_join
 from closebook.operators.merge import added_amounts, newer_versions
@@ -17,8 +17,6 @@ from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
 from closebook.sources.workspace import materialize
 from closebook.streaming.feed import Feed, StreamJob
 
-# Fine enough to count as unrounded, and a decimal, so that taking an amount back leaves no trace.
-_EUR = "DECIMAL(32,14)"
 _HOUR_KEY = ["hour_start", "symbol"]
 
 
@@ -37,14 +35,14 @@ class HourlyRealisedPnl(StreamJob):
             self.spark,
             f"{self.folder}/tickets",
             f"ticket BIGINT NOT NULL, version BIGINT, hour_start TIMESTAMP, symbol STRING,"
-            f" pnl_eur {_EUR}",
+            f" pnl_eur {CONVERTED}",
             key=["ticket"],
             stripe=stripes_of("ticket", TICKETS_PER_STRIPE),
         )
         self.hours = KeyedTable(
             self.spark,
             f"{self.folder}/hourly_realised_pnl",
-            f"hour_start TIMESTAMP NOT NULL, symbol STRING, trade_count BIGINT, pnl_eur {_EUR}",
+            f"hour_start TIMESTAMP NOT NULL, symbol STRING, trade_count BIGINT, pnl_eur {CONVERTED}",
             key=_HOUR_KEY,
         )
         self.tickets.create_if_absent()
@@ -72,7 +70,7 @@ class HourlyRealisedPnl(StreamJob):
                 .groupBy(*_HOUR_KEY)
                 .agg(
                     F.sum(SIGN).alias("trade_count"),
-                    F.expr(f"CAST(sum(IF({SIGN} > 0, pnl_eur, -pnl_eur)) AS {_EUR}) AS pnl_eur"),
+                    F.expr(f"sum(IF({SIGN} > 0, pnl_eur, -pnl_eur))::{CONVERTED} AS pnl_eur"),
                 )
             )
             self.hours.revise(added_amounts(self.hours, moves).where("trade_count > 0"), number)
@@ -82,7 +80,7 @@ class HourlyRealisedPnl(StreamJob):
         return (
             skew_join(latest, self.rates, ["login"], ["ticket"], "left", sample_from=batch)
             .withColumn("hour_start", F.when(F.col("is_real"), F.col("hour_start")))
-            .withColumn("pnl_eur", F.when(F.isnotnull("hour_start"), to_eur("net")).cast(_EUR))
+            .withColumn("pnl_eur", F.when(F.isnotnull("hour_start"), to_eur("net")).cast(CONVERTED))
         )
 
     def result(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Accounts whose cash movements do not fit their trading."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,45 +20,75 @@ AMOUNTS = {
     "bonuses_eur": ("bonus", "balance_from_bonus"),
     "fixes_eur": ("balance_fixed",),
 }
-# On the log scale. Keeps a trifle from standing out among peers who all have none of that amount.
-MIN_SPREAD = 0.5
+# The least spread that a size, on the log scale, and a share are measured in. They keep a trifle
+# from standing out where hardly any account has that kind of flow.
+MIN_SIZE_SPREAD = 0.5
+MIN_SHARE_SPREAD = 0.1
+# Added to an account's total, so that the mix of a few euros says little.
+TRIFLE_EUR = 100
+# Accounts this many spreads from the first fit take no part in the second.
+OUTLIER_SPREADS = 3
 
 
 def cash_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Score how far each real account's cash flows exceed those of accounts that trade as much.
+    """Score how unusual the size and mix of each real account's cash flows are for its trading.
 
-    Peers have about the same number of trades, within a factor of four. For deposits, withdrawals,
-    bonuses and manual balance fixes, the gross amount in EUR is put on a log scale and measured in
-    standard deviations above the peers' mean. `anomaly_score` is the Euclidean length of those four
-    excesses and `main_reason` names the largest. An account without a rate has no score.
+    Deposits, withdrawals, bonuses and manual balance fixes are each measured by their gross size in
+    EUR, on a log scale, and by their share of the four. Each measure is fitted to the log of the
+    trade count over all accounts, so an account needs no peers. `anomaly_score` is the Euclidean
+    length of the eight excesses over the fit, in standard deviations, and `main_reason` names the
+    largest. An account without a rate has no score.
     """
     accounts = materialize(_cash_and_trading(Book.of(spark, source)))
-    norms = accounts.groupBy("peer_group").agg(
-        *(F.avg(F.log1p(name)).alias(f"usual_{name}") for name in AMOUNTS),
-        *(F.stddev_pop(F.log1p(name)).alias(f"spread_{name}") for name in AMOUNTS),
+    total = sum(map(F.col, AMOUNTS)) + TRIFLE_EUR
+    measures = {name: _Measure(F.log1p(name), MIN_SIZE_SPREAD) for name in AMOUNTS} | {
+        name.replace("_eur", "_share"): _Measure(F.col(name) / total, MIN_SHARE_SPREAD)
+        for name in AMOUNTS
+    }
+    rough = _deviations(accounts, measures, dict.fromkeys(measures, F.lit(True)))
+    is_ordinary = {name: F.abs(deviation) <= OUTLIER_SPREADS for name, deviation in rough.items()}
+    excesses = {
+        name: F.round(F.when(deviation < 0, 0.0).otherwise(deviation), FITTED_PLACES)
+        for name, deviation in _deviations(accounts, measures, is_ordinary).items()
+    }
+
+    named = (F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excesses.items())
+    largest = F.greatest(*named)
+    return accounts.select(
+        "*",
+        F.sqrt(sum(excess**2 for excess in excesses.values())).alias("anomaly_score"),
+        F.when(largest["by"] > 0, largest["name"]).alias("main_reason"),
     )
 
-    def excess(name: str) -> Column:
-        above = F.log1p(name) - F.col(f"usual_{name}")
-        spread = F.greatest(f"spread_{name}", F.lit(MIN_SPREAD))
-        return F.round(F.when(above < 0, 0.0).otherwise(above / spread), FITTED_PLACES)
 
-    largest = F.greatest(
-        *(F.struct(excess(name).alias("excess"), F.lit(name).alias("name")) for name in AMOUNTS)
-    )
-    # A 64-bit count allows no more than 33 peer groups.
-    return accounts.join(F.broadcast(norms), "peer_group").select(
-        "login",
-        "currency",
-        "trade_count",
-        *AMOUNTS,
-        F.sqrt(sum(excess(name) ** 2 for name in AMOUNTS)).alias("anomaly_score"),
-        F.when(largest["excess"] > 0, largest["name"]).alias("main_reason"),
-    )
+class _Measure(NamedTuple):
+    value: Column
+    min_spread: float
+
+
+def _deviations(
+    accounts: DataFrame, measures: Mapping[str, _Measure], fitted_on: Mapping[str, Column]
+) -> dict[str, Column]:
+    """Each measure's distance from its least-squares line, in spreads of the residuals."""
+    activity = F.log1p("trade_count")
+
+    def line(value: Column) -> Column:
+        slope = or_zero(F.regr_slope(value, activity))
+        intercept = F.avg(value) - slope * F.regr_avgx(value, activity)
+        variance = F.var_pop(value) - slope * F.covar_pop(value, activity)
+        fitted = (slope, intercept, F.sqrt(F.abs(variance)))
+        return F.array(*(F.round(or_zero(number), FITTED_PLACES) for number in fitted))
+
+    values = (F.when(fitted_on[name], measure.value) for name, measure in measures.items())
+    lines = accounts.agg(*map(line, values)).first()
+    return {
+        name: (measure.value - intercept - slope * activity) / max(spread, measure.min_spread)
+        for (name, measure), (slope, intercept, spread) in zip(measures.items(), lines, strict=True)
+    }
 
 
 def _cash_and_trading(book: Book) -> DataFrame:
-    """Per real account with ledger rows: its number of trades, peer group and gross cash flows."""
+    """Per real account with ledger rows: its number of trades and gross cash flows."""
     per_login = (
         book.trades.where(counts_in_equity())
         .withColumns({"flow_kind": flow_kind(), "size": F.abs("profit")})
@@ -72,6 +105,5 @@ def _cash_and_trading(book: Book) -> DataFrame:
         "login",
         "currency",
         "trade_count",
-        F.ceil(F.log2(F.col("trade_count") + 1) / 2).alias("peer_group"),
         *(to_eur(name).alias(name) for name in AMOUNTS),
     )

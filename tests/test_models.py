@@ -156,3 +156,21 @@ def test_planted_cash_anomalies_score_highest_for_the_right_reason(spark, tmp_pa
         [(1, "fixes_eur"), (2, "withdrawals_eur"), (3, "bonuses_eur")],
     )
     assert_rows(scored.where(F.isnull("anomaly_score")).select("login"), [(110,)])
+
+
+def test_an_account_without_peers_and_one_with_an_odd_mix_score_highest(spark, tmp_path):
+    draw = random.Random(0)
+    deposits = {login: 10 ** draw.uniform(2.5, 4.5) for login in range(200)}
+    flows = [(login, amount, None) for login, amount in deposits.items()]
+    flows += [(login, -amount * draw.uniform(0.1, 0.3), None) for login, amount in deposits.items()]
+    flows += [(200, 1e9, "balance fixed"), (201, 500.0, None), (201, -2500.0, None)]
+    rows = [cash(-n, amount, text, login=login) for n, (login, amount, text) in enumerate(flows)]
+    counts = {login: login % 9 for login in range(202)} | {200: 300}
+    for login, count in counts.items():
+        rows += [trade(login * 1000 + n + 1, login=login) for n in range(count)]
+    book = write_book(tmp_path, trades=rows, users=[(login, "CY-eur", 0) for login in counts])
+
+    top = models.cash_anomaly_scores(spark, book).orderBy(F.desc("anomaly_score")).limit(2)
+
+    reasons = [(200, "fixes_eur"), (201, "withdrawals_share")]
+    assert_rows(top.select("login", "main_reason"), reasons)

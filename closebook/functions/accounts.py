@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from closebook.functions.money import MONEY, exact
 from closebook.rules import TEST_GROUP_MARKER
 
+# The rules that SQL views need as well, as SQL text.
+IS_TEST_GROUP = f"contains(lower(group_name), '{TEST_GROUP_MARKER}')"
+REGULATOR = "IF(startswith(group_name, 'SI'), 'SI', 'CY')"
+IB_VS_RETAIL = "IF(agent_account > 0, 'IB', 'RETAIL')"
+
 
 def is_test_group() -> Column:
     """Whether the group's name holds the test marker, even by accident as in "Contest"."""
-    return F.lower("group_name").contains(TEST_GROUP_MARKER)
+    return F.expr(IS_TEST_GROUP)
 
 
 def regulator() -> Column:
     """SI for groups whose name starts with exactly those capitals, CY for all others."""
-    return F.when(F.col("group_name").startswith("SI"), "SI").otherwise("CY")
+    return F.expr(REGULATOR)
 
 
 def ib_vs_retail() -> Column:
     """IB for accounts that an introducing broker brought in, RETAIL for all others."""
-    return F.when(F.col("agent_account") > 0, "IB").otherwise("RETAIL")
+    return F.expr(IB_VS_RETAIL)
 
 
 def lifetime_pnl() -> Column:

@@ -16,16 +16,33 @@ from closebook.rules import (
     TRADE_CMDS,
 )
 
+# The rules that SQL views need as well, as SQL text.
+IS_TRADE = f"cmd IN {TRADE_CMDS}"
+HOLDS_MONEY = f"cmd IN {TRADE_CMDS + CASH_CMDS}"
+COUNTS_IN_EQUITY = f"({IS_TRADE} AND closing_time = 0 OR {HOLDS_MONEY} AND closing_time > 0)"
 # Doubles add up to well within a hundred-millionth, unless large parts cancel.
 NET_AMOUNT = (
     "IF(abs(profit) + abs(commission) + abs(storage) < 1e6, profit + commission + storage,"
     f" (profit::{MONEY} + commission::{MONEY} + storage::{MONEY})::DOUBLE)"
 )
+BOOKED_AMOUNT = f"IF({IS_TRADE}, {NET_AMOUNT}, profit)"
+_ADJUSTMENT_CASES = " ".join(
+    f"WHEN contains(lower(comment), '{marker}') THEN '{kind}'"
+    for kind, marker in ADJUSTMENT_MARKERS.items()
+)
+CASH_KIND = (
+    f"CASE cmd WHEN {CREDIT} THEN 'bonus'"
+    f" WHEN {BALANCE} THEN CASE {_ADJUSTMENT_CASES} ELSE 'deposits' END END"
+)
+STATEMENT_BUCKET = (
+    f"CASE WHEN {COUNTS_IN_EQUITY} THEN"
+    f" coalesce({CASH_KIND}, IF(closing_time = 0, 'open_trade_totals', 'close_trade_totals')) END"
+)
 
 
 def is_trade() -> Column:
     """A market buy or sell."""
-    return F.col("cmd").isin(*TRADE_CMDS)
+    return F.expr(IS_TRADE)
 
 
 def is_cash() -> Column:
@@ -35,7 +52,7 @@ def is_cash() -> Column:
 
 def holds_money() -> Column:
     """A market trade or a cash row, as opposed to a pending order or an unknown code."""
-    return F.col("cmd").isin(*TRADE_CMDS, *CASH_CMDS)
+    return F.expr(HOLDS_MONEY)
 
 
 def is_open() -> Column:
@@ -55,7 +72,7 @@ def is_first_version() -> Column:
 
 def counts_in_equity() -> Column:
     """An open or closed market trade, or a valued cash row."""
-    return (is_trade() & is_open()) | (holds_money() & is_closed())
+    return F.expr(COUNTS_IN_EQUITY)
 
 
 def net_amount() -> Column:
@@ -65,7 +82,7 @@ def net_amount() -> Column:
 
 def booked_amount() -> Column:
     """What a row adds to its account: the net amount of a trade, else its `profit`."""
-    return F.when(is_trade(), net_amount()).otherwise(F.col("profit"))
+    return F.expr(BOOKED_AMOUNT)
 
 
 def lacks_amount() -> Column:
@@ -75,14 +92,12 @@ def lacks_amount() -> Column:
 
 def cash_kind() -> Column:
     """The statement column that a cash row belongs to; null for other rows."""
-    comment = F.lower("comment")
-    adjustments = [
-        F.when(comment.contains(marker), kind) for kind, marker in ADJUSTMENT_MARKERS.items()
-    ]
-    cmd = F.col("cmd")
-    return F.when(cmd == CREDIT, "bonus").when(
-        cmd == BALANCE, F.coalesce(*adjustments, F.lit("deposits"))
-    )
+    return F.expr(CASH_KIND)
+
+
+def statement_bucket() -> Column:
+    """The statement column that a row adds to; null if it counts in none."""
+    return F.expr(STATEMENT_BUCKET)
 
 
 def is_transfer() -> Column:

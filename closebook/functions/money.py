@@ -54,6 +54,13 @@ def exact_sum(amount: str, where: Column | None = None) -> Column:
     return (whole + fraction * F.expr(_UNIT)).cast(MONEY)
 
 
+def exact_sum_sql(amount: str, where: str = "true") -> str:
+    """The same sum as SQL text."""
+    parts = (_whole_units(amount), _hundred_millionths(amount))
+    whole, fraction = (f"sum(IF({where}, {part}, NULL))" for part in parts)
+    return f"CAST({whole} + {fraction} * {_UNIT} AS {MONEY})"
+
+
 def cents(amount: str) -> Column:
     """A double rounded, as the decimal it stands for, half away from zero to 2 places."""
     return F.round(exact(amount), 2)

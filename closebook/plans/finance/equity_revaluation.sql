@@ -1,8 +1,9 @@
 WITH statements AS (
-    SELECT effective_date, currency, login, max(equity::DECIMAL(28, 8)) AS equity
+    SELECT effective_date, currency, login, equity::DECIMAL(28, 8) AS equity
     FROM account_history
     WHERE currency IS NOT NULL
-    GROUP BY ALL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY effective_date, login ORDER BY equity DESC NULLS LAST, currency DESC)
 ), nights AS (
     SELECT effective_date, currency, sum(equity)::DOUBLE AS equity,
            (SELECT arg_max(close_rate, rate_date)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from closebook.functions.clock import epoch_of, today
 from closebook.functions.ledger import booked_amount, is_cash, is_live_adjustment, is_open, is_trade
 from closebook.functions.money import exact_sum, or_zero, to_eur
-from closebook.operators.rows import stack
+from closebook.operators.rows import first_label, stack
 from closebook.plans.enrich import join_live_rates, join_real_accounts
 from closebook.rules import SEGMENT, TRADING_DAY_START
 from closebook.sources.book import Book, Source
@@ -29,13 +29,13 @@ LEDGER_COMPONENTS = (CLOSED_TODAY, ADJUSTMENTS, OPEN_NOW)
 FIGURES = (*LEDGER_COMPONENTS, OPEN_LAST_NIGHT, LIVE_PNL)
 
 
-def _selections(as_of: date, zone: str) -> dict[str, Column]:
+def _selections(as_of: date, zone: str, day_start: int) -> dict[str, Column]:
     """The ledger rows that each component adds up. "Today" has no upper bound."""
     midnight = epoch_of(as_of, zone=zone)
-    day_start = epoch_of(as_of, TRADING_DAY_START, zone)
-    booked_today = (F.col("closing_time") > midnight) & (F.col("record_time") > day_start)
+    start = epoch_of(as_of, day_start, zone)
+    booked_today = (F.col("closing_time") > midnight) & (F.col("record_time") > start)
     return {
-        CLOSED_TODAY: is_trade() & (F.col("closing_time") > day_start),
+        CLOSED_TODAY: is_trade() & (F.col("closing_time") > start),
         ADJUSTMENTS: is_cash() & booked_today & is_live_adjustment(),
         OPEN_NOW: is_trade() & is_open(),
     }
@@ -48,17 +48,31 @@ def ledger_components(
     zone: str = "UTC",
     names: Sequence[str] = LEDGER_COMPONENTS,
     weight: Column | int = 1,
+    day_start: int = TRADING_DAY_START,
 ) -> DataFrame:
     """What ledger rows add to the named components, per segment, as unconverted decimals.
 
     A `weight` of -1 takes a row back out.
     """
-    selections = _selections(as_of, zone)
-    per_login = (
-        rows.where(reduce(operator.or_, (selections[name] for name in names)))
-        .withColumn("amount", booked_amount() * weight)
-        .groupBy("login")
-        .agg(*(exact_sum("amount", selections[name]).alias(name) for name in names))
+    selections = _selections(as_of, zone, day_start)
+    postings = rows.where(reduce(operator.or_, (selections[name] for name in names))).withColumns(
+        {"component": live_component(as_of, zone, day_start), "amount": booked_amount() * weight}
+    )
+    return sum_components(postings, book, names)
+
+
+def live_component(as_of: date, zone: str = "UTC", day_start: int = TRADING_DAY_START) -> Column:
+    """The name of the component that a ledger row counts in; null if there is none."""
+    return first_label(_selections(as_of, zone, day_start))
+
+
+def sum_components(
+    postings: DataFrame, book: Book, names: Sequence[str] = LEDGER_COMPONENTS
+) -> DataFrame:
+    """The `amount` of real accounts' postings, summed per segment and `component`."""
+    component = F.col("component")
+    per_login = postings.groupBy("login").agg(
+        *(exact_sum("amount", component == name).alias(name) for name in names)
     )
     return (
         join_real_accounts(per_login, book)
@@ -82,7 +96,7 @@ def _in_eur(
         as_booked = name == ADJUSTMENTS and not convert_adjustments
         return F.col(name) if as_booked else to_eur(name)
 
-    names = [name for name in components.columns if name not in SEGMENT]
+    names = [name for name in components.columns if name not in (*SEGMENT, *keys)]
     return (
         join_live_rates(components, book)
         .groupBy(*keys)
@@ -99,6 +113,13 @@ def broker_figures(
 ) -> DataFrame:
     """The five figures per `keys`, given the result of `ledger_components`."""
     components = stack([from_ledger, _open_last_night(book, as_of)])
+    return net_figures(components, book, keys, convert_adjustments)
+
+
+def net_figures(
+    components: DataFrame, book: Book, keys: Sequence[str], convert_adjustments: bool = False
+) -> DataFrame:
+    """The five figures per `keys`, given the four components per segment."""
     return _in_eur(components, book, keys, convert_adjustments).withColumn(
         LIVE_PNL, reduce(operator.sub, map(F.col, (OPEN_LAST_NIGHT, *LEDGER_COMPONENTS)))
     )
@@ -110,15 +131,17 @@ def live_broker_pnl(
     as_of: date | None = None,
     zone: str = "UTC",
     convert_adjustments: bool = False,
+    day_start: int = TRADING_DAY_START,
 ) -> DataFrame:
     """The broker's P&L so far today in EUR and its four components, as one row.
 
     By the desk's convention today's adjustments are added as booked, whatever their currency,
-    unless `convert_adjustments` is set. `zone` is the time zone in which the trading day starts.
+    unless `convert_adjustments` is set. The trading day starts `day_start` seconds after midnight
+    in `zone`.
     """
     as_of = as_of or today(zone)
     book = Book.of(spark, source)
-    from_ledger = ledger_components(book.trades, book, as_of, zone)
+    from_ledger = ledger_components(book.trades, book, as_of, zone, day_start=day_start)
     return broker_figures(from_ledger, book, as_of, convert_adjustments=convert_adjustments)
 
 

@@ -5,13 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.clock import today
-from closebook.functions.money import as_doubles
 from closebook.operators.rows import stack
 from closebook.plans.pnl import snapshots
-from closebook.plans.pnl.broker import live_broker_pnl
-from closebook.plans.pnl.periods import account_periods
-from closebook.plans.pnl.statement import STATEMENT_VIEW, postings_of, statements
+from closebook.plans.pnl.broker import broker_figures, live_component, sum_components
+from closebook.plans.pnl.periods import period_rows, with_comparisons
+from closebook.plans.pnl.statement import (
+    STATEMENT_VIEW,
+    condense,
+    postings_of,
+    publish_statement,
+    standings,
+)
 from closebook.sources.book import Book, Source
+from closebook.sources.workspace import materialize
 
 # The published views, each with the column whose sum is its control figure.
 CONTROL_COLUMNS = {
@@ -26,16 +32,22 @@ CONTROL_COLUMNS = {
 
 
 def publish_reports(book: Book, as_of: date) -> None:
-    """Define the views for a report date, replacing earlier ones. Nothing is computed or stored."""
-    postings = postings_of(book.trades)
+    """Define the views for a report date, replacing earlier ones.
+
+    The six dated reports share one summary of the ledger as it is now, so they agree with each
+    other until they are published again. The statement follows the ledger.
+    """
+    publish_statement(book)
+    labelled = postings_of(book.trades).withColumn("component", live_component(as_of))
+    postings = materialize(condense(labelled, "component"))
+    live_postings = postings.where("component IS NOT NULL")
     views = {
         "nightly_segment_pnl": snapshots.segment_snapshot(postings, book, as_of),
         "nightly_symbol_pnl": snapshots.symbol_snapshot(postings, book, as_of),
         "nightly_unrealised_pnl": snapshots.unrealised_snapshot(postings, book, as_of),
         "nightly_account_pnl": snapshots.account_snapshot(postings, book, as_of),
-        STATEMENT_VIEW: as_doubles(statements(postings, book)),
-        "live_account_pnl": account_periods(book, as_of),
-        "live_broker_pnl": live_broker_pnl(book.spark, book, as_of),
+        "live_account_pnl": period_rows(with_comparisons(standings(book, postings), book, as_of)),
+        "live_broker_pnl": broker_figures(sum_components(live_postings, book), book, as_of),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

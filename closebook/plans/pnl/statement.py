@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.accounts import IB_VS_RETAIL, IS_TEST_GROUP, REGULATOR
 from closebook.functions.ledger import (
+    BOOKED_AMOUNT,
+    COUNTS_IN_EQUITY,
+    STATEMENT_BUCKET,
     booked_amount,
     cash_kind,
     counts_in_equity,
@@ -12,12 +16,12 @@ from closebook.functions.ledger import (
     is_open,
     is_trade,
 )
-from closebook.functions.money import as_doubles, exact_sum, or_zero
+from closebook.functions.money import as_doubles, exact_sum, exact_sum_sql, or_zero
 from closebook.plans.enrich import join_real_accounts
-from closebook.rules import SEGMENT
+from closebook.rules import BUY, SEGMENT
 from closebook.sources.book import Book, Source
 from closebook.sources.schemas import CASH_BUCKETS, STATEMENT_BUCKETS
-from closebook.sources.views import read_view
+from closebook.sources.views import define_view
 
 STATEMENT_VIEW = "account_statement"
 
@@ -29,13 +33,14 @@ def postings_of(trades: DataFrame) -> DataFrame:
     )
 
 
-def condense(postings: DataFrame) -> DataFrame:
+def condense(postings: DataFrame, *keep: str) -> DataFrame:
     """Merge the postings that no statement or snapshot tells apart; each gives the same result.
 
-    Of the closing time only the sign is left, which is all they read of it.
+    Sells count as buys, and of the closing time only the sign is left, which is all they read.
     """
+    cmd = F.when(is_trade(), BUY).otherwise(F.col("cmd")).alias("cmd")
     merged = postings.groupBy(
-        "login", "cmd", "symbol", "cash_kind", F.signum("closing_time").alias("closing_time")
+        "login", cmd, "symbol", "cash_kind", F.signum("closing_time").alias("closing_time"), *keep
     )
     return as_doubles(merged.agg(exact_sum("amount").alias("amount")))
 
@@ -74,9 +79,36 @@ def equity_and_pnl(postings: DataFrame) -> DataFrame:
     return totals.selectExpr("login", "equity", "equity - deposits AS pnl")
 
 
-def standings(book: Book) -> DataFrame:
+def standings(book: Book, postings: DataFrame | None = None) -> DataFrame:
     """`equity` and lifetime `pnl` of every account that has a statement."""
-    return join_real_accounts(equity_and_pnl(postings_of(book.trades)), book).drop(*SEGMENT)
+    postings = postings_of(book.trades) if postings is None else postings
+    return join_real_accounts(equity_and_pnl(postings), book).drop(*SEGMENT)
+
+
+def publish_statement(book: Book) -> None:
+    """Define the view `account_statement`, which follows the ledger without being refreshed."""
+    conditions = {bucket: f"bucket = '{bucket}'" for bucket in STATEMENT_BUCKETS}
+    sums = ", ".join(
+        f"CAST(coalesce({exact_sum_sql('amount', condition)}, 0) AS DOUBLE) AS {name}"
+        for name, condition in (conditions | {"equity": "true"}).items()
+    )
+    query = f"""
+        WITH postings AS (
+            SELECT login, {STATEMENT_BUCKET} AS bucket, {BOOKED_AMOUNT} AS amount
+            FROM {book.sql_name("trades")} WHERE {COUNTS_IN_EQUITY}
+        ), profiles AS (
+            SELECT login, min(player_id) AS player_id
+            FROM {book.sql_name("account_mappings")} GROUP BY login
+        )
+        SELECT profiles.player_id, login, {REGULATOR} AS regulator, {IB_VS_RETAIL} AS ib_vs_retail,
+            groups.currency, totals.* EXCEPT (login)
+        FROM (SELECT login, {sums} FROM postings GROUP BY login) AS totals
+        JOIN {book.sql_name("users")} AS users USING (login)
+        JOIN {book.sql_name("account_groups")} AS groups USING (group_name)
+        LEFT JOIN profiles USING (login)
+        WHERE NOT {IS_TEST_GROUP} AND groups.currency IS NOT NULL
+    """
+    define_view(book.spark, STATEMENT_VIEW, query)
 
 
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,6 +117,5 @@ def account_statement(spark: SparkSession, source: Source) -> DataFrame:
     Amounts are in account currency and cover the whole ledger. The statement is also published as
     the view `account_statement`, which is computed from the ledger whenever it is read.
     """
-    book = Book.of(spark, source)
-    as_doubles(statements(postings_of(book.trades), book)).createOrReplaceTempView(STATEMENT_VIEW)
-    return read_view(spark, STATEMENT_VIEW)
+    publish_statement(Book.of(spark, source))
+    return spark.table(STATEMENT_VIEW)

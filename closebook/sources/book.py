@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.sources import files
 from closebook.sources.schemas import INPUTS, conform
+from closebook.sources.views import parquet_table
 
 
 def _table(name: str) -> property:
@@ -25,10 +29,12 @@ class Book:
         spark: SparkSession,
         load: Callable[[str], DataFrame],
         locations: Mapping[str, str] | None = None,
+        catalog_names: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self._load = load
         self._locations = locations or {}
+        self._catalog_names = catalog_names or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -40,7 +46,8 @@ class Book:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Book:
         """Tables registered as `<database>.<table>`, in the session's or any other catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+        names = {name: f"{database}.{name}" for name in INPUTS}
+        return cls(spark, lambda name: spark.table(names[name]), catalog_names=names)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Book:
@@ -57,17 +64,41 @@ class Book:
                 return self._load(name)
             return tables[name]() if callable(tables[name]) else tables[name]
 
-        locations = {name: at for name, at in self._locations.items() if name not in tables}
-        return Book(self.spark, load, locations)
+        def of_others(places: Mapping[str, str]) -> dict[str, str]:
+            return {name: place for name, place in places.items() if name not in tables}
+
+        return Book(self.spark, load, of_others(self._locations), of_others(self._catalog_names))
 
     def reopened(self) -> Book:
         """This book as it is stored now, with the files written since it was opened."""
-        return Book(self.spark, self._load, self._locations)
+        return Book(self.spark, self._load, self._locations, self._catalog_names)
 
     def location(self, name: str) -> str | None:
         """Where a table lies as Parquet; None if it comes from elsewhere."""
         return self._locations.get(name)
 
+    def sql_name(self, name: str) -> str:
+        """What SQL text calls a table. A stored one is looked up anew whenever the text is run."""
+        rows = self.table(name)
+        if name in self._locations:
+            return parquet_table(self._locations[name])
+        if name in self._catalog_names:
+            return self._catalog_names[name]
+        view = f"{name}_{uuid.uuid4().hex}"
+        rows.createTempView(view)
+        return view
+
+    def fingerprint(self, *names: str) -> str:
+        """A hash that changes when a table does: of the tables' files, or else of their rows."""
+        facts = []
+        for name in names:
+            rows = self.table(name)
+            if location := self.location(name):
+                facts += [sorted(rows.inputFiles()), files.describe(self.spark, location)]
+            else:
+                facts += rows.selectExpr("count(*)", "sum(xxhash64(*)::DECIMAL(19))").first()
+        return hashlib.sha1(repr(facts).encode()).hexdigest()
+
     def table(self, name: str) -> DataFrame:
         """One input table, with exactly its declared columns."""
         if name not in self._opened:

@@ -1,5 +1,7 @@
 """The few file operations that stored tables need, on any file system that Spark can write to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
+def describe(spark: SparkSession, location: str) -> list[str]:
+    """Path, length and modification time of a file, or of all that is directly inside a folder."""
+    system, path = _resolve(spark, location)
+    listing = spark._jvm.scala.Predef.genericWrapArray(system.listStatus(path)).mkString("\n")
+    return sorted(re.sub(r"access_time=\d+", "", listing).splitlines())
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small text file."""
     system, path = _resolve(spark, location)
@@ -38,14 +47,19 @@ def read_text(spark: SparkSession, location: str) -> str:
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     system, path = _resolve(spark, location)
-    draft = path.suffix(".draft")
-    stream = system.create(draft)
+    overwrite_text(spark, f"{location}.draft", text)
+    if not system.rename(path.suffix(".draft"), path):
+        raise OSError(f"could not create {location}")
+
+
+def overwrite_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file in place. A failure may leave it cut short."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, path):
-        raise OSError(f"could not create {location}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,13 +1,17 @@
-"""Reading published reports by name."""
+"""SQL views that follow the tables beneath them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def read_view(spark: SparkSession, name: str) -> DataFrame:
-    """A view over its tables as they are now.
+def parquet_table(location: str) -> str:
+    """What SQL text calls a Parquet file or folder."""
+    return f"parquet.`{location.replace('`', '``')}`"
 
-    Spark remembers which files a table has, so they are listed again first. From SQL,
-    `REFRESH TABLE <name>` does the same.
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view of the session.
+
+    Spark resolves a view's text anew for every read, and so finds files that were written since.
+    A view made from a DataFrame would keep the files that it first saw.
     """
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")

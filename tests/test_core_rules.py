@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook import Book, jobs
-from closebook.plans import audits, pnl
+from closebook.plans import audits, clients, finance, pnl
 from closebook.plans.pnl.periods import periods_of_statements
 from closebook.rules import SEGMENT
-from closebook.sources.views import read_view
 from tests.books import TODAY, add_file, cash, days_ago, frame, statement, trade, write_book
 from tests.comparison import assert_rows
 
@@ -99,7 +98,7 @@ def test_a_zero_rate_is_an_error_even_outside_ansi_mode(strained, tmp_path, repo
 def test_the_statement_view_follows_the_ledger(spark, tmp_path):
     pnl.account_statement(spark, write_book(tmp_path, trades=[trade(1, 5.0)]))
     add_file(tmp_path / "trades.parquet", "trades", [trade(2, 7.0)])
-    assert_rows(read_view(spark, "account_statement").select("equity"), [(12.0,)])
+    assert_rows(spark.sql("SELECT equity FROM account_statement"), [(12.0,)])
 
 
 def test_publishing_again_replaces_the_views(spark, tmp_path):
@@ -135,3 +134,22 @@ def test_statements_are_identical_to_the_last_bit_in_any_row_order(spark, data_d
     shuffled = book.with_tables(trades=book.trades.repartition(7, "profit"))
     first, second = (set(pnl.account_statement(spark, each).collect()) for each in (book, shuffled))
     assert first == second
+
+
+def test_large_parts_of_a_net_amount_cancel_exactly(spark, tmp_path):
+    book = write_book(tmp_path, trades=[trade(1, 1000000000.1, commission=-1e9)])
+    assert pnl.account_statement(spark, book).first().equity == 0.1
+    assert pnl.enriched_ledger(spark, book).first().ledger_pnl == 0.1
+    assert_rows(jobs.nightly_account_pnl(spark, book), [])
+
+
+def test_an_agents_own_result_leaves_no_trace_in_its_downline(spark, tmp_path):
+    users = [(1, "CY-eur", 0), (2, "CY-eur", 1)]
+    book = write_book(tmp_path, users=users, trades=[trade(1, 1e12), trade(2, 0.01, login=2)])
+    assert clients.agent_downline_pnl(spark, book).collect() == [(1, 1, 1, 0.01, 0.01)]
+
+
+def test_a_statement_stored_under_two_currencies_is_revalued_once(spark, tmp_path):
+    twice = [statement(TODAY, 1, 5.0, currency="USD"), statement(TODAY, 1, 7.0, currency="EUR")]
+    revalued = finance.equity_revaluation(spark, write_book(tmp_path, account_history=twice))
+    assert_rows(revalued.select("currency", "equity"), [("EUR", 7.0)])

@@ -3,7 +3,7 @@
 The findings only steer how rows are spread over tasks. Results never depend on them.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,6 +45,14 @@ class HotKeys:
         """Whether a row has one of the keys."""
         return _key_hash(self.keys).isin(*self.slices_by_hash)
 
+    def slices_of_row(self) -> Column:
+        """The slices that a row's key needs, rounded up to a power of two; 1 if it is not hot."""
+        by_size = defaultdict(list)
+        for key, slices in self.slices_by_hash.items():
+            by_size[1 << (slices - 1).bit_length()].append(key)
+        sizes = (F.when(_key_hash(self.keys).isin(*keys), size) for size, keys in by_size.items())
+        return F.coalesce(*sizes, F.lit(1))
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, which rises with the order within a hot key and is 0 for other keys.
 
@@ -66,18 +74,18 @@ class HotKeys:
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None
 ) -> HotKeys | None:
     """The keys that would fill half a shuffle partition or more, or None if there are none.
 
-    It costs a count and a sampling pass over the named columns. The sample's size follows the
-    number of shuffle partitions, never the number of rows. Without `keys` the whole table is one
-    key, which is cut at any size.
+    It costs a sampling pass over the named columns, and a count unless the `total` of rows is
+    given. The sample's size follows the number of shuffle partitions, never the number of rows.
+    Without `keys` the whole table is one key, which is cut at any size.
     """
     conf = rows.sparkSession.conf
     configured = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     min_slice_rows = configured if keys else 1
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total < min_slice_rows * SLICES_OF_HOT_KEY:
         return None
 

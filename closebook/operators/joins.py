@@ -46,7 +46,7 @@ def skew_join(
     if hot is None:
         return facts.join(dimension, list(on), how)
 
-    salts = F.when(hot.contain_row(), max(hot.slices_by_hash.values())).otherwise(1)
+    salts = hot.slices_of_row()
     spread = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

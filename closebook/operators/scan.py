@@ -65,14 +65,18 @@ def min_of(value: Column, frame: Frame = Frame.THROUGH) -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    known_rows: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column for each measure, taken over the rows of the same `keys` in ascending `order`.
 
     The order should tell the rows of a key apart. `rows` is read up to four times, so materialize
-    it first if it took a shuffle to compute.
+    it first if it is costly to compute; its count, as `known_rows`, saves one of them.
     """
-    hot = find_hot_keys(rows, keys, order)
+    hot = find_hot_keys(rows, keys, order, known_rows)
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     if hot is None:
         return _apply_windows(rows, keys, order, measures)

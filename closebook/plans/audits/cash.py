@@ -16,6 +16,7 @@ from closebook.functions.ledger import (
 )
 from closebook.functions.money import as_doubles, exact_sum, or_zero
 from closebook.operators.asof import asof_join
+from closebook.operators.joins import skew_join
 from closebook.operators.scan import Frame, max_of, min_of, scan
 from closebook.plans.enrich import join_real_accounts
 from closebook.rules import BALANCE, DORMANCY_DAYS
@@ -76,13 +77,23 @@ def inactivity_fee_audit(
     spark: SparkSession, source: Source, dormancy_days: int = DORMANCY_DAYS
 ) -> DataFrame:
     """Each inactivity fee with the last trade opened before it, to find fees on active clients."""
-    trades = Book.of(spark, source).trades
-    fees = trades.where(is_inactivity_fee() & is_closed() & (F.col("profit") < 0)).selectExpr(
-        "ticket", "login", "profit", "closing_time AS time"
-    )
-    openings = trades.where(is_trade() & (F.col("opening_time") > 0)).selectExpr(
-        "ticket", "login", "opening_time AS time"
+    is_fee = is_inactivity_fee() & is_closed() & (F.col("profit") < 0)
+    is_opening = is_trade() & (F.col("opening_time") > 0)
+    time = F.when(is_trade(), F.col("opening_time")).otherwise(F.col("closing_time"))
+    events = materialize(
+        Book.of(spark, source)
+        .trades.where(is_fee | is_opening)
+        .select(
+            "ticket",
+            "login",
+            F.when(~is_trade(), F.col("profit")).alias("profit"),
+            time.alias("time"),
+        )
     )
+    fees = materialize(events.where("profit IS NOT NULL"))
+    charged = materialize(fees.select("login").distinct())
+    all_openings = events.where("profit IS NULL").drop("profit")
+    openings = materialize(skew_join(all_openings, charged, ["login"], ["ticket"], "left_semi"))
     idle_days = slot(F.col("time") - F.col("latest.time"), DAY)
     return asof_join(fees, openings, ["login"], "time", tiebreak=["ticket"]).select(
         "ticket",

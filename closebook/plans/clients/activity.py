@@ -23,6 +23,7 @@ from closebook.operators.scan import Frame, row_count, scan, sum_of
 from closebook.plans.enrich import join_live_rates, join_real_accounts
 from closebook.rules import DORMANCY_DAYS, MATERIALITY
 from closebook.sources.book import Book, Source
+from closebook.sources.workspace import materialize_and_measure
 
 # Accounts with 0.5% of a month's rows must be found and those below 0.4% left out. The sketch is
 # off by less than 0.03% of the rows, so the line is drawn in between.
@@ -34,7 +35,16 @@ SKETCH_MERGE_FAN_OUT = 64
 def account_trading_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Per login: wins, losses, gross results, median holding time and longest losing streak."""
     closed = Book.of(spark, source).trades.where(is_trade() & is_closed() & ~lacks_amount())
-    scorecard = _wins_and_losses(closed).join(_median_hold(closed), "login", "left")
+    hold = F.expr("closing_time - opening_time AS hold")
+    results, counts = materialize_and_measure(
+        closed.withColumn("net", net_amount()).select(
+            "login", "closing_time", "ticket", hold, nearest("net").alias("net")
+        ),
+        trades=F.count("*"),
+    )
+    scorecard = _wins_and_losses(results, counts["trades"]).join(
+        _median_hold(results, counts["trades"]), "login", "left"
+    )
     return as_doubles(scorecard).select(
         "login",
         "trade_count",
@@ -47,13 +57,11 @@ def account_trading_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _wins_and_losses(closed: DataFrame) -> DataFrame:
-    results = closed.withColumn("net", net_amount()).select(
-        "login", "closing_time", "ticket", nearest("net").alias("net")
-    )
+def _wins_and_losses(results: DataFrame, trades: int) -> DataFrame:
     is_win, is_loss = F.col("net") > 0, F.col("net") < 0
     # The losses of one streak have the same number of other trades before them.
-    runs = scan(results, ["login"], ["closing_time", "ticket"], run=sum_of((~is_loss).cast("long")))
+    others = sum_of((~is_loss).cast("long"))
+    runs = scan(results, ["login"], ["closing_time", "ticket"], trades, run=others)
     totals = {
         "trade_count": F.count("*"),
         "win_count": F.count_if(is_win),
@@ -72,13 +80,13 @@ def _wins_and_losses(closed: DataFrame) -> DataFrame:
     )
 
 
-def _median_hold(closed: DataFrame) -> DataFrame:
+def _median_hold(results: DataFrame, trades: int) -> DataFrame:
     """The exact median by position, since `median` would hold a login's values in one task."""
-    holds = closed.selectExpr("login", "ticket", "closing_time - opening_time AS hold")
     numbered = scan(
-        holds.where("hold >= 0"),
+        results.where("hold >= 0"),
         keys=["login"],
         order=["hold", "ticket"],
+        known_rows=trades,
         number=row_count(),
         holds=row_count(Frame.ALL),
     )

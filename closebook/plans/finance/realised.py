@@ -29,11 +29,13 @@ def segment_pnl_cube(spark: SparkSession, source: Source) -> DataFrame:
     account counts then simply add up over segments, and no distinct count is needed.
     """
     book = Book.of(spark, source)
-    own_month_and_all = F.explode(F.array(utc_month("closing_time"), F.lit(None)))
-    closed = book.trades.where(is_trade() & is_closed()).withColumn("month", own_month_and_all)
+    closed = book.trades.where(is_trade() & is_closed())
     measures = [F.sum(name).alias(name) for name in ("trade_count", "account_count", "pnl_eur")]
     cube = (
-        results_per_account(closed, book, "month")
+        results_per_account(closed.withColumn("month", utc_month("closing_time")), book, "month")
+        .withColumn("month", F.explode(F.array("month", F.lit(None))))
+        .groupBy("login", "month", *SEGMENT)
+        .agg(*(F.sum(name).alias(name) for name in ("trade_count", "pnl_eur")))
         .withColumn("account_count", F.lit(1))
         .groupBy("month", *SEGMENT)
         .agg(*measures)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from closebook import Book
-from closebook.plans import audits, instruments, pnl
+from closebook.plans import audits, clients, instruments, pnl
 from closebook.plans.pnl import snapshots
 from closebook.plans.pnl.periods import account_periods
 from closebook.plans.pnl.statement import postings_of
@@ -69,3 +69,25 @@ def test_times_and_nights_are_filtered_in_the_scan(book):
 def test_top_lists_are_cut_before_the_shuffle(book, report):
     plan = physical_plan(report(book.spark, book))
     assert re.search("WindowGroupLimit .* Partial|TakeOrderedAndProject", plan)
+
+
+@pytest.mark.parametrize(
+    ("report", "reads"),
+    [
+        (clients.account_trading_stats, 1),
+        (audits.inactivity_fee_audit, 1),
+        (pnl.reports_by_name, 2),
+    ],
+)
+def test_reports_with_many_steps_do_not_go_back_to_the_ledger(strained, data_dir, report, reads):
+    book = Book.of(strained, data_dir / "sf0.001")
+    rows_read = strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = book.with_tables(trades=book.trades.mapInArrow(counted, book.trades.schema))
+    report(strained, watched).collect()
+    assert rows_read.value == reads * book.trades.count()

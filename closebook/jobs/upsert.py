@@ -10,12 +10,14 @@ from closebook.functions.ledger import booked_amount, counts_in_equity, is_open,
 from closebook.functions.money import MONEY, as_doubles, exact_sum, or_zero
 from closebook.operators.merge import added_amounts, newer_versions
 from closebook.sources.book import Book, Source
-from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
+from closebook.sources.keyed import SIGN, KeyedTable
 from closebook.sources.schemas import TRADES
+from closebook.sources.stripes import Stripes
 from closebook.sources.workspace import store_or_scratch
 
 # Tickets rise with time and changes mostly concern recent ones, so a merge opens few stripes.
-TICKETS_PER_STRIPE = 2**26
+BY_TICKET = Stripes("ticket", 2**24)
+BY_LOGIN = Stripes("login", 2**18)
 
 # Ledger columns that neither live report reads.
 DEALING_DETAILS = ("symbol", "volume", "opening_time")
@@ -36,8 +38,7 @@ class StoredLedger:
     def __init__(self, book: Book, store: str, without: Collection[str] = ()):
         kept = [field for field in TRADES if field.name not in without]
         schema = StructType(kept).add("is_deleted", BooleanType(), nullable=False)
-        stripe = stripes_of("ticket", TICKETS_PER_STRIPE)
-        self.table = KeyedTable(book.spark, f"{store}/ledger", schema, ["ticket"], stripe)
+        self.table = KeyedTable(book.spark, f"{store}/ledger", schema, ["ticket"], BY_TICKET)
         self.table.create_if_absent(lambda: book.trades.withColumn("is_deleted", F.lit(False)))
 
     def merge(self, changes: DataFrame) -> None:
@@ -78,7 +79,7 @@ def account_equity_refresh(
     book = Book.of(spark, source)
     store = store_or_scratch(spark, store)
     ledger = StoredLedger(book, store)
-    equity = KeyedTable(spark, f"{store}/account_equity", _EQUITY_SCHEMA, ["login"])
+    equity = KeyedTable(spark, f"{store}/account_equity", _EQUITY_SCHEMA, ["login"], BY_LOGIN)
     equity.create_if_absent(
         lambda: _equity(ledger.read(), F.lit(1)).withColumn("starting_equity", F.col("equity")),
         ledger.table.version,

@@ -5,26 +5,22 @@ with `sign` 1. Totals derived from the table follow it by adding up those signed
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from itertools import groupby, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from closebook.operators.joins import estimated_bytes, skew_join
-from closebook.sources import files
+from closebook.operators.rows import stack
 from closebook.sources.layout import clustered_by
+from closebook.sources.stripes import STRIPE, Stripes, Vicinity
 from closebook.sources.versioned import Commit, Kind, VersionedTable
 
 SIGN = "sign"
 _NUMBER = "commit_number"
-_STRIPE = "stripe"
-MAX_STRIPES = 4096
-
-
-def stripes_of(column: str, width: int) -> Column:
-    """Ranges of `width` consecutive values, wrapped around so that their number stays bounded."""
-    return F.expr(f"CAST(pmod({column} div {width}, {MAX_STRIPES}) AS INT)")
+# Small pages let a lookup skip most of a sorted file.
+_PAGES = {"parquet.page.row.count.limit": 2048}
 
 
 class KeyedTable(VersionedTable):
@@ -32,7 +28,9 @@ class KeyedTable(VersionedTable):
 
     After `fold_after` revisions they are folded into one digest or, once they have grown to half
     its size, into a new full commit. So a large table is rewritten only after as large a change.
-    A large full commit is partitioned by `stripe`, and lookups open only the stripes they need.
+
+    Every file is sorted by the column of `stripe`, and a large full commit or digest is also
+    partitioned by it. So a lookup reads what lies near its keys, however large the table is.
     """
 
     def __init__(
@@ -41,7 +39,7 @@ class KeyedTable(VersionedTable):
         location: str,
         schema: StructType | str,
         key: Sequence[str],
-        stripe: Column | None = None,
+        stripe: Stripes | None = None,
         min_stripe_rows: int = 100_000,
         fold_after: int = 100,
     ):
@@ -52,25 +50,18 @@ class KeyedTable(VersionedTable):
         self._fold_after = fold_after
 
     def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
-        striped = None
-        if self._stripe is not None:
-            labelled = self._typed(rows).withColumn(_STRIPE, self._stripe)
-            striped = clustered_by(labelled, _STRIPE, self._min_stripe_rows)
-        if striped is None:
-            super().replace(rows, number, **options)
-        else:
-            self._commit(striped, Kind.FULL, number, [_STRIPE], **options)
+        self._write(self._typed(rows), Kind.FULL, number, **options)
 
     def revise(self, signed: DataFrame, number: int | None = None) -> None:
         """Store a revision. A key with no row of sign 1 in it is removed."""
         number = self._next_number() if number is None else number
-        self._commit(self._typed(signed, SIGN, f"{number} AS {_NUMBER}"), Kind.REVISION, number)
+        self._write(self._typed(signed, SIGN, f"{number} AS {_NUMBER}"), Kind.REVISION, number)
         *revisions, full = self._current()
         if len(revisions) < self._fold_after:
             return
         revised = self._load_revisions(revisions)
         if 2 * estimated_bytes(revised) < estimated_bytes(self._load(full, self.schema)):
-            self._commit(self._last_mentions(revised), Kind.DIGEST, number)
+            self._write(self._last_mentions(revised), Kind.DIGEST, number)
         else:
             self.compact()
 
@@ -84,7 +75,10 @@ class KeyedTable(VersionedTable):
             return super().read()
         revised = self._load_revisions(revisions)
         touched = revised.select(*self.key).distinct()
-        near, far = self._split_by_stripe(full, touched)
+        stored, is_near = self._load(full, self.schema), F.lit(True)
+        if STRIPE in stored.columns:
+            is_near = F.col(STRIPE).isin(*self._stripe.around(touched).stripes)
+        near, far = (stored.where(side).select(*self.schema.names) for side in (is_near, ~is_near))
         same_key = [
             near[name].eqNullSafe(touched[name])
             if self.schema[name].nullable
@@ -93,8 +87,11 @@ class KeyedTable(VersionedTable):
         ]
         return far.union(near.join(touched, same_key, "left_anti")).union(self._newest(revised))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of `wanted` in its columns, which never change."""
+    def lookup(self, wanted: DataFrame, at_least: int | None = None) -> DataFrame:
+        """The current rows that equal a row of `wanted` in its columns, which never change.
+
+        Where the striped column only ever rises for a key, it may be bounded by `at_least`.
+        """
         *revisions, full = self._current()
         is_whole_key = set(self.key) <= set(wanted.columns)
 
@@ -103,15 +100,16 @@ class KeyedTable(VersionedTable):
                 return rows.join(wanted, wanted.columns, "left_semi")
             return skew_join(rows, wanted, wanted.columns, spread_by=self.key, how="left_semi")
 
+        is_recent = F.lit(True) if at_least is None else F.col(self._stripe.column) >= at_least
+        vicinity, stored = self._around(wanted), self._load(full, self.schema).where(is_recent)
         if not revisions:
-            near, _ = self._split_by_stripe(full, wanted)
-            return matching(near).select(*self.schema.names)
-        revised = self._load_revisions(revisions)
-        # A key that has been revised needs no look at the full commit.
-        unrevised = wanted.join(revised, self.key, "left_anti") if is_whole_key else wanted
-        near, _ = self._split_by_stripe(full, unrevised)
-        stored = near.selectExpr("*", f"1 AS {SIGN}", f"-1 AS {_NUMBER}").union(revised)
-        return self._newest(matching(stored))
+            return matching(_near(stored, vicinity)).select(*self.schema.names)
+        revised = self._load_revisions(revisions, vicinity).where(is_recent)
+        if is_whole_key and STRIPE in stored.columns:
+            # A key that has been revised needs no look at the full commit.
+            vicinity = self._around(wanted.join(matching(revised), self.key, "left_anti"))
+        unrevised = _near(stored, vicinity).selectExpr("*", f"1 AS {SIGN}", f"-1 AS {_NUMBER}")
+        return self._newest(matching(unrevised.union(revised)))
 
     def revisions_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
         """The number and signed rows of each revision that came after `number`, oldest first."""
@@ -119,18 +117,30 @@ class KeyedTable(VersionedTable):
         for commit in reversed([commit for commit in later if commit.kind is Kind.REVISION]):
             yield commit.number, self._load_revisions([commit]).drop(_NUMBER)
 
-    def _split_by_stripe(self, full: Commit, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of a full commit that share a stripe with a row of `wanted`, and the others."""
-        folders = files.list_names(self.spark, full.location) if self._stripe is not None else []
-        is_near = F.lit(True)
-        if any(name.startswith(f"{_STRIPE}=") for name in folders):
-            is_near = F.col(_STRIPE).isin(wanted.agg(F.collect_set(self._stripe)).first()[0])
-        rows, names = self._load(full, self.schema), self.schema.names
-        return rows.where(is_near).select(*names), rows.where(~is_near).select(*names)
+    def _around(self, wanted: DataFrame) -> Vicinity | None:
+        is_striped = self._stripe is not None and self._stripe.column in wanted.columns
+        return self._stripe.around(wanted) if is_striped else None
 
-    def _load_revisions(self, commits: Sequence[Commit]) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: Kind, number: int | None, **options) -> None:
+        partition_by = []
+        if self._stripe is not None:
+            labelled = rows.withColumn(STRIPE, self._stripe.number())
+            if kind is not Kind.REVISION:
+                striped = clustered_by(labelled, STRIPE, self._min_stripe_rows)
+                if striped is not None:
+                    rows, partition_by = striped, [STRIPE]
+            rows = rows.sortWithinPartitions(*partition_by, self._stripe.column)
+        self._commit(rows, kind, number, partition_by, **_PAGES, **options)
+
+    def _load_revisions(
+        self, commits: Sequence[Commit], vicinity: Vicinity | None = None
+    ) -> DataFrame:
+        """A digest is read on its own, since it may be partitioned."""
         schema = StructType(list(self.schema)).add(SIGN, IntegerType()).add(_NUMBER, IntegerType())
-        return self.spark.read.schema(schema).parquet(*(commit.location for commit in commits))
+        by_kind = groupby(commits, lambda commit: commit.kind)
+        folders = ([commit.location for commit in same] for _, same in by_kind)
+        reader = self.spark.read.schema(schema)
+        return stack(_near(reader.parquet(*some), vicinity) for some in folders)
 
     def _last_mentions(self, signed: DataFrame) -> DataFrame:
         """Per key, its row in the latest commit that has one; the row put in, if it has two."""
@@ -140,3 +150,7 @@ class KeyedTable(VersionedTable):
 
     def _newest(self, signed: DataFrame) -> DataFrame:
         return self._last_mentions(signed).where(F.col(SIGN) > 0).drop(SIGN, _NUMBER)
+
+
+def _near(rows: DataFrame, vicinity: Vicinity | None) -> DataFrame:
+    return (rows if vicinity is None else rows.where(vicinity.of(rows))).drop(STRIPE)

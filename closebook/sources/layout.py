@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import estimated_bytes
+
 MAX_FILES_PER_TASK = 4
 
 
@@ -13,6 +15,8 @@ def clustered_by(rows: DataFrame, column: str, min_rows: int) -> DataFrame | Non
     A table that was written in time order usually is arranged well already. Finding that out reads
     the one column, which is far cheaper than shuffling them all.
     """
+    if estimated_bytes(rows) < min_rows:
+        return None
     pieces = rows.select(F.spark_partition_id().alias("task"), column).groupBy("task", column)
     total, values, files, tasks = (
         pieces.count()

@@ -8,6 +8,8 @@ disturbed. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -16,8 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.sources import files
+from closebook.sources.views import parquet_table
 
-_FOLDER_NAME = re.compile(r"(\d+)-(revision|digest|full)-[0-9a-f]+")
+# A commit's folder is named like a partition of this column, so that SQL can choose one.
+COMMIT = "commit"
+_FOLDER_NAME = re.compile(rf"(?:{COMMIT}=)?(\d+)-(revision|digest|full)-[0-9a-f]+")
+
+_listings: ContextVar[dict | None] = ContextVar("listings", default=None)
+
+
+@contextmanager
+def remembering_commits() -> Iterator[None]:
+    """List each table's commits only once within the block, whose thread is their only writer."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
 
 
 class Kind(IntEnum):
@@ -29,7 +46,7 @@ class Kind(IntEnum):
 
 
 class Commit(NamedTuple):
-    """One write. Of two with the same number, the greater kind stands in for the other."""
+    """One write. Of two with the same number, the greater kind or else the later one counts."""
 
     number: int
     kind: Kind
@@ -90,16 +107,27 @@ class VersionedTable:
 
     def _commits(self) -> Iterator[Commit]:
         """The finished commits, newest first."""
-        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.location))
-        attempts = [
-            Commit(int(match[1]), Kind[match[2].upper()], f"{self.location}/{match[0]}")
-            for match in matches
-            if match
-        ]
+        attempts = self._attempts()
         for commit in sorted(attempts, reverse=True):
-            if files.exists(self.spark, f"{commit.location}/_SUCCESS"):
+            attempts[commit] = attempts[commit] or files.exists(
+                self.spark, f"{commit.location}/_SUCCESS"
+            )
+            if attempts[commit]:
                 yield commit
 
+    def _attempts(self) -> dict[Commit, bool]:
+        """Every write that was begun, and whether it is known to have finished."""
+        listings = _listings.get()
+        listings = {} if listings is None else listings
+        if self.location not in listings:
+            matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.location))
+            listings[self.location] = {
+                Commit(int(match[1]), Kind[match[2].upper()], f"{self.location}/{match[0]}"): False
+                for match in matches
+                if match
+            }
+        return listings[self.location]
+
     def _current(self) -> list[Commit]:
         """The commits that make up the table, newest first: revisions, a digest, a full one."""
         commits = []
@@ -130,10 +158,31 @@ class VersionedTable:
         **options,
     ) -> None:
         number = self._next_number() if number is None else number
-        folder = f"{number:08d}-{kind.name.lower()}-{uuid.uuid4().hex[:8]}"
+        attempts = self._attempts()
+        earlier = sum(attempt.number == number for attempt in attempts)
+        folder = f"{COMMIT}={number:08d}-{kind.name.lower()}-{earlier:06x}{uuid.uuid4().hex[:8]}"
+        commit = Commit(number, kind, f"{self.location}/{folder}")
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .options(**options)
             .partitionBy(*partition_by)
-            .parquet(f"{self.location}/{folder}")
+            .parquet(commit.location)
+        )
+        attempts[commit] = True
+
+
+class PublishedTable(VersionedTable):
+    """A table that also announces each finished commit in a text file, where SQL can find it."""
+
+    def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
+        super().replace(rows, number, **options)
+        commit = self.current_folder().rpartition("=")[2]
+        files.write_text(self.spark, f"{self.location}_commits/{commit}", commit)
+
+    def query(self) -> str:
+        """SQL text for the rows of the latest announced commit, which reads no other folder."""
+        announced = f"{self.location}_commits".replace("`", "``")
+        return (
+            f"SELECT {', '.join(self.schema.names)} FROM {parquet_table(self.location)}"
+            f" WHERE `{COMMIT}` = (SELECT max(value) FROM text.`{announced}`)"
         )

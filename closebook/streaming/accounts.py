@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from closebook.functions.clock import today
 from closebook.functions.money import MONEY
-from closebook.jobs.upsert import DEALING_DETAILS, StoredLedger
+from closebook.jobs.upsert import BY_LOGIN, DEALING_DETAILS, StoredLedger
 from closebook.operators.merge import added_amounts
 from closebook.plans.enrich import real_accounts
 from closebook.plans.pnl.periods import PERIOD_ROWS_SCHEMA, period_rows, with_comparisons
 from closebook.plans.pnl.statement import equity_and_pnl, postings_of
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN, KeyedTable
+from closebook.sources.workspace import materialize
+from closebook.streaming.derived import ACCOUNT_TABLES, Basis
 from closebook.streaming.feed import Feed, StreamJob
 
 _STANDINGS_SCHEMA = (
@@ -22,40 +24,58 @@ _STANDINGS_SCHEMA = (
 )
 
 
+def signed_postings(moved: DataFrame) -> DataFrame:
+    """The postings of a merge's signed ledger rows, with amounts negated where it took one out."""
+    return postings_of(moved).withColumn("amount", F.col("amount") * F.col(SIGN))
+
+
 class LiveAccountPnl(StreamJob):
     """Keeps the ledger, each account's exact standing, and the live table that is rounded from it.
 
-    A batch revises only the accounts that it touches. Accounts, rates and baselines are fixed once
-    per report date, so that touched and untouched accounts stay comparable.
+    A batch revises only the accounts that it touches. When the date, accounts, rates or baselines
+    change, all standings are converted anew, without another look at the ledger.
     """
 
-    def __init__(self, book: Book, as_of: date, store: str | None = None):
+    def __init__(
+        self, book: Book, as_of: date | None = None, store: str | None = None, zone: str = "UTC"
+    ):
         super().__init__(book, store, "stream_live_account_pnl")
-        self.as_of = as_of
+        self.as_of, self.zone = as_of, zone
         self.ledger = StoredLedger(book, self.folder, without=DEALING_DETAILS)
-        day = f"{self.folder}/{as_of}"
-        self.standings = KeyedTable(self.spark, f"{day}/standings", _STANDINGS_SCHEMA, ["login"])
-        self.live = KeyedTable(
-            self.spark, f"{day}/live_account_pnl", PERIOD_ROWS_SCHEMA, ["login", "effective_period"]
+        self.standings = KeyedTable(
+            self.spark, f"{self.folder}/standings", _STANDINGS_SCHEMA, ["login"], BY_LOGIN
         )
-        self.standings.create_if_absent(self._starting_standings, self.ledger.table.version)
-        self.live.create_if_absent(
-            lambda: period_rows(self.standings.read().where("is_real")), self.standings.version
+        key = ["login", "effective_period"]
+        self.live = KeyedTable(
+            self.spark, f"{self.folder}/live_account_pnl", PERIOD_ROWS_SCHEMA, key, BY_LOGIN
         )
-
-    def _starting_standings(self) -> DataFrame:
-        accounts = real_accounts(self.book).select("login", F.lit(True).alias("is_real"))
-        totals = equity_and_pnl(postings_of(self.ledger.read()))
-        return with_comparisons(accounts.join(totals, "login", "left"), self.book, self.as_of)
+        self._basis = Basis(self.spark, f"{self.live.location}/_basis")
 
     def apply(self, batch: DataFrame) -> None:
         self.ledger.merge(batch)
-        for number, moved in self.ledger.movements_after(self.standings.version):
-            signed = postings_of(moved).withColumn("amount", F.col("amount") * F.col(SIGN))
-            self.standings.revise(added_amounts(self.standings, equity_and_pnl(signed)), number)
+
+    def publish(self, book: Book) -> None:
+        if self.standings.version is not None:
+            for number, moved in self.ledger.movements_after(self.standings.version):
+                moves = equity_and_pnl(signed_postings(moved))
+                self.standings.revise(added_amounts(self.standings, moves), number)
+        as_of = self.as_of or today(self.zone)
+        tables = (*ACCOUNT_TABLES, "account_mappings", "live_rates", "account_history")
+        self._basis.renew(lambda: self._convert_all(book, as_of), as_of, book.fingerprint(*tables))
         for number, revised in self.standings.revisions_after(self.live.version):
             self.live.revise(period_rows(revised.where("is_real"), SIGN), number)
 
+    def _convert_all(self, book: Book, as_of: date) -> None:
+        if self.standings.version is None:
+            totals = equity_and_pnl(postings_of(self.ledger.read()))
+        else:
+            totals = self.standings.read().select("login", "equity", "pnl")
+        real = real_accounts(book).select("login", F.lit(True).alias("is_real"))
+        standings = materialize(with_comparisons(totals.join(real, "login", "full"), book, as_of))
+        version = self.ledger.table.version
+        self.standings.replace(standings, version)
+        self.live.replace(period_rows(standings.where("is_real")), version)
+
     def result(self) -> DataFrame:
         return self.live.read()
 
@@ -66,7 +86,11 @@ def stream_live_account_pnl(
     as_of: date | None = None,
     store: str | None = None,
     feed: Feed | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
-    """Keep every account's live P&L and period changes current as ledger changes arrive."""
-    as_of = as_of or today()
-    return LiveAccountPnl(Book.of(spark, source), as_of, store).run(feed)
+    """Keep every account's live P&L and period changes current as ledger changes arrive.
+
+    Every refresh uses the current accounts and rates. Without `as_of` the job follows today's date
+    in `zone`.
+    """
+    return LiveAccountPnl(Book.of(spark, source), as_of, store, zone).run(feed)

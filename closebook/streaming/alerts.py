@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from closebook.functions.ledger import is_open, is_trade, net_amount
 from closebook.functions.money import cents, to_eur
-from closebook.jobs.upsert import TICKETS_PER_STRIPE
+from closebook.jobs.upsert import BY_TICKET
 from closebook.operators.merge import difference, unseen_rows
 from closebook.operators.scan import Frame, max_of, scan
 from closebook.plans.enrich import join_live_rates, join_real_accounts_by_row
 from closebook.sources.book import Book, Source
-from closebook.sources.keyed import KeyedTable, stripes_of
+from closebook.sources.keyed import KeyedTable
 from closebook.streaming.feed import Feed, StreamJob
 
 LOSS_LIMIT_EUR = -100
@@ -29,7 +29,7 @@ class LossAlerts(StreamJob):
 
     def __init__(self, book: Book, store: str | None = None):
         super().__init__(book, store, "stream_loss_alerts")
-        key, stripe = ["ticket", "version"], stripes_of("ticket", TICKETS_PER_STRIPE)
+        key, stripe = ["ticket", "version"], BY_TICKET
         self.valuations = KeyedTable(self.spark, f"{self.folder}/valuations", _SCHEMA, key, stripe)
         self.alerts = KeyedTable(self.spark, f"{self.folder}/loss_alerts", _SCHEMA, key, stripe)
         self.valuations.create_if_absent()

@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from closebook.functions.clock import utc_date
+from closebook.functions.clock import DAY, utc_date
 from closebook.functions.money import as_doubles, exact_sum, or_zero
 from closebook.sources import files
 from closebook.sources.book import Book, Source
 from closebook.sources.schemas import TRADE_CHANGES
+from closebook.sources.stripes import Stripes
 from closebook.streaming.feed import Feed, StreamJob
 
 _SCHEMA = StructType(list(TRADE_CHANGES)).add("record_date", DateType())
 _CHANGE = ["ticket", "version"]
+_BY_TIME = Stripes("record_time", DAY)
 
 
 class ChangeArchive(StreamJob):
     """Appends the changes that the archive does not hold yet, in folders by record date.
 
-    A repeat has the date of its original, so only the dates in a batch are searched. The archive
-    is thus its own memory of what was seen, and no state grows in the stream.
+    A repeat has the record time of its original, so only the folders and pages around a batch's
+    times are searched. The archive is thus its own memory, and no state grows in the stream.
     """
 
     def __init__(self, book: Book, store: str | None = None):
@@ -35,11 +37,20 @@ class ChangeArchive(StreamJob):
         return feed.withColumn("record_date", utc_date("record_time"))
 
     def apply(self, batch: DataFrame) -> None:
-        dates = batch.agg(F.collect_set("record_date")).first()[0]
-        archived = self.read().where(F.col("record_date").isin(dates))
-        unseen = batch.dropDuplicates(_CHANGE).join(archived, _CHANGE, "left_anti")
-        by_date = unseen.hint("rebalance", "record_date").write.partitionBy("record_date")
-        by_date.mode("append").parquet(self.location)
+        unseen = batch.dropDuplicates(_CHANGE)
+        dates = batch.agg(F.collect_set(F.col("record_date").cast("string"))).first()[0]
+        folders = [f"{self.location}/record_date={day}" for day in dates]
+        if folders := [folder for folder in folders if files.exists(self.spark, folder)]:
+            archived = self.spark.read.schema(TRADE_CHANGES).parquet(*folders)
+            near = archived.where(_BY_TIME.around(batch).ranges).select(*_CHANGE)
+            seen = near.join(batch.select(*_CHANGE).distinct(), _CHANGE, "left_semi")
+            unseen = unseen.join(seen, _CHANGE, "left_anti")
+        (
+            unseen.hint("rebalance", "record_date")
+            .sortWithinPartitions("record_date", _BY_TIME.column)
+            .write.partitionBy("record_date")
+            .parquet(self.location, mode="append")
+        )
 
     def result(self) -> DataFrame:
         summary = self.read().groupBy("record_date")

@@ -9,51 +9,64 @@ from closebook.functions.clock import today
 from closebook.functions.money import MONEY
 from closebook.jobs.upsert import DEALING_DETAILS, StoredLedger
 from closebook.plans.pnl.broker import FIGURES, LEDGER_COMPONENTS, broker_figures, ledger_components
-from closebook.rules import SEGMENT
+from closebook.rules import SEGMENT, TRADING_DAY_START
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN
 from closebook.sources.versioned import VersionedTable
+from closebook.streaming.derived import ACCOUNT_TABLES, SEGMENT_COLUMNS, Basis, RunningTotals
 from closebook.streaming.feed import Feed, StreamJob
 
-_TOTALS_SCHEMA = ", ".join(
-    [f"{name} STRING" for name in SEGMENT] + [f"{name} {MONEY}" for name in LEDGER_COMPONENTS]
-)
+_TOTALS_SCHEMA = ", ".join([SEGMENT_COLUMNS, *(f"{name} {MONEY}" for name in LEDGER_COMPONENTS)])
 _FIGURES_SCHEMA = ", ".join(f"{name} DOUBLE" for name in FIGURES)
 
 
 class LiveBrokerPnl(StreamJob):
     """Keeps the ledger, and exact totals per segment that each batch moves by what it changed.
 
-    The ledger is summed once per report date, with the accounts' groups as they are then. Rates and
-    last night's snapshot are read afresh for every publication.
+    The ledger is summed anew only when the date or the accounts have changed. Without `as_of` the
+    job follows today's date in `zone`.
     """
 
-    def __init__(self, book: Book, as_of: date, store: str | None = None):
+    def __init__(
+        self,
+        book: Book,
+        as_of: date | None = None,
+        store: str | None = None,
+        zone: str = "UTC",
+        day_start: int = TRADING_DAY_START,
+    ):
         super().__init__(book, store, "stream_live_broker_pnl")
-        self.as_of = as_of
+        self.as_of, self.zone, self.day_start = as_of, zone, day_start
         self.ledger = StoredLedger(book, self.folder, without=DEALING_DETAILS)
-        self.totals = VersionedTable(self.spark, f"{self.folder}/{as_of}/totals", _TOTALS_SCHEMA)
-        self.figures = VersionedTable(self.spark, f"{self.folder}/{as_of}/figures", _FIGURES_SCHEMA)
-        self.totals.create_if_absent(
-            lambda: ledger_components(self.ledger.read(), book, as_of), self.ledger.table.version
+        self.totals = RunningTotals(
+            self.ledger.table, f"{self.folder}/totals", _TOTALS_SCHEMA, SEGMENT
         )
+        self.figures = VersionedTable(self.spark, f"{self.folder}/figures", _FIGURES_SCHEMA)
+        self._basis = Basis(self.spark, f"{self.figures.location}/_basis")
 
     def apply(self, batch: DataFrame) -> None:
         self.ledger.merge(batch)
-        for number, moved in self.ledger.movements_after(self.totals.version):
-            moves = ledger_components(moved, self.book, self.as_of, weight=F.col(SIGN))
-            sums = (F.sum(name).alias(name) for name in LEDGER_COMPONENTS)
-            totals = self.totals.read().unionByName(moves).groupBy(*SEGMENT).agg(*sums)
-            self.totals.replace(totals, number)
-        self.publish()
 
-    def publish(self) -> None:
-        """Store the figures for the totals as they stand."""
-        self.figures.replace(broker_figures(self.totals.read(), self.book.reopened(), self.as_of))
+    def publish(self, book: Book) -> None:
+        as_of = self.as_of or today(self.zone)
+        facts = (as_of, self.zone, self.day_start, book.fingerprint(*ACCOUNT_TABLES))
+
+        def summarise(signed: DataFrame) -> DataFrame:
+            rows = signed.where("NOT is_deleted")
+            return ledger_components(
+                rows, book, as_of, self.zone, weight=F.col(SIGN), day_start=self.day_start
+            )
+
+        def store_figures() -> None:
+            totals = self.totals.catch_up(summarise, *facts)
+            self.figures.replace(broker_figures(totals, book, as_of))
+
+        conversion = book.fingerprint("live_rates", "segment_history")
+        self._basis.renew(store_figures, self.ledger.table.version, conversion, *facts)
 
     def result(self) -> DataFrame:
         if self.figures.version is None:
-            self.publish()
+            self.refresh()
         return self.figures.read()
 
 
@@ -63,7 +76,12 @@ def stream_live_broker_pnl(
     as_of: date | None = None,
     store: str | None = None,
     feed: Feed | None = None,
+    zone: str = "UTC",
+    day_start: int = TRADING_DAY_START,
 ) -> DataFrame:
-    """Keep the broker's P&L of the day current as ledger changes arrive."""
-    as_of = as_of or today()
-    return LiveBrokerPnl(Book.of(spark, source), as_of, store).run(feed)
+    """Keep the broker's P&L of the day current as ledger changes arrive.
+
+    Every publication uses the current accounts and rates. The trading day starts `day_start`
+    seconds after midnight in `zone`, and without `as_of` the job moves on from day to day.
+    """
+    return LiveBrokerPnl(Book.of(spark, source), as_of, store, zone, day_start).run(feed)

@@ -1,24 +1,32 @@
 """Reading a feed of Parquet files as a stream, and running a job over it."""
 
+import hashlib
 import math
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.sources import files
 from closebook.sources.book import Book
 from closebook.sources.schemas import INPUTS, conform
-from closebook.sources.versioned import VersionedTable
+from closebook.sources.versioned import remembering_commits
 from closebook.sources.workspace import store_or_scratch
 
 REPLAY_BATCHES = 3
+# How often a polling job looks for a new date, new rates or new accounts while its feed is quiet.
+REFRESH_SECONDS = 30
+
+_DELIVERY = "delivery"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files keep arriving.
+    """A folder in which Parquet files keep arriving, each under a new name.
 
     With an `interval` such as "1 minute" a job polls it until stopped. Without one it takes what
     has arrived and ends.
@@ -35,8 +43,14 @@ class Feed:
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        reader = spark.readStream.schema(INPUTS[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.location)
+        return (
+            spark.readStream.schema(INPUTS[table])
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("recursiveFileLookup", True)
+            # Spark would skip a file that is dated a week before the newest one.
+            .option("maxFileAge", "100000d")
+            .parquet(self.location)
+        )
 
 
 class StreamJob(ABC):
@@ -53,6 +67,7 @@ class StreamJob(ABC):
         self.book = book
         self.spark = book.spark
         self.folder = f"{store_or_scratch(book.spark, store)}/{name}"
+        self._writing = threading.RLock()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The part of the feed that the job needs. Filters placed here reach the file scan."""
@@ -62,38 +77,81 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one prepared batch."""
 
+    def publish(self, book: Book) -> None:
+        """Bring up to date what also depends on the date, or on the book as it is now."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow any streaming DataFrame with the feed's columns, from the last checkpoint."""
+    def refresh(self, batch: DataFrame | None = None) -> None:
+        """Apply a batch, if there is one, and publish."""
+        with self._writing, remembering_commits():
+            self.book = self.book.reopened()
+            if batch is not None:
+                self.apply(batch)
+            self.publish(self.book)
+
+    def start(
+        self, feed: DataFrame, interval: str | None = None, source: str = "default"
+    ) -> StreamingQuery:
+        """Follow any streaming DataFrame with the feed's columns, from its source's checkpoint."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        checkpoint = hashlib.sha1(source.encode()).hexdigest()
         return (
             self.prepare(conform(feed, INPUTS[self.feed_table], self.feed_table))
-            .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.foreachBatch(lambda batch, _: self.refresh(batch))
+            .option("checkpointLocation", f"{self.folder}/checkpoints/{checkpoint}")
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, feed: Feed | None = None) -> DataFrame:
-        """Follow a feed, by default the book's recorded one, to its end and return the result."""
-        feed = feed or self._replay()
-        query = self.start(feed.read(self.spark, self.feed_table), feed.interval)
+    def follow(self, feed: Feed | None = None) -> StreamingQuery:
+        """Start on a feed, by default the book's recorded one."""
+        feed = feed or self._stage_recorded_feed()
+        return self.start(feed.read(self.spark, self.feed_table), feed.interval, feed.location)
+
+    def run(self, feed: Feed | None = None, *beside: StreamingQuery) -> DataFrame:
+        """Follow a feed, and any queries that run `beside` it, to the end and return the result."""
+        queries = list(beside)
         try:
-            query.awaitTermination()
+            queries.append(self.follow(feed))
+            while not all([query.awaitTermination(REFRESH_SECONDS) for query in queries]):
+                self.refresh()
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
+        self.refresh()
         return self.result()
 
-    def _replay(self) -> Feed:
-        """The recorded feed in several batches. If it has too few files, a copy is split once."""
-        recorded, location = self.book.table(self.feed_table), self.book.location(self.feed_table)
-        if location is None or len(recorded.inputFiles()) < REPLAY_BATCHES:
-            copy = VersionedTable(self.spark, f"{self.folder}/replay", recorded.schema)
-            if copy.version is None:
-                rows_per_file = math.ceil(recorded.count() / REPLAY_BATCHES)
-                copy.replace(recorded, maxRecordsPerFile=rows_per_file)
-            recorded, location = copy.read(), copy.current_folder()
-        return Feed(location, math.ceil(len(recorded.inputFiles()) / REPLAY_BATCHES))
+    def _stage_recorded_feed(self) -> Feed:
+        """Copy what is new in the recorded feed into the job's inbox, split for several batches.
+
+        A delivery is a file, known by its path, length and modification time, so one that is
+        replaced counts as new. A table that does not lie in files is one delivery.
+        """
+        book, inbox = self.book.reopened(), f"{self.folder}/inbox"
+        if book.location(self.feed_table):
+            modified = F.unix_micros("_metadata.file_modification_time")
+            identity = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified)
+        else:
+            identity = F.lit(book.fingerprint(self.feed_table))
+
+        def staged() -> set[str]:
+            return {name.partition("=")[2] for name in files.list_names(self.spark, inbox)} - {""}
+
+        files.make_folder(self.spark, inbox)
+        known = staged()
+        recorded = book.table(self.feed_table).withColumn(_DELIVERY, F.sha1(identity))
+        new = recorded.where(~F.col(_DELIVERY).isin(*known))
+        if not (rows := new.count()):
+            return Feed(inbox)
+        (
+            new.write.option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", math.ceil(rows / REPLAY_BATCHES))
+            .partitionBy(_DELIVERY)
+            .parquet(inbox, mode="overwrite")
+        )
+        added = (f"{inbox}/{_DELIVERY}={delivery}" for delivery in staged() - known)
+        parts = self.spark.read.schema(new.schema).parquet(*added).inputFiles()
+        return Feed(inbox, math.ceil(len(parts) / REPLAY_BATCHES))

@@ -5,15 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import HOUR, epoch_of, slot, today
+from closebook.functions.clock import DAY, HOUR, epoch_of, slot, today
 from closebook.functions.ledger import is_trade, net_amount
 from closebook.functions.money import CONVERTED, as_doubles, to_eur
-from closebook.jobs.upsert import TICKETS_PER_STRIPE
+from closebook.jobs.upsert import BY_TICKET
 from closebook.operators.joins import skew_join
 from closebook.operators.merge import added_amounts, newer_versions
 from closebook.plans.enrich import join_live_rates, real_accounts
 from closebook.sources.book import Book, Source
-from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
+from closebook.sources.keyed import SIGN, KeyedTable
+from closebook.sources.stripes import Stripes
 from closebook.sources.workspace import materialize
 from closebook.streaming.feed import Feed, StreamJob
 
@@ -37,13 +38,15 @@ class HourlyRealisedPnl(StreamJob):
             f"ticket BIGINT NOT NULL, version BIGINT, hour_start TIMESTAMP, symbol STRING,"
             f" pnl_eur {CONVERTED}",
             key=["ticket"],
-            stripe=stripes_of("ticket", TICKETS_PER_STRIPE),
+            stripe=BY_TICKET,
         )
         self.hours = KeyedTable(
             self.spark,
             f"{self.folder}/hourly_realised_pnl",
-            f"hour_start TIMESTAMP NOT NULL, symbol STRING, trade_count BIGINT, pnl_eur {CONVERTED}",
+            "hour_start TIMESTAMP NOT NULL, symbol STRING, trade_count BIGINT,"
+            f" pnl_eur {CONVERTED}",
             key=_HOUR_KEY,
+            stripe=Stripes("hour_start", DAY),
         )
         self.tickets.create_if_absent()
         self.hours.create_if_absent()

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import slot
+from closebook.functions.clock import DAY, slot
 from closebook.functions.ledger import is_first_version, is_trade
 from closebook.functions.money import or_zero
-from closebook.jobs.upsert import TICKETS_PER_STRIPE
+from closebook.jobs.upsert import BY_TICKET
 from closebook.operators.merge import difference, unseen_rows
 from closebook.sources.book import Book, Source
-from closebook.sources.keyed import KeyedTable, stripes_of
+from closebook.sources.keyed import KeyedTable
+from closebook.sources.stripes import Stripes
 from closebook.streaming.feed import Feed, StreamJob
 
 MAX_PAUSE = 1800
 
 
 class TradingSessions(StreamJob):
-    """Merges the new openings of a batch into the stored sessions of their accounts."""
+    """Merges the new openings of a batch into the accounts' sessions that they can reach."""
 
     def __init__(self, book: Book, store: str | None = None):
         super().__init__(book, store, "stream_trading_sessions")
@@ -25,7 +26,7 @@ class TradingSessions(StreamJob):
             f"{self.folder}/openings",
             "ticket BIGINT NOT NULL, login BIGINT, record_time BIGINT, volume INT",
             key=["ticket"],
-            stripe=stripes_of("ticket", TICKETS_PER_STRIPE),
+            stripe=BY_TICKET,
         )
         self.sessions = KeyedTable(
             self.spark,
@@ -33,6 +34,7 @@ class TradingSessions(StreamJob):
             "login BIGINT NOT NULL, first_time BIGINT NOT NULL, last_time BIGINT,"
             " trade_count BIGINT, total_volume BIGINT",
             key=["login", "first_time"],
+            stripe=Stripes("last_time", DAY),
         )
         self.openings.create_if_absent()
         self.sessions.create_if_absent()
@@ -43,7 +45,8 @@ class TradingSessions(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         self.openings.revise(unseen_rows(self.openings, batch))
         for number, openings in self.openings.revisions_after(self.sessions.version):
-            stored = self.sessions.lookup(openings.select("login").distinct())
+            earliest = openings.agg(F.min("record_time")).first()[0] or 0
+            stored = self.sessions.lookup(openings.select("login").distinct(), earliest - MAX_PAUSE)
             merged = _merge_spans(stored.unionByName(_short_spans(openings)))
             self.sessions.revise(difference(stored, merged), number)
 

@@ -9,7 +9,8 @@ from closebook.functions.money import exact
 from closebook.operators.merge import unseen_rows
 from closebook.operators.scan import scan, sum_of
 from closebook.sources.book import Book, Source
-from closebook.sources.keyed import SIGN, KeyedTable, stripes_of
+from closebook.sources.keyed import SIGN, KeyedTable
+from closebook.sources.stripes import Stripes
 from closebook.streaming.feed import Feed, StreamJob
 
 
@@ -24,7 +25,7 @@ class QuickWithdrawals(StreamJob):
             "ticket BIGINT NOT NULL, day BIGINT NOT NULL, login BIGINT, record_time BIGINT,"
             " profit DOUBLE",
             key=["ticket", "day"],
-            stripe=stripes_of("day", 1),
+            stripe=Stripes("day", 1),
         )
         self.flagged = KeyedTable(
             self.spark,

@@ -58,6 +58,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans deliver when a DataFrame is computed."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.collect()
+    finally:
+        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = [leaves.apply(number) for number in range(leaves.size())]
+    scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

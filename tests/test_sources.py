@@ -1,5 +1,6 @@
 """Reading books, the shared workspace, and the three kinds of stored table."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,13 +13,14 @@ from closebook.jobs.histories import SEGMENT_HISTORY, UNREALISED_HISTORY
 from closebook.operators.merge import added_amounts, difference, newer_versions, unseen_rows
 from closebook.sources.constraints import ConstraintError
 from closebook.sources.history import History
-from closebook.sources.keyed import KeyedTable, stripes_of
+from closebook.sources.keyed import KeyedTable
 from closebook.sources.layout import clustered_by
 from closebook.sources.schemas import SchemaError
+from closebook.sources.stripes import Stripes
 from closebook.sources.versioned import VersionedTable
 from closebook.sources.workspace import materialize, shared_folder
 from tests.books import TODAY, days_ago, frame, trade, write_book
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, physical_plan, rows_scanned
 
 YESTERDAY = days_ago(1)
 
@@ -149,7 +151,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:
-        options = {"stripe": stripes_of("id", 10), "min_stripe_rows": 1, "fold_after": 3}
+        options = {"stripe": Stripes("id", 10), "min_stripe_rows": 1, "fold_after": 3}
         table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], **options)
         table.create_if_absent(lambda: self.rows(table, (1, 5), (11, 5), (21, 5)))
         return table
@@ -178,7 +180,7 @@ class TestKeyedTable:
         table.revise(unseen_rows(table, self.rows(table, (1, 0), (3, 1), (3, 1))))
 
         assert_rows(table.read(), [(1, 7), (2, 3), (3, 1), (21, 5)])
-        assert Path(table.current_folder()).name.startswith("00000003-full")
+        assert Path(table.current_folder()).name.startswith("commit=00000003-full")
         assert [number for number, _ in table.revisions_after(1)] == [2, 3]
 
     def test_small_revisions_of_a_large_table_are_folded_without_rewriting_it(self, table):
@@ -193,6 +195,27 @@ class TestKeyedTable:
         assert len({Path(file).parent.name for file in table.read().inputFiles()}) == 3
         assert len(list(table.revisions_after(1))) == 6
 
+    def test_a_large_digest_is_partitioned_and_pruned_like_a_full_commit(self, table):
+        table.replace(table.spark.range(50_000).selectExpr("id * 40960 AS id", "id AS version"))
+        for version in range(1, 4):
+            table.revise(newer_versions(table, self.rows(table, (11, version), (21, version))))
+
+        found = table.lookup(self.rows(table, (21, 0)).select("id"))
+
+        assert_rows(found, [(21, 3)])
+        assert re.search(r"commit_number.* PartitionFilters: \[[^]]*= 2\)\]", physical_plan(found))
+
+    def test_a_lookup_reads_no_more_from_a_table_ten_times_the_size(self, spark, tmp_path):
+        def scanned(size: int) -> int:
+            location, stripe = str(tmp_path / str(size)), Stripes("id", 2**20)
+            table = KeyedTable(spark, location, self.SCHEMA, ["id"], stripe, fold_after=1)
+            table.replace(spark.range(0, size, 1, 2).selectExpr("id", "xxhash64(id) AS version"))
+            revised = spark.range(0, size, 20, 1).selectExpr("id", "0 AS version", "1 AS sign")
+            table.revise(revised)
+            return rows_scanned(table.lookup(self.rows(table, (20, 0), (size - 1, 0)).select("id")))
+
+        assert scanned(1_000_000) < 2 * scanned(100_000) < 50_000
+
     def test_null_is_a_key_like_any_other(self, spark, tmp_path):
         schema = "day INT NOT NULL, name STRING, total BIGINT"
         table = KeyedTable(spark, str(tmp_path), schema, ["day", "name"])

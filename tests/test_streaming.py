@@ -1,12 +1,18 @@
 """Streaming jobs across stops, crashes within a batch, and late or repeated deliveries."""
 
 import itertools
+import os
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from closebook import Book, streaming
+from closebook import Book, jobs, streaming
 from closebook.definitions import definition
+from closebook.functions.clock import TODAY_VARIABLE
+from closebook.plans import pnl
 from closebook.sources.schemas import TRADE_CHANGES, SchemaError
 from closebook.sources.versioned import VersionedTable
 from closebook.streaming.alerts import LossAlerts
@@ -96,16 +102,98 @@ def test_a_replay_publishes_after_each_of_several_batches(spark, data_dir, tmp_p
     assert job.figures.version + 1 >= REPLAY_BATCHES
 
 
-def test_a_recorded_feed_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    book = write_book(tmp_path / "book")
+def test_a_recorded_feed_of_many_files_is_staged_only_once(spark, tmp_path):
+    book, store = write_book(tmp_path / "book"), tmp_path / "store"
     for version in range(1, 6):
         row = change(trade(1, float(version)), version)
         add_file(tmp_path / "book" / "trade_changes.parquet", "trade_changes", [row])
 
-    figures = streaming.stream_live_broker_pnl(spark, book, store=str(tmp_path))
+    streaming.stream_live_broker_pnl(spark, book, store=str(store))
+    stored = set(store.rglob("*.parquet"))
+    figures = streaming.stream_live_broker_pnl(spark, book, store=str(store))
 
     assert_rows(figures.select("closed_today_pnl"), [(5.0,)])
-    assert not list(tmp_path.rglob("replay"))
+    assert set(store.rglob("*.parquet")) == stored
+
+
+def test_reruns_take_in_files_that_were_added_backdated_or_replaced(spark, tmp_path):
+    tables, feeds = awkward_tables(seed=4), ("trade_changes", "rate_ticks")
+    book = tmp_path / "book"
+    write_book(book, **tables | {feed: tables[feed][::4] for feed in feeds})
+
+    def check(name: str) -> None:
+        result = getattr(streaming, name)(spark, str(book), store=str(tmp_path / name))
+        assert_rows(result, run_sql(definition(name), book))
+
+    for part in range(4):
+        for feed in feeds if part else ():
+            folder = book / f"{feed}.parquet"
+            add_file(folder, feed, tables[feed][part::4] + (part == 3) * tables[feed][::4])
+            os.utime(folder / f"part-{part}.parquet", (0, time.time() - 30 * DAY * (part == 2)))
+            if part == 3:
+                (folder / "part-3.parquet").replace(folder / "part-0.parquet")
+        with ThreadPoolExecutor(5) as pool:
+            list(pool.map(check, streaming.__all__))
+
+
+def test_a_file_dated_a_month_back_is_not_too_old_for_a_feed(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, streaming.stream_change_archive)
+    job.deliver(change(trade(1, 5.0), 1))
+    add_file(job.inbox, "trade_changes", [change(trade(2, 7.0), 1)])
+    os.utime(job.inbox / "part-1.parquet", (0, time.time() - 30 * DAY))
+    assert_rows(job.run(), [(TODAY, 2, 2, 0, 12.0)])
+
+
+@pytest.mark.parametrize(
+    ("stream", "report"),
+    [
+        (streaming.stream_live_broker_pnl, pnl.live_broker_pnl),
+        (streaming.stream_live_account_pnl, jobs.live_account_pnl),
+    ],
+)
+def test_a_restart_uses_the_current_accounts_and_rates(spark, tmp_path, stream, report):
+    rows = [trade(login, 20.0 * login, login=login, closing_time=0) for login in (1, 2, 3)]
+    tables = {
+        "trades": rows,
+        "users": [(1, "CY-usd", 0), (2, "CY-usd", 0)],
+        "account_groups": [("CY-usd", "USD"), ("test", "USD")],
+        "account_mappings": [(login, "USD", None) for login in (1, 2, 3)],
+        "live_rates": [("USD", 1.0)],
+    }
+    job = Deliveries(spark, tmp_path, stream, **tables)
+    job.deliver(change(rows[1], 2))
+
+    changed = {
+        "users": [(1, "test", 0), (2, "CY-usd", 0), (3, "CY-usd", 0)],
+        "live_rates": [("USD", 2.0)],
+    }
+    current = write_book(tmp_path / "current", **tables | changed | {"trades": rows[1:]})
+    for name in changed:
+        shutil.copy(f"{current}/{name}.parquet/part-0.parquet", tmp_path / f"book/{name}.parquet")
+
+    assert_rows(job.run(), report(spark, current))
+    assert_rows(report(spark, current), job.deliver(change(rows[0], 2, is_deleted=True)))
+
+
+def test_a_polling_job_moves_on_to_the_next_day_on_a_quiet_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("closebook.streaming.feed.REFRESH_SECONDS", 0.2)
+    add_file(tmp_path / "inbox", "trade_changes", [change(trade(1, 5.0), 1)])
+    job = LiveBrokerPnl(Book.of(spark, write_book(tmp_path)))
+
+    def wait_for(closed_today: float) -> None:
+        deadline = time.monotonic() + 60
+        while job.result().first().closed_today_pnl != closed_today:
+            assert time.monotonic() < deadline
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(job.run, Feed(str(tmp_path / "inbox"), interval="1 second"))
+        try:
+            wait_for(5.0)
+            monkeypatch.setenv(TODAY_VARIABLE, str(days_ago(-1)))
+            wait_for(0.0)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
 
 
 def test_an_account_at_break_even_loses_its_rows_and_regains_them(spark, tmp_path):
@@ -124,7 +212,7 @@ def test_a_corrected_trade_moves_to_its_new_hour(spark, tmp_path):
 def test_a_late_opening_joins_two_sessions(spark, tmp_path):
     job = Deliveries(spark, tmp_path, streaming.stream_trading_sessions)
     times = (0, 1800, 3600, 5401)
-    first, bridge, second, apart = (change(trade(time, record_time=time), 1) for time in times)
+    first, bridge, second, apart = (change(trade(at, record_time=at), 1) for at in times)
     assert len(job.deliver(first, second, apart)) == 3
     assert job.deliver(bridge, first) == [(1, 0, 3600, 3, 300), (1, 5401, 5401, 1, 100)]
 

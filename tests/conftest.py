@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from closebook import get_session
 from closebook.functions.clock import TODAY_VARIABLE
 from closebook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
-from tests.books import TODAY
+from tests.books import TODAY, write_book
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -56,3 +56,17 @@ def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder of the generated books", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def on_book(spark, tmp_path):
+    """Runs a report on a new book of the given tables, whose logins 1 to 3 are EUR accounts."""
+
+    def run(report, **tables: list):
+        accounts = {
+            "users": [(login, "CY-eur", 0) for login in (1, 2, 3)],
+            "account_mappings": [(login, "EUR", None) for login in (1, 2, 3)],
+        }
+        return report(spark, write_book(tmp_path / report.__name__, **accounts | tables))
+
+    return run

@@ -37,6 +37,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, help="folder in which the feed arrives; without it, replay")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--interval", help='keep polling the feed, such as "1 minute"')
+    elif parameter.name == "quotes":
+        command.add_argument(flag, help="folder in which quotes arrive; without it, replay")
     elif parameter.name == "as_of":
         command.add_argument(flag, type=date.fromisoformat, help="default: today")
     elif parameter.annotation == date | None:
@@ -55,8 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     report = REPORTS[options.pop("report")]
     output, output_format = options.pop("output"), options.pop("format")
     if "feed" in options:
-        feed = Feed(options["feed"], options.pop("files_per_batch"), options.pop("interval"))
-        options["feed"] = feed if feed.location else None
+        pace = options.pop("files_per_batch"), options.pop("interval")
+        for name in ("feed", "quotes"):
+            if options.get(name):
+                options[name] = Feed(options[name], *pace)
 
     book = Book.from_folder(get_session(), options.pop("source"))
     if histories := options.pop("histories"):

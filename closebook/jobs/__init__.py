@@ -1,6 +1,8 @@
 """Batch jobs that keep tables in a store. Every job can be run again after a stop or a failure."""
 
 from closebook.jobs.backfill import unrealised_backfill
+from closebook.jobs.carry_forward import ledger_carry_forward
+from closebook.jobs.dashboard import stored_dashboard
 from closebook.jobs.history_upkeep import account_history_periods, account_history_repair
 from closebook.jobs.live_accounts import live_account_pnl
 from closebook.jobs.load import ledger_load
@@ -12,18 +14,22 @@ from closebook.jobs.nightly import (
     nightly_unrealised_pnl,
 )
 from closebook.jobs.upsert import account_equity_refresh, ledger_upsert
+from closebook.jobs.version_history import ledger_version_history
 
 __all__ = [
     "account_equity_refresh",
     "account_history_periods",
     "account_history_repair",
     "end_of_day_close",
+    "ledger_carry_forward",
     "ledger_load",
     "ledger_upsert",
+    "ledger_version_history",
     "live_account_pnl",
     "nightly_account_pnl",
     "nightly_segment_pnl",
     "nightly_symbol_pnl",
     "nightly_unrealised_pnl",
+    "stored_dashboard",
     "unrealised_backfill",
 ]

@@ -20,6 +20,7 @@ from closebook.plans.audits.ledger import (
     overnight_gap_pnl,
     snapshot_constraint_check,
 )
+from closebook.plans.audits.statements import statement_ledger_reconciliation
 
 __all__ = [
     "account_mapping_audit",
@@ -38,4 +39,5 @@ __all__ = [
     "period_dropouts",
     "repeated_key_check",
     "snapshot_constraint_check",
+    "statement_ledger_reconciliation",
 ]

@@ -50,4 +50,5 @@ DORMANCY_DAYS = 90
 # Times of day, in seconds after midnight.
 TRADING_DAY_START = 2 * 3600
 UNREALISED_SNAPSHOT_TIME = 20 * 3600 + 30 * 60
+ACCOUNT_SNAPSHOT_TIME = 20 * 3600 + 59 * 60
 SEGMENT_SNAPSHOT_TIME = 21 * 3600 + 10 * 60

@@ -3,9 +3,11 @@
 The findings only steer how rows are spread over tasks. Results never depend on them.
 """
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,13 @@ class HotKeys:
         sizes = (F.when(_key_hash(self.keys).isin(*keys), size) for size, keys in by_size.items())
         return F.coalesce(*sizes, F.lit(1))
 
+    def last_slice(self) -> Column:
+        """The greatest slice that the hot key of a row can have."""
+        hashes = sorted(self.slices_by_hash)
+        lasts = dict(zip(hashes, accumulate(map(self.slices_by_hash.get, hashes)), strict=True))
+        by_hash = F.from_json(F.lit(json.dumps(lasts)), "MAP<STRING, INT>")
+        return F.try_element_at(by_hash, _key_hash(self.keys).cast("string"))
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, which rises with the order within a hot key and is 0 for other keys.
 

@@ -54,11 +54,15 @@ def exact_sum(amount: str, where: Column | None = None) -> Column:
     return (whole + fraction * F.expr(_UNIT)).cast(MONEY)
 
 
-def exact_sum_sql(amount: str, where: str = "true") -> str:
-    """The same sum as SQL text."""
-    parts = (_whole_units(amount), _hundred_millionths(amount))
-    whole, fraction = (f"sum(IF({where}, {part}, NULL))" for part in parts)
-    return f"CAST({whole} + {fraction} * {_UNIT} AS {MONEY})"
+def exact_parts_sql(amount: str) -> str:
+    """SQL text that selects an amount's two parts, as `whole` and `fraction`."""
+    return f"{_whole_units(amount)} AS whole, {_hundred_millionths(amount)} AS fraction"
+
+
+def exact_sum_sql(where: str) -> str:
+    """SQL text for the decimal sum of those parts over the rows that meet `where`."""
+    whole, fraction = (f"sum(IF({where}, {part}, NULL))" for part in ("whole", "fraction"))
+    return f"{whole} + {fraction} * {_UNIT}"
 
 
 def cents(amount: str) -> Column:

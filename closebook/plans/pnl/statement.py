@@ -16,7 +16,7 @@ from closebook.functions.ledger import (
     is_open,
     is_trade,
 )
-from closebook.functions.money import as_doubles, exact_sum, exact_sum_sql, or_zero
+from closebook.functions.money import as_doubles, exact_parts_sql, exact_sum, exact_sum_sql, or_zero
 from closebook.plans.enrich import join_real_accounts
 from closebook.rules import BUY, SEGMENT
 from closebook.sources.book import Book, Source
@@ -89,20 +89,22 @@ def publish_statement(book: Book) -> None:
     """Define the view `account_statement`, which follows the ledger without being refreshed."""
     conditions = {bucket: f"bucket = '{bucket}'" for bucket in STATEMENT_BUCKETS}
     sums = ", ".join(
-        f"CAST(coalesce({exact_sum_sql('amount', condition)}, 0) AS DOUBLE) AS {name}"
+        f"CAST(coalesce({exact_sum_sql(condition)}, 0) AS DOUBLE) AS {name}"
         for name, condition in (conditions | {"equity": "true"}).items()
     )
     query = f"""
         WITH postings AS (
             SELECT login, {STATEMENT_BUCKET} AS bucket, {BOOKED_AMOUNT} AS amount
             FROM {book.sql_name("trades")} WHERE {COUNTS_IN_EQUITY}
+        ), parts AS (
+            SELECT login, bucket, {exact_parts_sql("amount")} FROM postings
         ), profiles AS (
             SELECT login, min(player_id) AS player_id
             FROM {book.sql_name("account_mappings")} GROUP BY login
         )
         SELECT profiles.player_id, login, {REGULATOR} AS regulator, {IB_VS_RETAIL} AS ib_vs_retail,
             groups.currency, totals.* EXCEPT (login)
-        FROM (SELECT login, {sums} FROM postings GROUP BY login) AS totals
+        FROM (SELECT login, {sums} FROM parts GROUP BY login) AS totals
         JOIN {book.sql_name("users")} AS users USING (login)
         JOIN {book.sql_name("account_groups")} AS groups USING (group_name)
         LEFT JOIN profiles USING (login)

@@ -36,6 +36,7 @@ class Book:
         self._locations = locations or {}
         self._catalog_names = catalog_names or {}
         self._opened: dict[str, DataFrame] = {}
+        self._last_seen: dict[str, tuple[list, DataFrame]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Book:
@@ -71,7 +72,9 @@ class Book:
 
     def reopened(self) -> Book:
         """This book as it is stored now, with the files written since it was opened."""
-        return Book(self.spark, self._load, self._locations, self._catalog_names)
+        book = Book(self.spark, self._load, self._locations, self._catalog_names)
+        book._last_seen = dict(self._last_seen)
+        return book
 
     def location(self, name: str) -> str | None:
         """Where a table lies as Parquet; None if it comes from elsewhere."""
@@ -90,19 +93,27 @@ class Book:
 
     def fingerprint(self, *names: str) -> str:
         """A hash that changes when a table does: of the tables' files, or else of their rows."""
-        facts = []
-        for name in names:
-            rows = self.table(name)
-            if location := self.location(name):
-                facts += [sorted(rows.inputFiles()), files.describe(self.spark, location)]
-            else:
-                facts += rows.selectExpr("count(*)", "sum(xxhash64(*)::DECIMAL(19))").first()
-        return hashlib.sha1(repr(facts).encode()).hexdigest()
+        return hashlib.sha1(repr([self._facts(name) for name in names]).encode()).hexdigest()
+
+    def _facts(self, name: str) -> list:
+        """What a table's fingerprint rests on. One whose files are unchanged is not opened anew."""
+        if not (location := self.location(name)):
+            sums = self.table(name).selectExpr("count(*)", "sum(xxhash64(*)::DECIMAL(19))")
+            return list(sums.first())
+        listed = self.spark.read.schema(INPUTS[name]).parquet(location).inputFiles()
+        facts = [sorted(listed), files.describe(self.spark, location)]
+        earlier_facts, earlier_rows = self._last_seen.get(name, (None, None))
+        self._opened[name] = earlier_rows if facts == earlier_facts else self._open(name)
+        self._last_seen[name] = facts, self._opened[name]
+        return facts
+
+    def _open(self, name: str) -> DataFrame:
+        return conform(self._load(name), INPUTS[name], name)
 
     def table(self, name: str) -> DataFrame:
         """One input table, with exactly its declared columns."""
         if name not in self._opened:
-            self._opened[name] = conform(self._load(name), INPUTS[name], name)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     trades = _table("trades")

@@ -22,7 +22,7 @@ from closebook.llm.texts import Texts, chunks, record_batch
 
 PARCELS = "target LONG, sender LONG, contents BINARY"
 BUNDLE_BYTES = 4 * 2**20
-SHARD_RECORDS = 2**21
+SHARD_RECORDS = 2**20
 
 
 class Bundle(NamedTuple):
@@ -64,6 +64,7 @@ class Bundles:
             for batch in batches:
                 for index in range(len(batch)):
                     yield from work(_opened(batch.slice(index, 1)))
+                    pa.default_memory_pool().release_unused()
 
         rows = self._rows
         if replies is not None:

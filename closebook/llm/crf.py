@@ -28,7 +28,7 @@ class ChainModel:
         cls, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, ridge: float = 0.3
     ) -> ChainModel:
         """Maximise the conditional likelihood of the 0 or 1 `labels`, less a ridge penalty."""
-        follows = _follows(bounds)
+        features, follows = np.asfortranarray(features), _follows(bounds)
         observed = np.bincount((2 * labels[:-1] + labels[1:])[follows[1:]], minlength=4)
 
         def model_of(parameters: np.ndarray) -> ChainModel:
@@ -38,10 +38,12 @@ class ChainModel:
             model = model_of(parameters)
             evidence = model._evidence(features, follows)
             marginals, expected, log_partition = model._forward_backward(evidence, bounds)
-            misfit = log_partition - evidence @ labels - parameters[:4] @ observed
+            # Long products avoid `@`, whose threads would spin on every core between the calls.
+            misfit = log_partition - (evidence * labels).sum() - parameters[:4] @ observed
             error = marginals - labels
             spread = [np.roll(error * follows, -1), error, np.roll(error, 1) * follows]
-            slope = np.append(expected.ravel() - observed, features.T @ np.column_stack(spread))
+            by_weight = np.einsum("pf,wp->fw", features, np.stack(spread))
+            slope = np.append(expected.ravel() - observed, by_weight)
             return misfit + ridge * parameters @ parameters / 2, slope + ridge * parameters
 
         return model_of(_minimise(loss, np.zeros(4 + 3 * features.shape[1])))

@@ -9,81 +9,75 @@ from closebook.functions.clock import DAY, HOUR, epoch_of, slot, today
 from closebook.functions.ledger import is_trade, net_amount
 from closebook.functions.money import CONVERTED, as_doubles, to_eur
 from closebook.jobs.upsert import BY_TICKET
-from closebook.operators.joins import skew_join
 from closebook.operators.merge import added_amounts, newer_versions
-from closebook.plans.enrich import join_live_rates, real_accounts
+from closebook.plans.enrich import join_live_rates, join_real_accounts_by_row
 from closebook.sources.book import Book, Source
 from closebook.sources.keyed import SIGN, KeyedTable
 from closebook.sources.stripes import Stripes
-from closebook.sources.workspace import materialize
+from closebook.streaming.derived import ACCOUNT_TABLES, Basis
 from closebook.streaming.feed import Feed, StreamJob
 
 _HOUR_KEY = ["hour_start", "symbol"]
+_HOURS_SCHEMA = (
+    f"hour_start TIMESTAMP NOT NULL, symbol STRING, trade_count BIGINT, pnl_eur {CONVERTED}"
+)
+# `closing_time` is null for a ticket that is deleted or no trade.
+_TICKETS_SCHEMA = (
+    "ticket BIGINT NOT NULL, version BIGINT, login BIGINT, closing_time BIGINT, symbol STRING,"
+    " net DOUBLE"
+)
 
 
 class HourlyRealisedPnl(StreamJob):
-    """Keeps what each ticket last contributed, so that a new version can take exactly that back.
+    """Keeps each ticket's latest result in account currency, and moves the hours by its changes.
 
-    Accounts and rates are those at the start of the job.
+    The hours are summed anew only when the accounts, the rates or the first date have changed.
     """
 
     def __init__(self, book: Book, since: date, store: str | None = None):
         super().__init__(book, store, "stream_hourly_realised_pnl")
         self.since = since
-        rates = join_live_rates(real_accounts(book), book)
-        self.rates = materialize(rates.selectExpr("login", "fx_to_eur", "true AS is_real"))
         self.tickets = KeyedTable(
-            self.spark,
-            f"{self.folder}/tickets",
-            f"ticket BIGINT NOT NULL, version BIGINT, hour_start TIMESTAMP, symbol STRING,"
-            f" pnl_eur {CONVERTED}",
-            key=["ticket"],
-            stripe=BY_TICKET,
+            self.spark, f"{self.folder}/tickets", _TICKETS_SCHEMA, ["ticket"], BY_TICKET
         )
         self.hours = KeyedTable(
             self.spark,
             f"{self.folder}/hourly_realised_pnl",
-            "hour_start TIMESTAMP NOT NULL, symbol STRING, trade_count BIGINT,"
-            f" pnl_eur {CONVERTED}",
+            _HOURS_SCHEMA,
             key=_HOUR_KEY,
             stripe=Stripes("hour_start", DAY),
         )
+        self._basis = Basis(self.spark, f"{self.hours.location}/_basis")
         self.tickets.create_if_absent()
         self.hours.create_if_absent()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        is_recent = F.col("closing_time") >= epoch_of(self.since)
-        hour_start = F.timestamp_seconds(slot("closing_time", HOUR) * HOUR)
-        return feed.select(
-            "ticket",
-            "version",
-            "login",
-            F.when(~F.col("is_deleted") & is_trade() & is_recent, hour_start).alias("hour_start"),
-            "symbol",
-            net_amount().alias("net"),
-        )
+        closing_time = F.when(~F.col("is_deleted") & is_trade(), F.col("closing_time"))
+        results = feed.withColumns({"closing_time": closing_time, "net": net_amount()})
+        return results.select(*self.tickets.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
-        self.tickets.revise(
-            newer_versions(self.tickets, batch, lambda latest: self._contributions(latest, batch))
-        )
+        self.tickets.revise(newer_versions(self.tickets, batch))
+
+    def publish(self, book: Book) -> None:
+        def rebuild() -> None:
+            signed = self.tickets.read().withColumn(SIGN, F.lit(1))
+            self.hours.replace(self._per_hour(signed, book), self.tickets.version)
+
+        self._basis.renew(rebuild, self.since, book.fingerprint(*ACCOUNT_TABLES, "live_rates"))
         for number, moved in self.tickets.revisions_after(self.hours.version):
-            moves = (
-                moved.where(F.isnotnull("hour_start"))
-                .groupBy(*_HOUR_KEY)
-                .agg(
-                    F.sum(SIGN).alias("trade_count"),
-                    F.expr(f"sum(IF({SIGN} > 0, pnl_eur, -pnl_eur))::{CONVERTED} AS pnl_eur"),
-                )
-            )
-            self.hours.revise(added_amounts(self.hours, moves).where("trade_count > 0"), number)
-
-    def _contributions(self, latest: DataFrame, batch: DataFrame) -> DataFrame:
-        """Each ticket's hour and amount in EUR, both null if it counts nowhere."""
+            revision = added_amounts(self.hours, self._per_hour(moved, book))
+            self.hours.revise(revision.where("trade_count > 0"), number)
+
+    def _per_hour(self, signed: DataFrame, book: Book) -> DataFrame:
+        recent = signed.where(F.col("closing_time") >= epoch_of(self.since))
+        hour_start = F.timestamp_seconds(slot("closing_time", HOUR) * HOUR)
+        total = f"coalesce(sum(IF({SIGN} > 0, pnl_eur, -pnl_eur)), 0)::{CONVERTED} AS pnl_eur"
         return (
-            skew_join(latest, self.rates, ["login"], ["ticket"], "left", sample_from=batch)
-            .withColumn("hour_start", F.when(F.col("is_real"), F.col("hour_start")))
-            .withColumn("pnl_eur", F.when(F.isnotnull("hour_start"), to_eur("net")).cast(CONVERTED))
+            join_live_rates(join_real_accounts_by_row(recent, book), book)
+            .withColumns({"hour_start": hour_start, "pnl_eur": to_eur("net").cast(CONVERTED)})
+            .groupBy(*_HOUR_KEY)
+            .agg(F.sum(SIGN).alias("trade_count"), F.expr(total))
         )
 
     def result(self) -> DataFrame:
@@ -99,7 +93,8 @@ def stream_hourly_realised_pnl(
 ) -> DataFrame:
     """Keep clients' realised P&L in EUR per hour and symbol current, from the date `since` on.
 
-    Hours before the feed began would be incomplete, so `since` should not be earlier.
+    Every refresh uses the current accounts and rates. `since` is a week before the job's start by
+    default. Hours before the feed began would be incomplete, so it should not be earlier.
     """
     since = since or today() - timedelta(days=7)
     return HourlyRealisedPnl(Book.of(spark, source), since, store).run(feed)

@@ -209,6 +209,37 @@ def test_a_corrected_trade_moves_to_its_new_hour(spark, tmp_path):
     assert job.deliver(change(corrected, 2)) == [(DAY_START - 3600, "AAA", 1, 6.0)]
 
 
+def test_past_hours_follow_changed_accounts_and_rates(spark, tmp_path):
+    rows = [trade(login, 20.0 * login, login=login) for login in (1, 2, 3)]
+    tables = {
+        "users": [(1, "CY-usd", 0), (2, "CY-usd", 0)],
+        "account_groups": [("CY-usd", "USD"), ("test", "USD")],
+        "live_rates": [("USD", 1.0)],
+    }
+    job = Deliveries(spark, tmp_path, streaming.stream_hourly_realised_pnl, **tables)
+    assert job.deliver(*(change(row, 1) for row in rows)) == [(DAY_START, "AAA", 2, 60.0)]
+
+    changed = {
+        "users": [(1, "test", 0), (2, "CY-usd", 0), (3, "CY-usd", 0)],
+        "live_rates": [("USD", 2.0)],
+    }
+    current = write_book(tmp_path / "current", **changed)
+    for name in changed:
+        shutil.copy(f"{current}/{name}.parquet/part-0.parquet", tmp_path / f"book/{name}.parquet")
+
+    assert rows_of(job.run()) == [(DAY_START, "AAA", 2, 50.0)]
+    deleted = (change(row, 2, is_deleted=True) for row in rows[:2])
+    assert job.deliver(*deleted) == [(DAY_START, "AAA", 1, 30.0)]
+
+
+def test_a_restart_with_another_first_date_shows_whole_hours_only(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, streaming.stream_hourly_realised_pnl)
+    first, second = (trade(ticket, 5.0, closing_time=DAY_START - DAY) for ticket in (1, 2))
+    job.deliver(change(first, 1), change(second, 1), since=days_ago(1))
+    assert job.deliver(change(first, 2, profit=7.0), since=TODAY) == []
+    assert rows_of(job.run(since=days_ago(1))) == [(DAY_START - DAY, "AAA", 2, 12.0)]
+
+
 def test_a_late_opening_joins_two_sessions(spark, tmp_path):
     job = Deliveries(spark, tmp_path, streaming.stream_trading_sessions)
     times = (0, 1800, 3600, 5401)

@@ -1,7 +1,8 @@
 """Bloom filters made of DataFrame steps, which let most rows bypass a shuffle.
 
 A key sets a few bits of one 64-bit word (Putze, Sanders and Singler, 2007), so a probe is a single
-lookup in a broadcast table. A filter never misses a key; a fuller one only lets fewer rows bypass.
+lookup in a broadcast table. A filter has about a word per key, up to a bound on its size. It never
+misses a key; a fuller one only lets fewer rows bypass: still 96% of the others at 8 keys a word.
 """
 
 from __future__ import annotations
@@ -11,55 +12,71 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.corpus import store
+from closebook.llm.corpus import store, store_and_measure
 
-# The most rows that are ever broadcast: 16 MB of bits. A power of two.
-MAX_WORDS = 2**21
+# The most that is broadcast by default: 64 MB of bits. A power of two.
+MAX_WORDS = 2**23
+# Words per broadcast row. A row of its own would be several times the size of a word.
+PAGE_WORDS = 16
 
-# Four bits per key, chosen by the hash's top 24 bits. Its low bits choose the word.
+# Four bits per key, chosen by the hash's top 24 bits. Its low 40 bits choose the word.
 _BITS = [f"shiftleft(1L, CAST(shiftright(hash, {low}) & 63 AS INT))" for low in (40, 46, 52, 58)]
 _MASK = " | ".join(_BITS)
+_WORD = f"hash & {2**40 - 1} AS word"
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The rows (`word`, `bits`) of those among a filter's `size` words that have a bit set."""
+    """A filter of `size` words, as the rows (`page`, `words`) of the pages that have a bit set."""
 
-    words: DataFrame
+    pages: DataFrame
     size: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
-        """A filter that holds the key of every row."""
-        masks = rows.select(F.xxhash64(key).alias("hash")).selectExpr("hash", f"{_MASK} AS bits")
-        return cls._folded(masks.withColumnRenamed("hash", "word"), max_words)
+        """A filter that holds the key of every row. The rows are counted first."""
+        cells = rows.select(F.xxhash64(key).alias("hash")).selectExpr(_WORD, f"{_MASK} AS bits")
+        return cls._folded(cells, rows.count(), max_words)
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds every key that two or more rows have.
 
-        All rows are added to a counting filter of one word per row, which stays spread over the
-        cluster. Only the bits that were set twice are kept, and they are few enough to be folded.
+        All rows are added to a sparse counting filter, which stays spread over the cluster, and the
+        bits that were set twice are folded together. The counting filter is so wide that different
+        keys seldom meet in it. So the result fills with the repeated keys, not with the rows.
         """
-        size = 1 << rows.count().bit_length()
         cells = rows.select(F.xxhash64(key).alias("hash")).selectExpr(
-            f"hash & {size - 1} AS word", f"explode(array_distinct(array({', '.join(_BITS)}))) bits"
+            _WORD, f"explode(array_distinct(array({', '.join(_BITS)}))) AS bits"
         )
-        set_twice = cells.groupBy("word", "bits").count().where("count > 1")
-        return cls._folded(set_twice, min(size, max_words))
+        set_twice, measured = store_and_measure(
+            cells.groupBy("word", "bits").count().where("count > 1"), bits=F.count("*")
+        )
+        return cls._folded(set_twice, measured["bits"] // len(_BITS), max_words)
 
     @classmethod
-    def _folded(cls, cells: DataFrame, size: int) -> BloomFilter:
-        if size.bit_count() != 1:
-            raise ValueError(f"a filter's size must be a power of two, not {size}")
-        word = F.col("word").bitwiseAND(size - 1).alias("word")
-        return cls(store(cells.groupBy(word).agg(F.bit_or("bits").alias("bits"))), size)
+    def _folded(cls, cells: DataFrame, keys: int, max_words: int) -> BloomFilter:
+        if max_words < 1 or max_words.bit_count() != 1:
+            raise ValueError(f"a filter's size must be a power of two, not {max_words}")
+        size = min(1 << keys.bit_length(), max_words)
+        words = (F.expr(f"bit_or(IF(slot = {slot}, bits, 0L))") for slot in range(PAGE_WORDS))
+        by_page = cells.withColumns(_place("word", size)).groupBy("page")
+        return cls(store(by_page.agg(F.array(*words).alias("words"))), size)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is certainly not in the filter, and the others. Neither shuffles."""
         hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash"))
-        probed = hashed.withColumn("word", F.col("hash").bitwiseAND(self.size - 1)).join(
-            F.broadcast(self.words), "word", "left"
+        probed = hashed.withColumns(_place("hash", self.size)).join(
+            F.broadcast(self.pages), "page", "left"
         )
-        is_absent = F.expr(f"(({_MASK}) & ~coalesce(bits, 0L)) != 0")
+        is_absent = F.expr(f"(({_MASK}) & ~coalesce(words[slot], 0L)) != 0")
         return probed.where(is_absent).select("row.*"), probed.where(~is_absent).select("row.*")
+
+
+def _place(column: str, size: int) -> dict[str, Column]:
+    """The `page` and `slot` of the word that a column's low bits choose among `size` words."""
+    word = f"({column} & {size - 1})"
+    return {
+        "page": F.expr(f"{word} div {PAGE_WORDS}"),
+        "slot": F.expr(f"CAST({word} % {PAGE_WORDS} AS INT)"),
+    }

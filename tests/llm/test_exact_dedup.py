@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.llm.bloom import MAX_WORDS, BloomFilter
+from closebook.llm.bloom import MAX_WORDS, PAGE_WORDS, BloomFilter
 from closebook.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.comparison import assert_rows, physical_plan
 from tests.llm.brute_force import sha256, utf8
@@ -64,3 +64,19 @@ def test_no_python_runs_on_the_executors(spark):
     for operator in (find_exact_copies, drop_exact_copies):
         plan = physical_plan(operator(documents(spark, ROWS)))
         assert not [step for step in ("Python", "Arrow", "Pandas") if step in plan]
+
+
+def test_unique_rows_do_not_fill_the_filter(spark):
+    keys = spark.range(200_000).selectExpr("IF(id < 100, id % 50, id) AS key")
+    repeats = BloomFilter.of_repeats(keys, F.col("key"), max_words=64)
+    _, suspects = repeats.split(keys, F.col("key"))
+    repeated, total = suspects.selectExpr("count_if(key < 50)", "count(*)").first()
+    assert repeated == 100 and total < 500
+
+
+def test_a_filter_at_its_bound_misses_no_key_and_still_clears_most_rows(spark):
+    crowded = BloomFilter.of(spark.range(8 * 1024), F.col("id"), max_words=1024)
+    assert crowded.pages.count() == 1024 // PAGE_WORDS
+    cleared, _ = crowded.split(spark.range(8 * 1024 + 50_000), F.col("id"))
+    least, count = cleared.selectExpr("min(id)", "count(*)").first()
+    assert least >= 8 * 1024 and count > 0.96 * 50_000

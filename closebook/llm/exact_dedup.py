@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.bloom import MAX_WORDS, BloomFilter
-from closebook.llm.corpus import doc_id, fold_case, salted_join, store, whole_text
+from closebook.llm.corpus import doc_id, fold_case, row_key, salted_join, store, whole_text
 
 
 def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
@@ -41,15 +41,13 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     """The rows that stay, with all their columns.
 
     A task sends at most one row of each group to the shuffle. If equal texts share the largest id,
-    the greatest in its own case stays.
+    a hash of their own spelling chooses between them, so that no text is shuffled twice.
     """
     unique, suspects = _split_by_repeats(docs, _normalised(), max_filter_words)
     candidates = suspects.select(
-        F.sha2(_normalised(), 256).alias("digest"),
-        F.struct("*").alias("row"),
-        F.struct(doc_id(), whole_text()).alias("precedence"),
+        F.sha2(_normalised(), 256).alias("digest"), F.struct("*").alias("row"), row_key()
     )
-    keepers = candidates.groupBy("digest").agg(F.max_by("row", "precedence").alias("row"))
+    keepers = candidates.groupBy("digest").agg(F.max_by("row", "row_key").alias("row"))
     return unique.union(keepers.select("row.*"))
 
 

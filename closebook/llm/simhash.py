@@ -4,6 +4,9 @@ If two fingerprints differ in d bits at most and are split into more than d bloc
 are equal. So the distinct fingerprints are joined on each choice of that many blocks, and their
 Hamming distance is verified. More fingerprints get more blocks, which lengthens the join keys and
 keeps chance meetings rare. The links found are the same for any number of blocks.
+
+Texts from one template agree in most bits and can fill a bucket whatever the key's length. Such a
+bucket is split by the same rule again, with other blocks, until its parts are small enough.
 """
 
 from collections.abc import Mapping
@@ -21,11 +24,14 @@ from closebook.llm.bloom import BloomFilter
 from closebook.llm.corpus import row_key, salted_join, store, store_and_measure
 from closebook.llm.texts import Texts, map_texts
 from closebook.operators.components import connected_components
+from closebook.operators.rows import stack
 
 # A bucket of up to this many fingerprints is joined with itself. A larger one is cut into slices,
 # and each two slices are a task that returns only enough links to connect what is close.
 JOINED_BUCKET = 16
 SLICE_FINGERPRINTS = 2048
+# A fingerprint is sent once for each slice, so a bucket of more slices than this is split first.
+MAX_SLICES = 32
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -66,13 +72,8 @@ def link_fingerprints(
     distinct, measured = store_and_measure(
         fingerprints.select("fingerprint").distinct(), count=F.count("*")
     )
-    masks = F.lit(block_masks(measured["count"], max_distance)).cast("array<long>")
-    entries = distinct.withColumn("mask", F.explode(masks)).selectExpr(
-        "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint"
-    )
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    _, suspects = BloomFilter.of(sizes, F.col("bucket")).split(entries, F.col("bucket"))
-    shared = store(salted_join(suspects, sizes, "bucket", "fingerprint"))
+    masks = block_masks(measured["count"], max_distance)
+    shared = bounded_buckets(distinct, masks, max_distance, MAX_SLICES * slice_fingerprints)
 
     small = shared.where(F.col("size") <= joined_bucket).select("bucket", "fingerprint")
     pairs = small.toDF("bucket", "a").join(small.toDF("bucket", "b"), "bucket")
@@ -81,6 +82,24 @@ def link_fingerprints(
     return close.union(_link_crowded(crowded, max_distance, slice_fingerprints))
 
 
+def bounded_buckets(
+    distinct: DataFrame, masks: list[int], max_distance: int, max_size: int
+) -> DataFrame:
+    """Rows (`bucket`, `fingerprint`, `size`) in which any two close fingerprints share a bucket.
+
+    Splitting n fingerprints by b blocks copies each b times and shrinks their bucket by the b-th
+    root of n or more. That pays from n = b ** b on, so `max_size` is raised to this if it is less.
+    """
+    blocks = max_distance + 1
+    max_size = max(max_size, blocks**blocks)
+    fits, settled = F.col("size") <= max_size, []
+    shared, largest = _shared_buckets(distinct.withColumn("bucket", F.lit(0)), masks)
+    while largest > max_size:
+        settled.append(shared.where(fits))
+        shared, largest = _shared_buckets(shared.where(~fits), _dealt_masks(blocks, len(settled)))
+    return stack([*settled, shared])
+
+
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     """Signed 64-bit masks, under one of which any two close fingerprints are equal."""
     if not 0 <= max_distance <= 8:
@@ -94,6 +113,25 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _dealt_masks(blocks: int, seed: int) -> list[int]:
+    """The 64 bits, shuffled and dealt into signed masks."""
+    bits = np.int64(1) << np.random.default_rng(seed).permutation(64)
+    return [int(bits[block::blocks].sum()) for block in range(blocks)]
+
+
+def _shared_buckets(parents: DataFrame, masks: list[int]) -> tuple[DataFrame, int]:
+    """Split the buckets under each mask: the parts of two or more rows, and the largest `size`."""
+    entries = parents.withColumn("mask", F.explode(F.lit(masks).cast("array<long>"))).selectExpr(
+        "xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint"
+    )
+    sizes, measured = store_and_measure(
+        entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"),
+        largest=F.max("size"),
+    )
+    _, suspects = BloomFilter.of(sizes, F.col("bucket")).split(entries, F.col("bucket"))
+    return store(salted_join(suspects, sizes, "bucket", "fingerprint")), measured["largest"]
+
+
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `row_key` and `fingerprint`, with its class's `keeper` and number of `members`."""
     hashed = map_texts(docs, partial(_fingerprints, shingle_words), "fingerprint LONG", row_key())

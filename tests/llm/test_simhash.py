@@ -1,11 +1,18 @@
 """Near-duplicate classes from SimHash fingerprints."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
-from closebook.llm.simhash import block_masks, drop_near_copies, find_near_copies, link_fingerprints
+from closebook.llm.simhash import (
+    block_masks,
+    bounded_buckets,
+    drop_near_copies,
+    find_near_copies,
+    link_fingerprints,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, documents, prose
@@ -60,6 +67,23 @@ def test_crowded_buckets_lose_no_link_and_do_not_list_all_pairs(spark):
     assert sorted(map(sorted, by_links)) == sorted(map(sorted, by_distance))
 
 
+def test_a_huge_bucket_is_split_without_parting_close_fingerprints(spark):
+    draw = random.Random(1)
+    centre, unstable = draw.getrandbits(64), range(3, 64, 5)
+    values = {centre ^ sum(draw.getrandbits(1) << bit for bit in unstable) for _ in range(700)}
+    table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint LONG")
+    masks = block_masks(len(values), 3)
+    assert any(len({value & mask for value in values}) == 1 for mask in masks)
+
+    entries = bounded_buckets(table, masks, 3, max_size=256).collect()
+    buckets_of = defaultdict(set)
+    for entry in entries:
+        buckets_of[entry.fingerprint % 2**64].add(entry.bucket)
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 3]
+    assert max(entry.size for entry in entries) <= 256 < len(values)
+    assert close and all(buckets_of[a] & buckets_of[b] for a, b in close)
+
+
 @pytest.mark.parametrize("fingerprints", [0, 10**8, 10**11])
 def test_any_three_differing_bits_leave_one_key_untouched(fingerprints):
     masks = block_masks(fingerprints, 3)

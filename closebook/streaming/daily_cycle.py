@@ -31,9 +31,6 @@ from closebook.sources.versioned import VersionedTable
 from closebook.streaming.derived import ACCOUNT_TABLES, SEGMENT_COLUMNS, Basis, RunningTotals
 from closebook.streaming.feed import Feed, StreamJob
 
-# How far back a job without a first date starts.
-DEFAULT_DAYS_BACK = 7
-
 _SIDES = ("closed_pnl", "open_pnl")
 _STEP_KEYS = (*SEGMENT, "measure", "day")
 _STEPS_SCHEMA = (
@@ -54,14 +51,15 @@ class DailyCycle(StreamJob):
     def __init__(
         self,
         book: Book,
-        first_date: date,
+        first_date: date | None = None,
         last_date: date | None = None,
         store: str | None = None,
         zone: str = "UTC",
         day_start: int = TRADING_DAY_START,
     ):
         super().__init__(book, store, "stream_daily_cycle")
-        self.first_date, self.last_date = first_date, last_date
+        self.first_date = self._first_date(first_date, last_date or today(zone))
+        self.last_date = last_date
         self.zone, self.day_start = zone, day_start
         self.versions = VersionHistory(book, self.folder, without=DEALING_DETAILS)
         self.steps = RunningTotals(
@@ -198,10 +196,9 @@ def stream_daily_cycle(
 ) -> DataFrame:
     """Keep each day's live P&L and nightly segment snapshot, the next day's baseline, current.
 
-    Dates run from `first_date`, by default a week back, which the feed must cover. Without a
-    `last_date` the job follows today's date in `zone`. Today's snapshot is provisional until its
-    time has passed, and a late change revises every date that it affects.
+    Dates run from `first_date`, by default a week before the store's first run, which the feed must
+    cover. Without a `last_date` the job follows today's date in `zone`. Today's snapshot is
+    provisional until its time has passed, and a late change revises every date that it affects.
     """
-    first_date = first_date or (last_date or today(zone)) - timedelta(days=DEFAULT_DAYS_BACK)
     book = Book.of(spark, source)
     return DailyCycle(book, first_date, last_date, store, zone, day_start).run(feed)

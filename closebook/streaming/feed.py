@@ -5,6 +5,7 @@ import math
 import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from closebook.sources.workspace import store_or_scratch
 REPLAY_BATCHES = 3
 # How often a polling job looks for a new date, new rates or new accounts while its feed is quiet.
 REFRESH_SECONDS = 30
+# How far back a job that covers a range of dates begins, unless it is told.
+DEFAULT_DAYS_BACK = 7
 
 _DELIVERY = "delivery"
 
@@ -124,6 +127,17 @@ class StreamJob(ABC):
         self.refresh()
         return self.result()
 
+    def _first_date(self, given: date | None, latest: date) -> date:
+        """The `given` date, or else the store's first one, by default a week before `latest`.
+
+        It is noted at the first start, so a job that resumes on a later day loses no date.
+        """
+        note = f"{self.folder}/_first_date"
+        if not files.exists(self.spark, note):
+            first = given or latest - timedelta(days=DEFAULT_DAYS_BACK)
+            files.write_text(self.spark, note, first.isoformat())
+        return given or date.fromisoformat(files.read_text(self.spark, note))
+
     def _stage_recorded_feed(self) -> Feed:
         """Copy what is new in the recorded feed into the job's inbox, split for several batches.
 

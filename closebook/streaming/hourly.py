@@ -1,6 +1,6 @@
 """Realised P&L per hour and instrument, revised when trades are corrected."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ class HourlyRealisedPnl(StreamJob):
     The hours are summed anew only when the accounts, the rates or the first date have changed.
     """
 
-    def __init__(self, book: Book, since: date, store: str | None = None):
+    def __init__(self, book: Book, since: date | None = None, store: str | None = None):
         super().__init__(book, store, "stream_hourly_realised_pnl")
-        self.since = since
+        self.since = self._first_date(since, today())
         self.tickets = KeyedTable(
             self.spark, f"{self.folder}/tickets", _TICKETS_SCHEMA, ["ticket"], BY_TICKET
         )
@@ -93,8 +93,7 @@ def stream_hourly_realised_pnl(
 ) -> DataFrame:
     """Keep clients' realised P&L in EUR per hour and symbol current, from the date `since` on.
 
-    Every refresh uses the current accounts and rates. `since` is a week before the job's start by
-    default. Hours before the feed began would be incomplete, so it should not be earlier.
+    Every refresh uses the current accounts and rates. By default `since` is a week before the
+    store's first run. Hours before the feed began would be incomplete, so it should not be earlier.
     """
-    since = since or today() - timedelta(days=7)
     return HourlyRealisedPnl(Book.of(spark, source), since, store).run(feed)

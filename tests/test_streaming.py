@@ -240,6 +240,23 @@ def test_a_restart_with_another_first_date_shows_whole_hours_only(spark, tmp_pat
     assert rows_of(job.run(since=days_ago(1))) == [(DAY_START - DAY, "AAA", 2, 12.0)]
 
 
+def test_a_restart_on_a_later_day_keeps_the_earlier_hours(spark, tmp_path, monkeypatch):
+    job = Deliveries(spark, tmp_path, streaming.stream_hourly_realised_pnl)
+    job.deliver(change(trade(1, 5.0), 1))
+    monkeypatch.setenv(TODAY_VARIABLE, str(days_ago(-10)))
+    assert rows_of(job.run()) == [(DAY_START, "AAA", 1, 5.0)]
+
+
+def test_the_day_cycle_skips_no_night_after_a_long_stop(spark, tmp_path, monkeypatch):
+    job = Deliveries(spark, tmp_path, streaming.stream_daily_cycle)
+    job.deliver(change(trade(1, 5.0), 1))
+    monkeypatch.setenv(TODAY_VARIABLE, str(days_ago(-10)))
+    assert_rows(
+        job.run().select("report_date", "snapshot_closed_pnl"),
+        [(days_ago(days), 0.0 if days > 0 else 5.0) for days in range(-10, 8)],
+    )
+
+
 def test_a_late_opening_joins_two_sessions(spark, tmp_path):
     job = Deliveries(spark, tmp_path, streaming.stream_trading_sessions)
     times = (0, 1800, 3600, 5401)

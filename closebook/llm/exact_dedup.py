@@ -43,7 +43,7 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     A task sends at most one row of each group to the shuffle. If equal texts share the largest id,
     a hash of their own spelling chooses between them, so that no text is shuffled twice.
     """
-    unique, suspects = _split_by_repeats(docs, _normalised(), max_filter_words)
+    unique, suspects = _split_by_repeats(docs, _loosely_normalised(), max_filter_words)
     candidates = suspects.select(
         F.sha2(_normalised(), 256).alias("digest"), F.struct("*").alias("row"), row_key()
     )
@@ -55,5 +55,10 @@ def _normalised() -> Column:
     return fold_case(whole_text())
 
 
+def _loosely_normalised() -> Column:
+    """A cheaper key that equal texts share. The collation keeps the JVM's locale out of it."""
+    return F.lower(F.collate(whole_text(), "UNICODE")).cast("binary")
+
+
 def _split_by_repeats(rows: DataFrame, key: Column, max_words: int) -> tuple[DataFrame, DataFrame]:
     return BloomFilter.of_repeats(rows, key, max_words).split(rows, key)

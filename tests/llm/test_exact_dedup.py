@@ -52,6 +52,13 @@ def test_one_whole_row_of_each_text_stays_however_full_the_filter(strained, filt
     assert_rows(kept.select("doc_id", "text"), {utf8(row[1]).lower(): row for row in rows}.values())
 
 
+def test_only_the_case_of_a_to_z_is_ignored_when_rows_are_dropped(spark):
+    copies = [(1, "ISTANBUL İı AΣ"), (2, "istanbul İı aΣ")]
+    unlike = [(3, "É"), (4, "é"), (5, "e\u0301"), (6, "K"), (7, "\u212a")]
+    kept = drop_exact_copies(documents(spark, copies + unlike))
+    assert_rows(kept.select("doc_id", "text"), [copies[-1], *unlike])
+
+
 def test_the_filter_holds_every_repeat_and_lets_nearly_all_others_pass(spark):
     keys = spark.range(20_000).selectExpr("IF(id < 2000, id % 1000, id) AS key")
     unique, suspects = BloomFilter.of_repeats(keys, F.col("key")).split(keys, F.col("key"))

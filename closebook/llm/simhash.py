@@ -11,21 +11,23 @@ bucket is split by the same rule again, with other blocks, until its parts are s
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import ranges, sums_between
+from closebook.llm.arrays import offsets_of, ranges, sums_between
 from closebook.llm.bloom import BloomFilter
 from closebook.llm.corpus import row_key, salted_join, store, store_and_measure
+from closebook.llm.hashing import xxh64
 from closebook.llm.texts import Texts, map_texts
 from closebook.operators.components import connected_components
 from closebook.operators.rows import stack
 
+SHINGLE_SEED = 42
+
 # A bucket of up to this many fingerprints is joined with itself. A larger one is cut into slices,
 # and each two slices are a task that returns only enough links to connect what is close.
 JOINED_BUCKET = 16
@@ -158,19 +160,23 @@ def _fingerprints(shingle_words: int, texts: Texts) -> Mapping[str, np.ndarray]:
     beyond = first + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
 
     spaced = words.wrapped(b"", b" ")
-    slices = map(slice, memoryview(spaced.offsets[first]), memoryview(spaced.offsets[beyond] - 1))
-    shingles = map(spaced.data.tobytes().__getitem__, slices)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64, len(first))
-
-    offsets = np.searchsorted(first, bounds)
-    fingerprints = np.zeros(len(texts), np.uint64)
-    for bit in range(32):
-        # Each half of a sum counts one bit of the hashes.
-        votes = sums_between((hashes >> bit) & (2**32 + 1), offsets, np.uint64)
-        for half in (0, 32):
-            wins = ((votes >> half) & (2**32 - 1)) * 2 > n_shingles
-            fingerprints |= wins.astype(np.uint64) << (bit + half)
-    return {"fingerprint": fingerprints.view(np.int64)}
+    starts, stops = spaced.offsets[first], spaced.offsets[beyond] - 1
+    hashes = xxh64(spaced.data.tobytes(), starts, stops, SHINGLE_SEED)
+    return {"fingerprint": _majority_bits(hashes, offsets_of(n_shingles))}
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each piece of `hashes`, the bits that are set in over half of them."""
+    # Each byte of a sum counts one bit of the hashes, so it takes a run of 255 at most.
+    runs = np.union1d(offsets, np.arange(0, len(hashes), 255))
+    first_runs, halves = np.searchsorted(runs, offsets), np.diff(offsets)[:, None] // 2
+    majority = np.zeros((len(halves), 8), np.uint8)
+    for bit in range(8):
+        sums = sums_between((hashes >> bit) & 0x0101010101010101, runs, np.uint64)
+        counts = np.insert(sums, 0, 0).view(np.uint8).reshape(-1, 8)
+        votes = np.diff(np.cumsum(counts, axis=0, dtype=np.int64)[first_runs], axis=0)
+        majority |= (votes > halves).astype(np.uint8) << bit
+    return majority.view(np.int64).ravel()
 
 
 def _link_crowded(entries: DataFrame, max_distance: int, slice_fingerprints: int) -> DataFrame:

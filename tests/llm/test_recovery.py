@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.llm.decontamination import drop_contaminated
 from closebook.llm.exact_dedup import find_exact_copies
+from closebook.llm.language_id import identify_languages, train_language_model
+from closebook.llm.queries import default_tokenizer
 from closebook.llm.simhash import find_near_copies
 from closebook.llm.substring_dedup import remove_repeated_passages
 from closebook.llm.suffix_dedup import remove_repeated_bytes
+from closebook.llm.token_counts import count_tokens
+from closebook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from tests.llm.corpora import awkward_rows, documents, prose
 
 
@@ -50,6 +54,21 @@ def without_a_shared_passage(docs: DataFrame) -> DataFrame:
     return drop_contaminated(docs, items)
 
 
+def token_counts(docs: DataFrame) -> DataFrame:
+    return count_tokens(docs, default_tokenizer())
+
+
+def languages(docs: DataFrame) -> DataFrame:
+    labelled = docs.selectExpr("text", "IF(text = lower(text), 'small', 'mixed') AS lang")
+    return identify_languages(docs, train_language_model(labelled)).select("doc_id", "lang_pred")
+
+
+def url_verdicts(docs: DataFrame) -> DataFrame:
+    pages = docs.selectExpr("doc_id AS page_id", "'https://www.example.com/' || doc_id AS url")
+    rules = [Rule(BLOCK, "example.com", "/1"), Rule(ALLOW, "www.example.com", "/10")]
+    return judge_urls(pages, rule_table(docs.sparkSession, rules))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -58,6 +77,9 @@ def without_a_shared_passage(docs: DataFrame) -> DataFrame:
         remove_repeated_passages,
         without_a_shared_passage,
         find_near_copies,
+        token_counts,
+        languages,
+        url_verdicts,
     ],
 )
 def test_lost_shuffle_outputs_change_no_result(spark, operator):

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from closebook.operators.joins import estimated_bytes, skew_join
 from closebook.operators.rows import stack
+from closebook.operators.sieve import sieve
 from closebook.sources.layout import clustered_by
 from closebook.sources.stripes import STRIPE, Stripes, Vicinity
 from closebook.sources.versioned import Commit, Kind, VersionedTable
@@ -31,6 +32,7 @@ class KeyedTable(VersionedTable):
 
     Every file is sorted by the column of `stripe`, and a large full commit or digest is also
     partitioned by it. So a lookup reads what lies near its keys, however large the table is.
+    What is read is sieved before it is joined, so few rows of other keys are ever shuffled.
     """
 
     def __init__(
@@ -79,13 +81,13 @@ class KeyedTable(VersionedTable):
         if STRIPE in stored.columns:
             is_near = F.col(STRIPE).isin(*self._stripe.around(touched).stripes)
         near, far = (stored.where(side).select(*self.schema.names) for side in (is_near, ~is_near))
+        cleared, suspects = sieve(near, revised.select(*self.key))
         same_key = [
-            near[name].eqNullSafe(touched[name])
-            if self.schema[name].nullable
-            else near[name] == touched[name]
+            F.expr(f"stored.{name} {'<=>' if self.schema[name].nullable else '='} touched.{name}")
             for name in self.key
         ]
-        return far.union(near.join(touched, same_key, "left_anti")).union(self._newest(revised))
+        untouched = suspects.alias("stored").join(touched.alias("touched"), same_key, "left_anti")
+        return far.union(cleared).union(untouched).union(self._newest(revised))
 
     def lookup(self, wanted: DataFrame, at_least: int | None = None) -> DataFrame:
         """The current rows that equal a row of `wanted` in its columns, which never change.
@@ -96,9 +98,12 @@ class KeyedTable(VersionedTable):
         is_whole_key = set(self.key) <= set(wanted.columns)
 
         def matching(rows: DataFrame) -> DataFrame:
+            _, suspects = sieve(rows, wanted)
             if is_whole_key:
-                return rows.join(wanted, wanted.columns, "left_semi")
-            return skew_join(rows, wanted, wanted.columns, spread_by=self.key, how="left_semi")
+                return suspects.join(wanted, wanted.columns, "left_semi")
+            return skew_join(
+                suspects, wanted, wanted.columns, self.key, how="left_semi", sample_from=rows
+            )
 
         is_recent = F.lit(True) if at_least is None else F.col(self._stripe.column) >= at_least
         vicinity, stored = self._around(wanted), self._load(full, self.schema).where(is_recent)

@@ -12,8 +12,9 @@ def clustered_by(rows: DataFrame, column: str, min_rows: int) -> DataFrame | Non
     """The rows, arranged so that writing them partitioned by `column` gives few, large files.
 
     None if partitioning would not pay: for a single value, or fewer than `min_rows` per value.
-    A table that was written in time order usually is arranged well already. Finding that out reads
-    the one column, which is far cheaper than shuffling them all.
+    A table that was written in time order usually is arranged well already: each task writes few
+    files, or the files have `min_rows` on average. Finding that out reads the one column, which is
+    far cheaper than shuffling them all.
     """
     if estimated_bytes(rows) < min_rows:
         return None
@@ -25,4 +26,5 @@ def clustered_by(rows: DataFrame, column: str, min_rows: int) -> DataFrame | Non
     )
     if values < 2 or total < values * min_rows:
         return None
-    return rows if files <= tasks * MAX_FILES_PER_TASK else rows.hint("rebalance", column)
+    is_arranged = files <= tasks * MAX_FILES_PER_TASK or total >= files * min_rows
+    return rows if is_arranged else rows.hint("rebalance", column)

@@ -71,6 +71,18 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows go into shuffles when a DataFrame is computed without adaptive execution."""
+    rows.toArrow()
+
+    def written(step) -> int:
+        metric, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -62,6 +62,11 @@ def test_rows_are_shuffled_for_a_partitioned_write_only_if_they_are_scattered(sp
     assert clustered_by(rows, "run", min_rows=51) is None
 
 
+def test_rows_that_make_large_files_are_not_shuffled_however_many_a_task_writes(spark):
+    rows = spark.range(0, 800, numPartitions=2).selectExpr("id div 50 AS run")
+    assert "Exchange" not in physical_plan(clustered_by(rows, "run", min_rows=50))
+
+
 class TestHistory:
     STORED = ((YESTERDAY, "EUR", 1.0), (TODAY, "EUR", 2.0))
 
@@ -222,3 +227,14 @@ class TestKeyedTable:
         table.replace(frame(spark, [(1, None, 5), (1, "a", 5)], schema))
         table.revise(added_amounts(table, frame(spark, [(1, None, 2)], schema)))
         assert_rows(table.read(), [(1, None, 7), (1, "a", 5)])
+
+    def test_sieved_keys_may_be_null_or_of_a_narrower_type(self, strained, tmp_path):
+        schema = "id BIGINT NOT NULL, name STRING, total BIGINT"
+        table = KeyedTable(strained, str(tmp_path), schema, ["id", "name"])
+        table.replace(frame(strained, [(-1, None, 5), (-1, "a", 5), (2, None, 5)], schema))
+        table.revise(added_amounts(table, frame(strained, [(-1, None, 2)], schema)))
+        assert_rows(table.read(), [(-1, None, 7), (-1, "a", 5), (2, None, 5)])
+        found = table.lookup(frame(strained, [(-1,), (-1,), (None,)], "id BIGINT"))
+        assert_rows(found, [(-1, None, 7), (-1, "a", 5)])
+        found = table.lookup(frame(strained, [(-1, "a")], "id INT, name STRING"))
+        assert_rows(found, [(-1, "a", 5)])

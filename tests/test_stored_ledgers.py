@@ -24,7 +24,7 @@ from tests.books import (
     trade,
     write_book,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_shuffled
 
 NEW_YEAR = MIDNIGHT - 29 * DAY
 
@@ -44,6 +44,25 @@ def test_a_late_version_corrects_the_stored_spans(spark, tmp_path):
     assert held == [[], [1], [2], [], [5]]
 
 
+def test_the_history_does_not_shuffle_the_tickets_without_changes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    trades = [trade(ticket, record_time=10) for ticket in range(20_000)]
+    changes = [change(row, 2, record_time=20) for row in trades[::100]]
+    book = Book.of(session, write_book(tmp_path / "book", trades=trades, trade_changes=changes))
+
+    states = jobs.ledger_version_history(session, book, str(tmp_path))
+    changed = VersionHistory(book, str(tmp_path)).table.lookup(book.trade_changes.select("ticket"))
+
+    first = [(ticket, 1, None if ticket % 100 else 20) for ticket in range(20_000)]
+    second = [(row["ticket"], 2, None) for row in changes]
+    assert_rows(states.select("ticket", "version", "superseded_time"), first + second)
+    assert changed.count() == 400
+    assert 0 < rows_shuffled(states) < 4_000
+    assert 0 < rows_shuffled(changed) < 4_000
+
+
 def test_only_rows_closed_and_written_before_the_cutoff_are_carried(spark, tmp_path):
     rows = [
         trade(1, 1.0, closing_time=NEW_YEAR - 1, record_time=NEW_YEAR - 1),
